@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.draws import DEFAULT_SEED, uniform
 from ratehouse.plans.staging import RATING_KEY, Feeds
 
-ONE = F.lit(1)
+
 
 
 def approx_distinct_raters_by_title(feeds: Feeds, rsd: float = 0.01) -> DataFrame:
@@ -49,7 +49,7 @@ def approx_top_titles_by_lines(feeds: Feeds, min_share: float = 0.01) -> DataFra
     # One aggregate gives each candidate's exact count and, in the NULL group, all other lines.
     grouped = (
         lines.groupBy(F.when(F.col("anime_id").isin(candidates), F.col("anime_id")).alias("anime_id"))
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
     total = sum(r["n"] for r in grouped)
@@ -76,7 +76,7 @@ def sample_ratings_by_title(
     min_lines = int(exact_from / fraction)
     cut = (
         lines.groupBy("anime_id")
-        .agg(F.count(ONE).alias("_n"), F.percentile_approx("_u", fraction, 100000).alias("_q"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_u", fraction, 100000).alias("_q"))
         .select("anime_id", F.when(F.col("_n") >= min_lines, F.col("_q")).otherwise(F.lit(fraction)).alias("_cut"))
     )
     return (

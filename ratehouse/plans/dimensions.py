@@ -288,3 +288,19 @@ __all__ = [
     "user_rows",
     "warehouse_calendar_end",
 ]
+
+
+# DuckDB SQL stating what the dimension builders return, over the tables registered as views.
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date,
+  CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+  CAST(quarter(d) AS INTEGER) AS quarter
+FROM range(DATE '2010-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
+"""
+
+DATE_KEY_LOOKUP_SQL = """
+SELECT batch_id, as_of,
+  CASE WHEN CAST(as_of AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2024-12-31'
+       THEN CAST(strftime(as_of, '%Y%m%d') AS INTEGER) END AS date_id
+FROM load_schedule
+"""

@@ -26,9 +26,9 @@ from ratehouse.plans.staging import (
     staged_titles,
     title_merge_input,
 )
-from ratehouse.sources.feeds import LINE_KEY, first_copies, folder_of, schedule_folders
+from ratehouse.sources.feeds import LINE_KEY, RATING_LINES_CTE, first_copies, folder_of, schedule_folders
+
 
-ONE = F.lit(1)
 
 
 # --- delivery ---------------------------------------------------------------
@@ -42,11 +42,11 @@ def redelivered_files(rating_feed: DataFrame) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in rating_feed.columns])
     per_line = rating_feed.groupBy(*LINE_KEY).agg(
-        F.count(ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         (~F.min(row).eqNullSafe(F.max(row))).alias("differs"),
     )
     per_file = per_line.groupBy("file_name").agg(
-        F.count(ONE).cast("bigint").alias("distinct_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
         F.sum("n").cast("bigint").alias("listed_rows"),
         F.max((F.col("n") > 1).cast("int")).alias("_repeated"),
         F.max(F.col("differs").cast("int")).alias("_differs"),
@@ -86,7 +86,7 @@ def title_key_conflicts(feeds: Feeds) -> DataFrame:
     lines = feeds.titles(["batch_id", "anime_id", "name"]).where(F.col("batch_id").isNotNull())
     agg = lines.groupBy("batch_id", "anime_id").agg(
         (F.count_distinct("name") + F.max(F.col("name").isNull().cast("int"))).cast("bigint").alias("n_names"),
-        F.count(ONE).cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
     )
     return agg.where(F.col("n_names") >= 2)
 
@@ -132,14 +132,14 @@ def distinct_genre_strings(feeds: Feeds) -> DataFrame:
 def select_distinct_rating_lines(feeds: Feeds) -> DataFrame:
     """Distinct (batch, user, title, score) values of valid rating lines with their line counts."""
     lines = feeds.ratings(["batch_id", *RATING_KEY, "rating"])
-    return lines.groupBy("batch_id", *RATING_KEY, "rating").agg(F.count(ONE).cast("bigint").alias("n_lines"))
+    return lines.groupBy("batch_id", *RATING_KEY, "rating").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
 
 
 def user_activity_profile(feeds: Feeds) -> DataFrame:
     """Per rater over all valid lines: lines, distinct titles, scored lines, integer mean, first batch."""
     lines = feeds.ratings(["batch_id", *RATING_KEY, "rating"])
     return lines.groupBy("user_id").agg(
-        F.count(ONE).cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_distinct("anime_id").cast("bigint").alias("n_titles"),
         F.count("rating").cast("bigint").alias("n_scored"),
         int_mean("rating").alias("avg_rating"),
@@ -151,13 +151,13 @@ def rating_score_histogram(feeds: Feeds) -> DataFrame:
     """Per (title, score), NULL scores one group: lines and distinct raters."""
     lines = feeds.ratings(["batch_id", *RATING_KEY, "rating"])
     return lines.groupBy("anime_id", "rating").agg(
-        F.count(ONE).cast("bigint").alias("n_lines"), F.count_distinct("user_id").cast("bigint").alias("n_users")
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"), F.count_distinct("user_id").cast("bigint").alias("n_users")
     )
 
 
 def hot_title_skew(feeds: Feeds, k: int = 20) -> DataFrame:
     """The k titles with most valid lines (ties by id text), their line counts and share of all lines."""
-    per_title = feeds.ratings(["anime_id"]).groupBy("anime_id").agg(F.count(ONE).cast("bigint").alias("n_lines"))
+    per_title = feeds.ratings(["anime_id"]).groupBy("anime_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
     total = per_title.agg(F.sum("n_lines")).collect()[0][0] or 0
     top = per_title.orderBy(F.col("n_lines").desc(), F.col("anime_id").asc()).limit(k)
     share = (F.col("n_lines") / F.lit(float(total))) if total else F.lit(None).cast("double")
@@ -171,7 +171,7 @@ def same_title_name_groups(feeds: Feeds) -> DataFrame:
     names = latest.select("anime_id", F.col("_l.name").alias("name")).where(F.col("name").isNotNull())
     return (
         names.groupBy("name")
-        .agg(F.count(ONE).cast("bigint").alias("n_ids"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_ids"))
         .where(F.col("n_ids") >= 2)
     )
 
@@ -193,7 +193,7 @@ def ratings_waiting_for_titles(feeds: Feeds, upto: int | None = None) -> DataFra
     ratings = staged_ratings(feeds, upto)
     waiting = ratings.join(staged_title_ids(feeds, upto), "anime_id", "left_anti")
     per_id = waiting.groupBy("anime_id").agg(
-        F.count(ONE).cast("bigint").alias("n_ratings"), F.count_distinct("user_id").cast("bigint").alias("n_users")
+        F.count(F.lit(1)).cast("bigint").alias("n_ratings"), F.count_distinct("user_id").cast("bigint").alias("n_users")
     )
     lines = feeds.ratings(["batch_id", "anime_id"]).where(F.col("batch_id").isNotNull())
     if upto is not None:
@@ -222,7 +222,7 @@ def _history(lines: DataFrame, keys: list[str], values: list[str], failed: list[
     """
     ok = ~F.col("batch_id").isin(failed) if failed else F.lit(True)
     per_batch = lines.groupBy(*keys, "batch_id").agg(
-        F.collect_list(F.struct(*values)).alias("vals"), F.count(ONE).alias("n")
+        F.collect_list(F.struct(*values)).alias("vals"), F.count(F.lit(1)).alias("n")
     )
     return per_batch.withColumn("ok", ok).groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("batch_id", "ok", "n", "vals"))).alias("hist")
@@ -276,7 +276,7 @@ def rerating_activity(feeds: Feeds) -> DataFrame:
         user_hist.select("first_ok", F.explode("batches").alias("batch_id"))
         .where((F.col("batch_id") > 0) & (F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("batch_id"))))
         .groupBy("batch_id")
-        .agg(F.count(ONE).cast("bigint").alias("new_users"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("new_users"))
     )
     return counts.join(new_users, "batch_id", "left").select(
         "batch_id", "updated", "inserted", F.coalesce("new_users", F.lit(0).cast("bigint")).alias("new_users"), "changed"
@@ -369,5 +369,47 @@ def genres_new_per_batch(hist: DataFrame) -> DataFrame:
     return (
         held_before.where(F.col("last.held").isNull() | ~F.col("last.held"))
         .groupBy("batch_id")
-        .agg(F.count(ONE).cast("bigint").alias("new_genres"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("new_genres"))
     )
+
+
+# DuckDB SQL stating what the feed reports return, over the tables registered as views.
+
+USER_ACTIVITY_PROFILE_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + """
+SELECT user_id, count(*) AS n_lines, count(DISTINCT anime_id) AS n_titles, count(rating) AS n_scored,
+  CAST(CASE WHEN count(rating) > 0 THEN sum(rating) // count(rating) END AS INTEGER) AS avg_rating,
+  min(batch_id) AS first_batch
+FROM valid GROUP BY user_id
+"""
+)
+
+RATING_SCORE_HISTOGRAM_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + "SELECT anime_id, rating, count(*) AS n_lines, count(DISTINCT user_id) AS n_users FROM valid GROUP BY anime_id, rating"
+)
+
+LATE_FILE_REPORT_SQL = r"""
+WITH files AS (
+  SELECT 'rating' AS source, file_name, max(landed_at) AS landed_at, regexp_extract(file_name, '^(.*/)', 1) AS folder
+  FROM rating_feed GROUP BY file_name
+  UNION ALL
+  SELECT 'title', file_name, max(landed_at), regexp_extract(file_name, '^(.*/)', 1) FROM title_feed GROUP BY file_name
+)
+SELECT f.source, f.file_name, s.batch_id, s.as_of, f.landed_at,
+  CAST(date_diff('second', s.as_of, f.landed_at) AS BIGINT) AS delay_seconds
+FROM files f JOIN load_schedule s
+  ON (f.source = 'rating' AND s.ratings_folder = f.folder) OR (f.source = 'title' AND s.titles_folder = f.folder)
+WHERE f.landed_at > s.as_of
+"""
+
+REDELIVERED_FILE_REPORT_SQL = r"""
+WITH per_line AS (
+  SELECT file_name, line_no, count(*) AS n,
+    count(DISTINCT (user_id, anime_id, rating, landed_at)) > 1 AS differs
+  FROM rating_feed GROUP BY file_name, line_no
+)
+SELECT file_name, count(*) AS distinct_lines, CAST(sum(n) AS BIGINT) AS listed_rows, bool_or(differs) AS conflicting
+FROM per_line GROUP BY file_name HAVING max(n) > 1
+"""

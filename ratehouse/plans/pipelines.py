@@ -48,14 +48,15 @@ from ratehouse.sources.feeds import TITLE_FIELDS, rating_rejects, with_batch
 LAYOUT_VERSION = "v1"
 
 
-def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse fed by one tables folder, under the session's warehouse root.
+def warehouse_for(spark: SparkSession, tables_dir: str, name: str = "schedule") -> Warehouse:
+    """The warehouse ``name`` fed by one tables folder, under the session's warehouse root.
 
-    The folder name is derived from the source path, so repeated calls find
-    the same run log and resume instead of loading again.
+    The folder is derived from the source path and the name, so repeated
+    calls find the same run log and resume instead of loading again, while
+    differently named warehouses never see each other's tables.
     """
     key = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{LAYOUT_VERSION}".encode()).hexdigest()[:16]
-    return Warehouse(spark, f"{warehouse_root(spark)}/{key}")
+    return Warehouse(spark, f"{warehouse_root(spark)}/{key}/{name}")
 
 
 def _counts(run: Run) -> str:

@@ -85,3 +85,66 @@ class InitialStar:
     def measures(self) -> DataFrame:
         """First snapshot without fact ids: user_id, movie_id, rating, view_count."""
         return initial_fact_measures(self.ratings, self.titles, self.view_count, self.n_users)
+
+
+# DuckDB SQL stating the first fact snapshot and its dimensions, over the feed tables
+# registered as views. Draws: u(tag, key) = first 8 hex digits of md5('42|tag|key') / 2^32.
+STAR_CTE = r"""
+title_lines AS (SELECT DISTINCT * FROM title_feed),
+titles0 AS (
+  SELECT l.file_name, l.line_no, l.name, l.genre,
+    nullif(regexp_extract(trim(replace(replace(l.anime_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') AS anime_id
+  FROM title_lines l JOIN load_schedule s ON s.titles_folder = regexp_extract(l.file_name, '^(.*/)', 1)
+  WHERE s.batch_id = 0
+),
+titles AS (SELECT * FROM titles0 WHERE anime_id IS NOT NULL),
+ratings0 AS (SELECT file_name, line_no, user_id, anime_id, rating FROM valid WHERE batch_id = 0),
+view_count AS (
+  SELECT CAST(anime_id AS INTEGER) AS movie_id, CAST(count(DISTINCT user_id) AS INTEGER) AS view_count
+  FROM ratings0 GROUP BY anime_id
+),
+dim_genre AS (
+  SELECT CAST(row_number() OVER (ORDER BY genre NULLS FIRST) AS INTEGER) AS genre_id, genre AS genre_name
+  FROM (SELECT DISTINCT genre FROM titles)
+),
+n_genres AS (SELECT count(*) AS g FROM dim_genre),
+dim_movie AS (
+  SELECT CAST(anime_id AS INTEGER) AS movie_id, name AS title,
+    CASE
+      WHEN ('0x' || substr(md5('42|year1|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.14 THEN 2011
+      WHEN ('0x' || substr(md5('42|year2|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.28 THEN 2015
+      WHEN ('0x' || substr(md5('42|year3|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.42 THEN 2017
+      WHEN ('0x' || substr(md5('42|year4|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.57 THEN 2019
+      WHEN ('0x' || substr(md5('42|year5|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.71 THEN 2020
+      WHEN ('0x' || substr(md5('42|year6|' || CAST(anime_id AS INTEGER)), 1, 8))::BIGINT / 4294967296.0 < 0.85 THEN 2021
+      ELSE 2022 END AS release_year
+  FROM (SELECT DISTINCT anime_id, name FROM titles)
+),
+dim_user AS (
+  SELECT CAST(i AS INTEGER) AS user_id,
+    CAST(18 + floor(('0x' || substr(md5('42|age|' || i), 1, 8))::BIGINT / 4294967296.0 * 43) AS INTEGER) AS age,
+    CASE WHEN ('0x' || substr(md5('42|gender|' || i), 1, 8))::BIGINT / 4294967296.0 > 0.5 THEN 'Male' ELSE 'Female' END AS gender,
+    CASE
+      WHEN ('0x' || substr(md5('42|tier1|' || i), 1, 8))::BIGINT / 4294967296.0 < 0.33 THEN 'Premium'
+      WHEN ('0x' || substr(md5('42|tier2|' || i), 1, 8))::BIGINT / 4294967296.0 < 0.66 THEN 'Standard'
+      ELSE 'Free' END AS subscription_type
+  FROM range(1, 73516) t(i)
+),
+pairs AS (
+  SELECT r.user_id, r.anime_id, r.rating, v.view_count
+  FROM ratings0 r JOIN titles t ON t.anime_id = r.anime_id
+  JOIN view_count v ON v.movie_id = CAST(t.anime_id AS INTEGER)
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY user_id, anime_id, rating NULLS FIRST) AS fact_id FROM pairs
+),
+facts AS (
+  SELECT CAST(fact_id AS BIGINT) AS fact_id, CAST(user_id AS INTEGER) AS user_id, CAST(anime_id AS INTEGER) AS movie_id,
+    20241201 AS date_id,
+    CAST(1 + floor(('0x' || substr(md5('42|genre|' || fact_id), 1, 8))::BIGINT / 4294967296.0 * (SELECT g FROM n_genres)) AS INTEGER) AS genre_id,
+    CAST(1 + floor(('0x' || substr(md5('42|director|' || fact_id), 1, 8))::BIGINT / 4294967296.0 * 15) AS INTEGER) AS director_id,
+    rating, view_count,
+    CAST(60 + floor(('0x' || substr(md5('42|duration|' || fact_id), 1, 8))::BIGINT / 4294967296.0 * 180) AS INTEGER) AS duration
+  FROM numbered WHERE TRY_CAST(user_id AS BIGINT) BETWEEN 1 AND 73515
+)
+"""

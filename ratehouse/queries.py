@@ -193,3 +193,319 @@ def title_ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataF
 def approx_unique_users_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _star(spark, tables_dir)
     return reports.approx_unique_users_by_genre(s.facts, s.dim_genre)
+
+
+# --- feed quality and activity ----------------------------------------------
+
+
+def _publish(spark: SparkSession, tables_dir: str, job: str, tables: dict[str, DataFrame], partition_by=None):
+    """Write ``tables`` as one published run of a standalone warehouse for ``job``; returns the run."""
+    from ratehouse.plans.pipelines import warehouse_for
+
+    wh = warehouse_for(spark, tables_dir, job)
+    run = wh.start(job, None, None)
+    try:
+        for name, df in tables.items():
+            wh.write(run, name, df, partition_by=(partition_by or {}).get(name))
+    except Exception as exc:
+        wh.finish(run, "failure", f"{job} failed", f"Error: {exc}")
+        raise
+    wh.finish(run, "success", f"{job} succeeded", f"Rows: {run.row_counts}")
+    return wh, run
+
+
+def reject_invalid_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rating lines with an invalid id or score, with the first failing field; written to quarantine."""
+    from ratehouse.sources.feeds import rating_rejects
+
+    feeds = Feeds(spark, tables_dir)
+    wh, run = _publish(spark, tables_dir, "reject_invalid_rating_lines", {"quarantine_ratings": rating_rejects(feeds.table("rating_feed"))})
+    return wh.read_version("quarantine_ratings", run.run_id)
+
+
+def check_title_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans.feed_reports import title_key_conflicts
+
+    return title_key_conflicts(Feeds(spark, tables_dir))
+
+
+def check_feed_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans.feed_reports import feed_bounds
+
+    feeds = Feeds(spark, tables_dir)
+    return feed_bounds(feeds.table("title_feed"), feeds.table("rating_feed"))
+
+
+def redelivered_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans.feed_reports import redelivered_files
+
+    return redelivered_files(Feeds(spark, tables_dir).table("rating_feed"))
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans.feed_reports import late_files
+
+    feeds = Feeds(spark, tables_dir)
+    return late_files(feeds.table("rating_feed"), feeds.table("title_feed"), feeds.schedule)
+
+
+def distinct_genre_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.distinct_genre_strings(Feeds(spark, tables_dir))
+
+
+def select_distinct_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.select_distinct_rating_lines(Feeds(spark, tables_dir))
+
+
+def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.user_activity_profile(Feeds(spark, tables_dir))
+
+
+def rating_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.rating_score_histogram(Feeds(spark, tables_dir))
+
+
+def hot_title_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.hot_title_skew(Feeds(spark, tables_dir))
+
+
+def same_title_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.same_title_name_groups(Feeds(spark, tables_dir))
+
+
+def ratings_waiting_for_titles(spark: SparkSession, tables_dir: str, batch: int | None = None) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.ratings_waiting_for_titles(Feeds(spark, tables_dir), batch)
+
+
+def staged_title_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.staged_title_rating_means(Feeds(spark, tables_dir))
+
+
+def rerating_activity_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.rerating_activity(Feeds(spark, tables_dir))
+
+
+def title_changes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import feed_reports
+
+    return feed_reports.title_changes(Feeds(spark, tables_dir))
+
+
+# --- approximate and sampled ------------------------------------------------
+
+
+def approx_distinct_raters_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import approximate
+
+    return approximate.approx_distinct_raters_by_title(Feeds(spark, tables_dir))
+
+
+def approx_rating_median_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import approximate
+
+    return approximate.approx_rating_median_by_title(Feeds(spark, tables_dir))
+
+
+def approx_top_titles_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import approximate
+
+    return approximate.approx_top_titles_by_lines(Feeds(spark, tables_dir))
+
+
+def sample_ratings_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.plans import approximate
+
+    return approximate.sample_ratings_by_title(Feeds(spark, tables_dir))
+
+
+# --- inbox CSV lines --------------------------------------------------------
+
+
+def parse_rating_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.sources.csv_lines import parse_rating_lines
+
+    return parse_rating_lines(Feeds(spark, tables_dir).table("feed_lines"))
+
+
+def parse_title_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ratehouse.sources.csv_lines import parse_title_lines
+
+    return parse_title_lines(Feeds(spark, tables_dir).table("feed_lines"))
+
+
+def quarantine_malformed_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox lines that give no typed row, with the reason; written to a reject table."""
+    from ratehouse.sources.csv_lines import quarantine_lines
+
+    lines = quarantine_lines(Feeds(spark, tables_dir).table("feed_lines"))
+    wh, run = _publish(spark, tables_dir, "quarantine_malformed_feed_lines", {"quarantine_lines": lines})
+    return wh.read_version("quarantine_lines", run.run_id)
+
+
+# --- builders that publish a table ------------------------------------------
+
+
+def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default calendar 2010-01-01 to 2024-12-31, written as dim_date."""
+    wh, run = _publish(spark, tables_dir, "build_dim_date", {"dim_date": dims.build_dim_date(spark)})
+    return wh.read_version("dim_date", run.run_id)
+
+
+def build_dim_director(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = dims.build_dim_director(Feeds(spark, tables_dir).table("directors"))
+    wh, run = _publish(spark, tables_dir, "build_dim_director", {"dim_director": dim})
+    return wh.read_version("dim_director", run.run_id)
+
+
+def build_dim_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, run = _publish(spark, tables_dir, "build_dim_genre", {"dim_genre": _star(spark, tables_dir).dim_genre})
+    return wh.read_version("dim_genre", run.run_id)
+
+
+def build_dim_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, run = _publish(spark, tables_dir, "build_dim_movie", {"dim_movie": _star(spark, tables_dir).dim_movie})
+    return wh.read_version("dim_movie", run.run_id)
+
+
+def build_initial_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First fact snapshot, checked for primary and foreign keys, written partitioned by date."""
+    from ratehouse.operators.checks import check_foreign_keys, check_primary_key, require_no_rows
+
+    star = _star(spark, tables_dir)
+    wh, run = _publish(spark, tables_dir, "build_initial_facts", {"fact_movie": star.facts}, {"fact_movie": ["date_id"]})
+    facts = wh.read_version("fact_movie", run.run_id)
+    require_no_rows(check_primary_key(facts, "fact_id"), "fact_id is NULL or repeated")
+    parents = {
+        "user_id": star.dim_user,
+        "movie_id": star.dim_movie,
+        "date_id": star.dim_date,
+        "genre_id": star.dim_genre,
+        "director_id": star.dim_director,
+    }
+    require_no_rows(check_foreign_keys(facts, parents), "a fact key has no dimension row")
+    return facts
+
+
+def create_warehouse_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create every warehouse table empty and list the created columns with their Spark SQL types."""
+    from ratehouse.plans.pipelines import warehouse_for
+    from ratehouse.schemas import TABLES
+
+    wh = warehouse_for(spark, tables_dir, "create_warehouse_schema")
+    feeds = Feeds(spark, tables_dir)
+    run = wh.start("create_warehouse_schema", None, feeds.batch_clock(0))
+    for name, schema in TABLES.items():
+        wh.write(run, name, spark.createDataFrame([], schema))
+    wh.finish(run, "success", "Schema created", f"Tables: {', '.join(TABLES)}")
+    rows = []
+    for name in TABLES:
+        created = wh.read_version(name, run.run_id).schema
+        rows += [(name, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(created.fields)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, position int")
+
+
+# --- pipelines --------------------------------------------------------------
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str, published: set[int] | None = None) -> DataFrame:
+    """Batches still to run after a stop, given the batches published so far (default 0..9)."""
+    from ratehouse.plans.pipelines import batches_to_run
+
+    done = set(range(10)) if published is None else set(published)
+    return batches_to_run(Feeds(spark, tables_dir).schedule, done)
+
+
+def load_staging_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reload of staging (ratings and titles of batch 0, invalid lines quarantined); returns staged ratings."""
+    from ratehouse.plans.pipelines import load_staging_full as run_load
+    from ratehouse.plans.pipelines import warehouse_for
+
+    wh = warehouse_for(spark, tables_dir, "load_staging_full")
+    run = run_load(wh, Feeds(spark, tables_dir))
+    return wh.read_version("stg_rating", run.run_id)
+
+
+def _first_day(spark: SparkSession, tables_dir: str):
+    """A warehouse with the initial load and the first daily load published (resumes if present)."""
+    from ratehouse.plans.pipelines import load_daily, load_initial, warehouse_for
+
+    wh = warehouse_for(spark, tables_dir, "first_day")
+    feeds = Feeds(spark, tables_dir)
+    published = wh.published_batches()
+    if 0 not in published:
+        load_initial(wh, feeds)
+    first_daily = feeds.schedule.where(F.col("batch_id") > 0).agg(F.min("batch_id")).collect()[0][0]
+    if first_daily is not None and int(first_daily) not in wh.published_batches():
+        load_daily(wh, feeds, int(first_daily))
+    return wh
+
+
+def _schedule_warehouse(spark: SparkSession, tables_dir: str):
+    """The warehouse after replaying the whole schedule (resumes after the last run)."""
+    from ratehouse.plans.pipelines import replay_schedule, warehouse_for
+
+    wh = warehouse_for(spark, tables_dir, "schedule")
+    replay_schedule(wh, Feeds(spark, tables_dir))
+    return wh
+
+
+def load_initial_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the initial load; returns its run-log row (status, subject, body with row counts)."""
+    wh = _first_day(spark, tables_dir)
+    return wh.run_log().where(F.col("pipeline") == "load_initial")
+
+
+def load_daily_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the first daily load after the initial one; returns its run-log row."""
+    wh = _first_day(spark, tables_dir)
+    return wh.run_log().where(F.col("pipeline") == "load_daily")
+
+
+def append_daily_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts appended by the first daily load: the staged snapshot for its load date."""
+    wh = _first_day(spark, tables_dir)
+    daily = [r["run_id"] for r in wh.successful_runs() if r["pipeline"] == "load_daily"]
+    return wh.read_version("fact_movie", daily[0]) if daily else wh.read("fact_movie").limit(0)
+
+
+def replay_load_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the full load and every daily load in order; returns the run log."""
+    return _schedule_warehouse(spark, tables_dir).run_log()
+
+
+def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit table of every load run of the replayed schedule."""
+    return _schedule_warehouse(spark, tables_dir).run_log().select(
+        "run_id", "pipeline", "batch_id", "as_of", "status", "subject", "body", "row_counts"
+    )
+
+
+def fact_rows_per_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts, distinct raters and distinct titles per load date after the whole schedule."""
+    return reports.fact_rows_per_load_date(_schedule_warehouse(spark, tables_dir).read("fact_movie"))
+
+
+def reports_after_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven reports as they stood after each load date of the replayed schedule."""
+    wh = _schedule_warehouse(spark, tables_dir)
+    return reports.reports_after_each_load(
+        wh.read("fact_movie"), wh.read("dim_genre"), wh.read("dim_movie"), wh.read("dim_director"), wh.read("dim_user")
+    )

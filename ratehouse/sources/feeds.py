@@ -156,3 +156,47 @@ def title_lines(feed: DataFrame, schedule: DataFrame, columns: list[str] | None
     lines = with_batch(typed, schedule, "titles")
     keep = list(dict.fromkeys(LINE_KEY + columns + ["anime_id", "batch_id"]))
     return first_copies(lines.select(*keep), F.col("anime_id").isNotNull(), by=["batch_id"]).select(*columns)
+
+
+# DuckDB SQL stating the line rules, over the feed tables registered as views.
+# One CTE per step: each line once, its batch by folder, normalised ids and score.
+RATING_LINES_CTE = r"""
+lines AS (SELECT DISTINCT * FROM rating_feed),
+typed AS (
+  SELECT l.file_name, l.line_no, l.landed_at, s.batch_id,
+    l.user_id AS raw_user, l.anime_id AS raw_anime, l.rating AS raw_rating,
+    nullif(regexp_extract(trim(replace(replace(l.user_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') AS user_id,
+    nullif(regexp_extract(trim(replace(replace(l.anime_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') AS anime_id,
+    CASE WHEN regexp_full_match(l.rating, '-?[0-9]+') THEN TRY_CAST(l.rating AS INTEGER) END AS rating,
+    (l.rating IS NULL OR trim(l.rating) = '') AS blank
+  FROM lines l LEFT JOIN load_schedule s ON s.ratings_folder = regexp_extract(l.file_name, '^(.*/)', 1)
+),
+valid AS (
+  SELECT * FROM typed
+  WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND (rating IS NOT NULL OR blank)
+)
+"""
+
+NORMALISE_RATING_FEED_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + "SELECT batch_id, file_name, line_no, user_id, anime_id, rating, landed_at FROM valid"
+)
+
+REJECT_INVALID_RATING_LINES_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + """
+SELECT file_name, line_no, raw_user AS user_id, raw_anime AS anime_id, raw_rating AS rating,
+  CASE WHEN user_id IS NULL THEN 'user_id' WHEN anime_id IS NULL THEN 'anime_id' ELSE 'rating' END AS reason
+FROM typed
+WHERE user_id IS NULL OR anime_id IS NULL OR NOT (rating IS NOT NULL OR blank)
+"""
+)
+
+NORMALISE_TITLE_FEED_SQL = r"""
+WITH lines AS (SELECT DISTINCT * FROM title_feed)
+SELECT s.batch_id, l.file_name, l.line_no,
+  nullif(regexp_extract(trim(replace(replace(l.anime_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') AS anime_id,
+  l.name, l.genre, l.type, l.episodes, l.rating, l.members, l.landed_at
+FROM lines l LEFT JOIN load_schedule s ON s.titles_folder = regexp_extract(l.file_name, '^(.*/)', 1)
+WHERE nullif(regexp_extract(trim(replace(replace(l.anime_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') IS NOT NULL
+"""
