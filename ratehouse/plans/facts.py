@@ -114,6 +114,7 @@ def build_initial_facts(
     n_genres: int,
     n_users: int,
     seed: int = DEFAULT_SEED,
+    n_directors: int = DIRECTOR_COUNT,
 ) -> DataFrame:
     """First snapshot: all pairs numbered, then only pairs of seeded users kept (ids keep gaps)."""
     pairs = rating_title_pairs(ratings, titles, view_count)
@@ -123,6 +124,7 @@ def build_initial_facts(
         date_key(F.lit(as_of)),
         n_genres,
         F.lit(None),
+        n_directors=n_directors,
         seed=seed,
     )
 

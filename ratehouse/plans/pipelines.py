@@ -92,14 +92,14 @@ def load_staging_full(wh: Warehouse, feeds: Feeds) -> Run:
 # --- initial star -----------------------------------------------------------
 
 
-def load_initial(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED) -> Run:
+def load_initial(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED, n_users: int = dims.SEEDED_USERS) -> Run:
     """Full staging reload plus every dimension, viewer counts and the first fact snapshot."""
     spark = feeds.spark
     run = wh.start("load_initial", 0, feeds.batch_clock(0))
 
     def steps(r: Run) -> str:
         _write_staging(wh, r, feeds)
-        star = InitialStar(feeds, seed=seed)
+        star = InitialStar(feeds, n_users=n_users, seed=seed)
         wh.write(r, "dim_user", star.dim_user)
         wh.write(r, "dim_date", dims.build_dim_date(spark, dims.warehouse_calendar_end(feeds.schedule)), max_of=["date_id"])
         wh.write(r, "dim_director", star.dim_director)
@@ -130,11 +130,11 @@ def _check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
 # --- daily load -------------------------------------------------------------
 
 
-def _initial_genre_count(wh: Warehouse) -> int:
-    """Genre draw bound: the size of the initial genre dimension, fixed for daily loads."""
+def _initial_count(wh: Warehouse, table: str) -> int:
+    """Draw bound for daily loads: the size of a dimension at the initial load, fixed afterwards."""
     for r in wh.successful_runs():
         if r["pipeline"] == "load_initial":
-            return int(r["row_counts"]["dim_genre"])
+            return int(r["row_counts"][table])
     raise LoadCheckError("no initial load has been published")
 
 
@@ -146,7 +146,8 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
     stamp = F.lit(as_of).cast("timestamp_ntz")
 
     def steps(r: Run) -> str:
-        n_genres = _initial_genre_count(wh)
+        n_genres = _initial_count(wh, "dim_genre")
+        n_directors = _initial_count(wh, "dim_director")
         # 1. Merge the deltas into staging.
         src_r = feeds.ratings(["batch_id", *RATING_KEY, "rating"]).where(F.col("batch_id") == batch_id).drop("batch_id")
         src_t = feeds.titles(["batch_id", *TITLE_KEY, *TITLE_FIELDS]).where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -208,7 +209,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         )
         numbered_facts = number_facts(daily_fact_candidates(stg_r, stg_t, fresh_counts), start=int(max_fact))
         day = date_key(F.lit(load_date))
-        new_facts = fact_rows(numbered_facts, day, n_genres, stamp, seed=seed)
+        new_facts = fact_rows(numbered_facts, day, n_genres, stamp, n_directors=n_directors, seed=seed)
         today = facts.where(F.col("date_id") == day).select("user_id", "movie_id", "date_id")
         appended = new_facts.join(today, ["user_id", "movie_id", "date_id"], "left_anti")
         wh.write(r, "fact_movie", appended, partition_by=["date_id"], max_of=["fact_id"])

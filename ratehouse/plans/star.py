@@ -58,6 +58,11 @@ class InitialStar:
     def n_genres(self) -> int:
         return int(self.dim_genre.count())
 
+    @cached_property
+    def n_directors(self) -> int:
+        """Director draw bound: the size of the director dimension."""
+        return int(self.dim_director.count())
+
     @cached_property
     def dim_movie(self) -> DataFrame:
         return dims.build_dim_movie(self.titles, self.seed)
@@ -78,7 +83,14 @@ class InitialStar:
     def facts(self) -> DataFrame:
         """First fact snapshot with ids, draws and viewer counts."""
         return build_initial_facts(
-            self.ratings, self.titles, self.view_count, self.as_of, self.n_genres, self.n_users, self.seed
+            self.ratings,
+            self.titles,
+            self.view_count,
+            self.as_of,
+            self.n_genres,
+            self.n_users,
+            self.seed,
+            n_directors=self.n_directors,
         )
 
     @cached_property
