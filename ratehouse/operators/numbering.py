@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+# Inputs with a counted size up to this many rows are numbered in one ordered
+# window: one task sorts them, which is cheaper than sampling and checkpointing.
+SINGLE_TASK_LIMIT = 1_000_000
 
 
 def number_rows(
@@ -30,8 +33,16 @@ def number_rows(
     id_col: str,
     start: int = 0,
     num_partitions: int | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = start + 1, start + 2, ... following ``order``."""
+    """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
+
+    ``known_rows`` is the caller's count of ``df``; at most
+    :data:`SINGLE_TASK_LIMIT` rows take the single-window path.
+    """
+    if known_rows is not None and known_rows <= SINGLE_TASK_LIMIT:
+        w = Window.orderBy(*order)
+        return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start)).cast("bigint"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -76,11 +76,14 @@ def batch_conflicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def resolve_failed_batches(lines: DataFrame, keys: Sequence[str]) -> set[int]:
-    """Batch ids whose merge fails, given the failures of the batches before them."""
+def resolve_failed_batches(lines: DataFrame, keys: Sequence[str], conflicts: DataFrame | None = None) -> set[int]:
+    """Batch ids whose merge fails, given the failures of the batches before them.
+
+    ``conflicts`` may pass in :func:`batch_conflicts` already computed.
+    """
+    conflicts = batch_conflicts(lines, keys) if conflicts is None else conflicts
     summary = (
-        batch_conflicts(lines, keys)
-        .groupBy("batch_id")
+        conflicts.groupBy("batch_id")
         .agg(
             F.max(F.col("from_full").cast("int")).alias("from_full"),
             F.array_distinct(F.flatten(F.collect_list("earlier"))).alias("earlier"),
@@ -95,13 +98,16 @@ def resolve_failed_batches(lines: DataFrame, keys: Sequence[str]) -> set[int]:
     return failed
 
 
-def conflicts_with_staging(lines: DataFrame, keys: Sequence[str], failed: Iterable[int]) -> DataFrame:
-    """Conflicting keys that are already staged when their batch runs (the batch's failure causes)."""
+def conflicts_with_staging(conflicts: DataFrame, failed: Iterable[int]) -> DataFrame:
+    """Conflicting keys already staged when their batch runs (the causes of the batch's failure).
+
+    ``conflicts`` is the output of :func:`batch_conflicts`.
+    """
     failed_list = sorted(set(failed))
     staged_before = F.col("from_full") | F.exists(
         "earlier", lambda e: ~e.isin(failed_list) if failed_list else F.lit(True)
     )
-    return batch_conflicts(lines, keys).where(staged_before).drop("from_full", "earlier")
+    return conflicts.where(staged_before).drop("from_full", "earlier")
 
 
 def replay_merges(

@@ -139,9 +139,15 @@ def extend_dim_user(feeds: Feeds, upto: int | None = None, n_users: int = SEEDED
 
 def build_dim_genre(titles: DataFrame) -> DataFrame:
     """Distinct whole genre strings numbered 1..n in binary order, NULL first; lists are not split."""
+    return build_dim_genre_counted(titles)[0]
+
+
+def build_dim_genre_counted(titles: DataFrame) -> tuple[DataFrame, int]:
+    """The genre dimension and its row count (the count also sizes the numbering)."""
     genres = titles.select(F.col("genre").alias("genre_name")).distinct()
-    numbered = number_rows(genres, [F.col("genre_name").asc_nulls_first()], "genre_id")
-    return numbered.select(F.col("genre_id").cast("int"), "genre_name")
+    n = int(genres.count())
+    numbered = number_rows(genres, [F.col("genre_name").asc_nulls_first()], "genre_id", known_rows=n)
+    return numbered.select(F.col("genre_id").cast("int"), "genre_name"), n
 
 
 def genre_first_batches(feeds: Feeds, upto: int | None = None) -> DataFrame:
@@ -175,6 +181,7 @@ def extend_dim_genre(feeds: Feeds, initial: DataFrame, upto: int | None = None)
         [F.col("first_batch").asc(), F.col("genre_name").asc_nulls_first()],
         "genre_id",
         start=int(max_key),
+        known_rows=int(new.count()),
     )
     return initial.unionByName(numbered.select(F.col("genre_id").cast("int"), "genre_name"))
 

@@ -186,7 +186,13 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             .distinct()
             .join(dim_genre.select(F.col("genre_name").alias("_k")), F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
         )
-        numbered = number_rows(new_genres, [F.col("genre_name").asc_nulls_first()], "genre_id", start=int(max_genre))
+        numbered = number_rows(
+            new_genres,
+            [F.col("genre_name").asc_nulls_first()],
+            "genre_id",
+            start=int(max_genre),
+            known_rows=int(new_genres.count()),
+        )
         wh.write(
             r,
             "dim_genre",

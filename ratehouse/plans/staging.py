@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.upsert import (
+    batch_conflicts,
     conflicts_with_staging,
     replay_merges,
     resolve_failed_batches,
 )
+from ratehouse.session import ensure_checkpoint_dir
 from ratehouse.sources.feeds import TITLE_FIELDS, rating_lines, read_table, title_lines
 
 RATING_KEY = ["user_id", "anime_id"]
@@ -144,17 +146,22 @@ def merge_source_conflicts(feeds: Feeds) -> DataFrame:
     Columns: batch_id, feed ('rating' or 'title'), key (user and title joined by
     '|' for ratings), n_source.
     """
+    # Conflicting keys are few (a key needs two lines in one daily batch), so
+    # they are computed once, frozen with a checkpoint, and used twice.
+    ensure_checkpoint_dir(feeds.spark)
     r_lines = rating_merge_input(feeds).select("batch_id", *RATING_KEY)
     t_lines = title_merge_input(feeds).select("batch_id", *TITLE_KEY)
-    r_failed = resolve_failed_batches(r_lines, RATING_KEY)
-    t_failed = resolve_failed_batches(t_lines, TITLE_KEY)
-    ratings = conflicts_with_staging(r_lines, RATING_KEY, r_failed).select(
+    r_conf = batch_conflicts(r_lines, RATING_KEY).checkpoint(eager=True)
+    t_conf = batch_conflicts(t_lines, TITLE_KEY).checkpoint(eager=True)
+    r_failed = resolve_failed_batches(r_lines, RATING_KEY, r_conf)
+    t_failed = resolve_failed_batches(t_lines, TITLE_KEY, t_conf)
+    ratings = conflicts_with_staging(r_conf, r_failed).select(
         "batch_id",
         F.lit("rating").alias("feed"),
         F.concat_ws("|", "user_id", "anime_id").alias("key"),
         "n_source",
     )
-    titles = conflicts_with_staging(t_lines, TITLE_KEY, t_failed).select(
+    titles = conflicts_with_staging(t_conf, t_failed).select(
         "batch_id", F.lit("title").alias("feed"), F.col("anime_id").alias("key"), "n_source"
     )
     return ratings.unionByName(titles).withColumn("n_source", F.col("n_source").cast("bigint"))

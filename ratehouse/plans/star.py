@@ -50,13 +50,18 @@ class InitialStar:
     def view_count(self) -> DataFrame:
         return dims.build_view_count(self.ratings)
 
+    @cached_property
+    def _genres(self) -> tuple[DataFrame, int]:
+        return dims.build_dim_genre_counted(self.titles)
+
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return dims.build_dim_genre(self.titles)
+        return self._genres[0]
 
     @cached_property
     def n_genres(self) -> int:
-        return int(self.dim_genre.count())
+        """Genre draw bound: the size of the genre dimension."""
+        return self._genres[1]
 
     @cached_property
     def n_directors(self) -> int:
