@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -148,6 +148,9 @@ def replay_with_failures(lines: DataFrame, keys: Sequence[str], values: Sequence
     return replay_merges(lines, keys, values, failed), failed
 
 
+CONFLICT_FLAG = "_conflict"
+
+
 def merge_once(
     target: DataFrame,
     source: DataFrame,
@@ -155,25 +158,41 @@ def merge_once(
     values: Sequence[str],
     stamp: Column,
     check: bool = True,
+    flag: bool = False,
 ) -> DataFrame:
-    """One MERGE of ``source`` into ``target``; raises :class:`MergeConflictError` on a multiply matched key.
+    """One MERGE of ``source`` into ``target``; a staged key matched by several source rows is an error.
 
     ``target`` has keys, values and ``last_updated``; ``source`` has keys and
     values. ``stamp`` is the batch clock. NULL keys never match.
+
+    With ``check`` the conflict test runs first and raises
+    :class:`MergeConflictError`. With ``flag`` instead, the result carries a
+    boolean column ``_conflict`` (true on staged rows matched more than once),
+    so a writer can observe it while writing and refuse to publish, without a
+    separate pass.
     """
     keys = list(keys)
-    if check:
+    if check and not flag:
         multi = source.groupBy(*keys).agg(_ones().alias("n")).where(F.col("n") >= 2)
         hit = multi.join(target.select(*keys), keys, "left_semi")
         if hit.limit(1).count() > 0:
             raise MergeConflictError(f"a staged key on {keys} is matched by several source rows")
     src = source.select(*keys, *[F.col(v).alias(f"_src_{v}") for v in values], F.lit(True).alias("_hit"))
+    extra = []
+    if flag:
+        # Source rows per key, counted on the (small) delta side before the join.
+        src = src.withColumn("_src_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        extra = [F.coalesce(F.col("_src_n") >= 2, F.lit(False)).alias(CONFLICT_FLAG)]
     updated = target.join(src, keys, "left").select(
         *keys,
         *[F.when(F.col("_hit"), F.col(f"_src_{v}")).otherwise(F.col(v)).alias(v) for v in values],
         F.when(F.col("_hit"), stamp).otherwise(F.col("last_updated")).cast("timestamp_ntz").alias("last_updated"),
+        *extra,
     )
     inserted = source.join(target.select(*keys), keys, "left_anti").select(
-        *keys, *values, stamp.cast("timestamp_ntz").alias("last_updated")
+        *keys,
+        *values,
+        stamp.cast("timestamp_ntz").alias("last_updated"),
+        *([F.lit(False).alias(CONFLICT_FLAG)] if flag else []),
     )
     return updated.unionByName(inserted)

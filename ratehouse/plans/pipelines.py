@@ -30,7 +30,7 @@ from ratehouse.operators.checks import (
     require_no_rows,
 )
 from ratehouse.operators.numbering import number_rows
-from ratehouse.operators.upsert import merge_once
+from ratehouse.operators.upsert import CONFLICT_FLAG, merge_once
 from ratehouse.plans import dimensions as dims
 from ratehouse.plans.facts import daily_fact_candidates, fact_rows, number_facts
 from ratehouse.plans.staging import (
@@ -115,8 +115,10 @@ def load_initial(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED, n_users:
 
 
 def _check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
-    """Primary and foreign keys of the new fact rows against the dimensions as of this run."""
-    require_no_rows(check_primary_key(new_facts, "fact_id"), "fact_id is NULL or repeated")
+    """Primary and foreign keys of the new fact rows against the dimensions as of this run (one job)."""
+    pk = check_primary_key(new_facts, "fact_id").select(
+        F.lit("fact_id").alias("column"), F.col("fact_id").alias("value"), F.col("n_rows").alias("n_facts")
+    )
     parents = {
         "user_id": wh.current("dim_user", run),
         "movie_id": wh.current("dim_movie", run),
@@ -124,7 +126,7 @@ def _check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
         "genre_id": wh.current("dim_genre", run),
         "director_id": wh.current("dim_director", run),
     }
-    require_no_rows(check_foreign_keys(new_facts, parents), "a fact key has no dimension row")
+    require_no_rows(pk.unionByName(check_foreign_keys(new_facts, parents)), "a fact key is repeated or has no dimension row")
 
 
 # --- daily load -------------------------------------------------------------
@@ -151,8 +153,11 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         # 1. Merge the deltas into staging.
         src_r = feeds.ratings(["batch_id", *RATING_KEY, "rating"]).where(F.col("batch_id") == batch_id).drop("batch_id")
         src_t = feeds.titles(["batch_id", *TITLE_KEY, *TITLE_FIELDS]).where(F.col("batch_id") == batch_id).drop("batch_id")
-        wh.write(r, "stg_rating", merge_once(wh.read("stg_rating"), src_r, RATING_KEY, ["rating"], stamp))
-        wh.write(r, "stg_catalog", merge_once(wh.read("stg_catalog"), src_t, TITLE_KEY, TITLE_FIELDS, stamp))
+        doubly = "a staged key is matched by several source lines"
+        merged_r = merge_once(wh.read("stg_rating"), src_r, RATING_KEY, ["rating"], stamp, flag=True)
+        wh.write(r, "stg_rating", merged_r, refuse_if=CONFLICT_FLAG, refusal=doubly)
+        merged_t = merge_once(wh.read("stg_catalog"), src_t, TITLE_KEY, TITLE_FIELDS, stamp, flag=True)
+        wh.write(r, "stg_catalog", merged_t, refuse_if=CONFLICT_FLAG, refusal=doubly)
         stg_r = wh.read_version("stg_rating", r.run_id)
         stg_t = wh.read_version("stg_catalog", r.run_id)
 
@@ -162,13 +167,21 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         new_titles = pairs.join(
             dim_movie.select(F.col("movie_id")), id_as_int(F.col("anime_id")) == F.col("movie_id"), "left_anti"
         )
-        two = new_titles.groupBy("anime_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        require_no_rows(two, "a new title id has more than one name")
         mid = id_as_int(F.col("anime_id"))
+        names_per_id = F.count(F.lit(1)).over(Window.partitionBy("anime_id"))
         added_movies = new_titles.select(
-            mid.alias("movie_id"), F.col("name").alias("title"), draw_release_year(mid, seed).alias("release_year")
+            mid.alias("movie_id"),
+            F.col("name").alias("title"),
+            draw_release_year(mid, seed).alias("release_year"),
+            (names_per_id > 1).alias("_two_names"),
+        )
+        wh.write(
+            r,
+            "dim_movie",
+            dim_movie.withColumn("_two_names", F.lit(False)).unionByName(added_movies),
+            refuse_if="_two_names",
+            refusal="a new title id has more than one name",
         )
-        wh.write(r, "dim_movie", dim_movie.unionByName(added_movies))
 
         dim_user = wh.read("dim_user")
         new_users = (

@@ -48,6 +48,10 @@ RUN_LOG_SCHEMA = T.StructType(
 APPEND_TABLES = {"fact_movie", "quarantine_ratings"}
 
 
+class LoadRuleError(RuntimeError):
+    """Rows written by a load break one of its rules; the version stays unpublished."""
+
+
 @dataclass
 class Run:
     """One load: the table versions it wrote and their row counts."""
@@ -144,6 +148,8 @@ class Warehouse:
         df: DataFrame,
         partition_by: list[str] | None = None,
         max_of: list[str] | None = None,
+        refuse_if: str | None = None,
+        refusal: str = "the new rows break a load rule",
     ) -> int:
         """Write a new version of ``table`` for ``run``; returns its row count.
 
@@ -152,16 +158,23 @@ class Warehouse:
         ``<table>`` and ``<table>.max_<column>``.
         """
         schema = TABLES.get(table)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
+        keep = [F.col(f.name).cast(f.dataType) for f in schema.fields] if schema else [F.col(c) for c in df.columns]
+        out = df.select(*keep, *([F.col(refuse_if)] if refuse_if else []))
         obs = Observation(f"{table}_{run.run_id}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [
             F.max(F.col(c)).cast("bigint").alias(f"max_{c}") for c in (max_of or [])
         ]
+        if refuse_if:
+            metrics.append(F.sum(F.col(refuse_if).cast("int")).alias("refused"))
         observed = out.observe(obs, *metrics)
+        if refuse_if:
+            observed = observed.drop(refuse_if)
         writer = observed.withColumn("run_id", F.lit(run.run_id)).write.mode("append")
         parts = ["run_id", *(partition_by or [])]
         writer.partitionBy(*parts).parquet(self.table_root(table))
         got = obs.get
+        if refuse_if and (got.get("refused") or 0) > 0:
+            raise LoadRuleError(f"{table}: {refusal}")
         n = int(got["rows"])
         run.tables[table] = run.run_id
         run.row_counts[table] = n
