@@ -257,7 +257,8 @@ def extend_dim_movie(feeds: Feeds, upto: int | None = None, seed: int = DEFAULT_
     open_arr = F.array(*[F.lit(b).cast("bigint") for b in open_batches]) if open_batches else F.array().cast("array<bigint>")
     added_at = F.array_min(F.filter(open_arr, lambda b: b >= start))
     added = ids.withColumn("a", added_at).where(F.col("a").isNotNull())
-    name_at = F.element_at(F.filter("hist", lambda h: h["batch_id"] <= F.col("a")), -1)["name"]
+    upto_a = F.filter("hist", lambda h: h["batch_id"] <= F.col("a"))
+    name_at = F.get(upto_a, F.size(upto_a) - 1)["name"]
     mid = id_as_int(F.col("anime_id"))
     new_rows = added.select(
         mid.alias("movie_id"), name_at.alias("title"), draw_release_year(mid, seed).alias("release_year")

@@ -232,7 +232,7 @@ def _history(lines: DataFrame, keys: list[str], values: list[str], failed: list[
 def _staged_before(hist: Column, b: Column) -> tuple[Column, Column]:
     """(staged before batch b, values staged just before b) for one key's history."""
     prior = F.filter(hist, lambda h: h["ok"] & (h["batch_id"] < b))
-    first, last = F.element_at(prior, 1), F.element_at(prior, -1)
+    first, last = F.get(prior, 0), F.get(prior, F.size(prior) - 1)
     staged = F.size(prior) > 0
     values = F.when(last["batch_id"] > first["batch_id"], last["vals"]).otherwise(first["vals"])
     return staged, values
@@ -331,8 +331,8 @@ def genres_new_per_batch(hist: DataFrame) -> DataFrame:
     spans = hist.select(F.posexplode(ok_entries).alias("i", "e"), ok_entries.alias("okh")).select(
         "i",
         "e",
-        F.element_at("okh", 1).alias("f"),
-        F.element_at("okh", F.col("i") + 2).alias("nxt"),
+        F.get(F.col("okh"), 0).alias("f"),
+        F.get(F.col("okh"), F.col("i") + 1).alias("nxt"),
     )
     # Rows of the id hold the first batch's genres until a later batch overwrites them all.
     span_rows = spans.select(
