@@ -129,6 +129,18 @@ def _check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
     require_no_rows(pk.unionByName(check_foreign_keys(new_facts, parents)), "a fact key is repeated or has no dimension row")
 
 
+def ensure_initial_load(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> tuple[Warehouse, str]:
+    """The shared warehouse of a tables folder with its initial load published; returns it and the run id.
+
+    Runs the initial load only when none is published yet.
+    """
+    wh = warehouse_for(spark, tables_dir, "first_day")
+    runs = [r["run_id"] for r in wh.successful_runs() if r["pipeline"] == "load_initial"]
+    if not runs:
+        runs = [load_initial(wh, Feeds(spark, tables_dir), seed).run_id]
+    return wh, runs[0]
+
+
 # --- daily load -------------------------------------------------------------
 
 

@@ -21,9 +21,57 @@ from ratehouse.plans.staging import Feeds
 
 
 def _star(spark: SparkSession, tables_dir: str) -> InitialStar:
+    """The first star schema computed from the feeds (for builders and checks)."""
     return InitialStar(Feeds(spark, tables_dir))
 
 
+class PublishedStar:
+    """The first star schema as published by the initial load, read back from the warehouse.
+
+    Reports run over published tables, as a warehouse is meant to be used:
+    the initial load runs once per tables folder (if no initial load is
+    published yet), and every report afterwards only scans Parquet. Reads
+    are pinned to the first successful initial load, so a second load
+    started concurrently can never double the facts.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        from ratehouse.plans.pipelines import ensure_initial_load
+
+        self.wh, self.run_id = ensure_initial_load(spark, tables_dir)
+
+    def table(self, name: str) -> DataFrame:
+        return self.wh.read(name, runs=[self.run_id])
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.table("fact_movie")
+
+    @property
+    def measures(self) -> DataFrame:
+        return self.facts.select("user_id", "movie_id", "rating", "view_count")
+
+    @property
+    def dim_genre(self) -> DataFrame:
+        return self.table("dim_genre")
+
+    @property
+    def dim_movie(self) -> DataFrame:
+        return self.table("dim_movie")
+
+    @property
+    def dim_user(self) -> DataFrame:
+        return self.table("dim_user")
+
+    @property
+    def dim_director(self) -> DataFrame:
+        return self.table("dim_director")
+
+
+def _published(spark: SparkSession, tables_dir: str) -> PublishedStar:
+    return PublishedStar(spark, tables_dir)
+
+
 # --- feeds and staging ------------------------------------------------------
 
 
@@ -141,57 +189,57 @@ def next_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avg_rating_by_genre_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.avg_rating_by_genre_title(s.facts, s.dim_genre, s.dim_movie)
 
 
 def top_genres_by_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.top_genres_by_entries(s.facts, s.dim_genre)
 
 
 def top_titles_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.top_titles_by_rating(s.measures, s.dim_movie)
 
 
 def director_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.director_views(s.facts, s.dim_director)
 
 
 def unique_users_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.unique_users_by_genre(s.facts, s.dim_genre)
 
 
 def top_titles_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.top_titles_by_views(s.measures, s.dim_movie)
 
 
 def views_by_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.views_by_subscription(s.measures, s.dim_user)
 
 
 def genre_reach_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.genre_reach_by_tier(s.facts, s.dim_genre, s.dim_user)
 
 
 def engagement_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.engagement_by_age_band(s.measures, s.dim_user)
 
 
 def title_ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.title_ratings_by_release_year(s.measures, s.dim_movie)
 
 
 def approx_unique_users_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _star(spark, tables_dir)
+    s = _published(spark, tables_dir)
     return reports.approx_unique_users_by_genre(s.facts, s.dim_genre)
 
 
@@ -445,13 +493,10 @@ def load_staging_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _first_day(spark: SparkSession, tables_dir: str):
     """A warehouse with the initial load and the first daily load published (resumes if present)."""
-    from ratehouse.plans.pipelines import load_daily, load_initial, warehouse_for
+    from ratehouse.plans.pipelines import ensure_initial_load, load_daily
 
-    wh = warehouse_for(spark, tables_dir, "first_day")
+    wh, _ = ensure_initial_load(spark, tables_dir)
     feeds = Feeds(spark, tables_dir)
-    published = wh.published_batches()
-    if 0 not in published:
-        load_initial(wh, feeds)
     first_daily = feeds.schedule.where(F.col("batch_id") > 0).agg(F.min("batch_id")).collect()[0][0]
     if first_daily is not None and int(first_daily) not in wh.published_batches():
         load_daily(wh, feeds, int(first_daily))

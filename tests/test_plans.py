@@ -23,13 +23,27 @@ def test_fact_build_has_no_window(spark, data_dir):
     assert "Window" not in plan_of(star.facts.select("fact_id", "genre_id"))
 
 
-def test_report_scan_reads_only_needed_columns(spark, data_dir):
-    df = Q.top_titles_by_rating(spark, f"{data_dir}/sf0.001")
-    formatted = df._jdf.queryExecution().explainString(
+def _formatted(spark, df) -> str:
+    return df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
-    rating_scans = [line for line in formatted.splitlines() if "ReadSchema" in line and "user_id" in line]
-    assert rating_scans and all("landed_at" not in line for line in rating_scans)
+
+
+def test_report_scans_read_only_needed_columns(spark, data_dir):
+    formatted = _formatted(spark, Q.top_titles_by_rating(spark, f"{data_dir}/sf0.001"))
+    fact_scans = [line for line in formatted.splitlines() if "ReadSchema" in line and "rating" in line]
+    assert fact_scans and all("fact_id" not in line and "duration" not in line for line in fact_scans)
+
+
+def test_feed_scan_reads_only_needed_columns(spark, data_dir):
+    formatted = _formatted(spark, Q.user_activity_profile(spark, f"{data_dir}/sf0.001"))
+    feed_scans = [line for line in formatted.splitlines() if "ReadSchema" in line and "user_id" in line]
+    assert feed_scans and all("landed_at" not in line for line in feed_scans)
+
+
+def test_report_reads_one_run_of_the_fact_table(spark, data_dir):
+    formatted = _formatted(spark, Q.director_views(spark, f"{data_dir}/sf0.001"))
+    assert "PartitionFilters: [isnotnull(run_id" in formatted or "PartitionFilters: [run_id" in formatted
 
 
 def test_batch_filter_reaches_below_the_deduplication(spark, data_dir):
