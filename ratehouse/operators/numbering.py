@@ -37,8 +37,9 @@ def number_rows(
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
 
-    ``known_rows`` is the caller's count of ``df``; at most
-    :data:`SINGLE_TASK_LIMIT` rows take the single-window path.
+    ``known_rows`` is the caller's count of ``df``, or a proven upper bound
+    on it; inputs bounded by :data:`SINGLE_TASK_LIMIT` rows take the
+    single-window path.
     """
     if known_rows is not None and known_rows <= SINGLE_TASK_LIMIT:
         w = Window.orderBy(*order)

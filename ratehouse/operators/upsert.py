@@ -142,12 +142,6 @@ def replay_merges(
     )
 
 
-def replay_with_failures(lines: DataFrame, keys: Sequence[str], values: Sequence[str]) -> tuple[DataFrame, set[int]]:
-    """Resolve failed batches, then replay; returns the staged rows and the failed batch ids."""
-    failed = resolve_failed_batches(lines.select("batch_id", *keys), keys)
-    return replay_merges(lines, keys, values, failed), failed
-
-
 CONFLICT_FLAG = "_conflict"
 
 

@@ -17,7 +17,7 @@ from ratehouse.plans.staging import RATING_KEY, Feeds
 
 
 
-def approx_distinct_raters_by_title(feeds: Feeds, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_by_title(feeds: Feeds, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct raters per title over all valid lines (HyperLogLog++, relative sd ``rsd``)."""
     lines = feeds.ratings(RATING_KEY)
     return lines.groupBy("anime_id").agg(

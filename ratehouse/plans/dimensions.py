@@ -29,6 +29,7 @@ from ratehouse.plans.staging import (
     Feeds,
     failed_rating_batches,
     failed_title_batches,
+    rating_merge_input,
     title_merge_input,
 )
 
@@ -112,9 +113,7 @@ def staged_rating_keys(feeds: Feeds, upto: int | None = None) -> DataFrame:
     Every such line leaves its key in staging, and staging never deletes, so
     these are exactly the staged keys after ``upto``.
     """
-    lines = feeds.ratings(["batch_id", *RATING_KEY]).where(F.col("batch_id").isNotNull())
-    if upto is not None:
-        lines = lines.where(F.col("batch_id") <= upto)
+    lines = rating_merge_input(feeds, upto)
     failed = sorted(failed_rating_batches(feeds, upto))
     if failed:
         lines = lines.where(~F.col("batch_id").isin(failed))

@@ -28,21 +28,7 @@ from ratehouse.functions.draws import (
 from ratehouse.functions.ids import id_as_int
 from ratehouse.operators.numbering import number_rows
 
-FACT_COLUMNS = [
-    "fact_id",
-    "user_id",
-    "movie_id",
-    "date_id",
-    "genre_id",
-    "director_id",
-    "rating",
-    "view_count",
-    "duration",
-    "last_updated",
-]
-
-
-def fact_order(prefix: str = "") -> list[Column]:
+def fact_order() -> list[Column]:
     """Text order of the fact key, with the line identities breaking ties."""
     return [
         F.col("user_id").asc(),

@@ -23,7 +23,6 @@ from ratehouse.plans.staging import (
     failed_title_batches,
     rating_merge_input,
     staged_ratings,
-    staged_titles,
     title_merge_input,
 )
 from ratehouse.sources.feeds import LINE_KEY, RATING_LINES_CTE, first_copies, folder_of, schedule_folders
@@ -157,7 +156,13 @@ def rating_score_histogram(feeds: Feeds) -> DataFrame:
 
 def hot_title_skew(feeds: Feeds, k: int = 20) -> DataFrame:
     """The k titles with most valid lines (ties by id text), their line counts and share of all lines."""
-    per_title = feeds.ratings(["anime_id"]).groupBy("anime_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+    # One row per title, frozen so the total and the top k read it without a second pass over the lines.
+    per_title = (
+        feeds.ratings(["anime_id"])
+        .groupBy("anime_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+        .checkpoint(eager=True)
+    )
     total = per_title.agg(F.sum("n_lines")).collect()[0][0] or 0
     top = per_title.orderBy(F.col("n_lines").desc(), F.col("anime_id").asc()).limit(k)
     share = (F.col("n_lines") / F.lit(float(total))) if total else F.lit(None).cast("double")

@@ -211,12 +211,13 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             .distinct()
             .join(dim_genre.select(F.col("genre_name").alias("_k")), F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
         )
+        # New genres are at most the staged title rows, counted while staging was written.
         numbered = number_rows(
             new_genres,
             [F.col("genre_name").asc_nulls_first()],
             "genre_id",
             start=int(max_genre),
-            known_rows=int(new_genres.count()),
+            known_rows=r.row_counts["stg_catalog"],
         )
         wh.write(
             r,

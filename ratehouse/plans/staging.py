@@ -61,6 +61,17 @@ class Feeds:
         """Valid title lines reduced to ``columns`` before deduplication."""
         return title_lines(self.table("title_feed"), self.schedule, columns)
 
+    def frozen(self, key: tuple, build) -> DataFrame:
+        """``build()`` materialised once per key with a reliable checkpoint, then reused.
+
+        Failure resolution and replay both read the deduplicated merge input;
+        freezing it means the line deduplication runs once per job.
+        """
+        if key not in self._cache:
+            ensure_checkpoint_dir(self.spark)
+            self._cache[key] = build().checkpoint(eager=True)
+        return self._cache[key]
+
     def last_batch(self) -> int:
         """Highest scheduled batch id (one tiny aggregate over the schedule)."""
         return int(self.schedule.agg(F.max("batch_id")).collect()[0][0])
@@ -83,17 +94,21 @@ def rating_merge_input(feeds: Feeds, upto: int | None = None, only: int | None =
 
     ``only`` restricts the daily batches to one (a single merge onto the full load).
     """
-    lines = _upto(feeds.ratings(["batch_id", "as_of", *RATING_KEY, "rating"]), upto)
-    if only is not None:
-        lines = lines.where(F.col("batch_id").isin(0, only))
-    return lines
+    def build() -> DataFrame:
+        lines = _upto(feeds.ratings(["batch_id", "as_of", *RATING_KEY, "rating"]), upto)
+        return lines.where(F.col("batch_id").isin(0, only)) if only is not None else lines
+
+    return feeds.frozen(("rating_merge_input", upto, only), build)
 
 
 def title_merge_input(feeds: Feeds, upto: int | None = None, only: int | None = None) -> DataFrame:
-    lines = _upto(feeds.titles(["batch_id", "as_of", *TITLE_KEY, *TITLE_FIELDS]), upto)
-    if only is not None:
-        lines = lines.where(F.col("batch_id").isin(0, only))
-    return lines
+    """Title lines of the full load and the daily batches to replay (frozen once per job)."""
+
+    def build() -> DataFrame:
+        lines = _upto(feeds.titles(["batch_id", "as_of", *TITLE_KEY, *TITLE_FIELDS]), upto)
+        return lines.where(F.col("batch_id").isin(0, only)) if only is not None else lines
+
+    return feeds.frozen(("title_merge_input", upto, only), build)
 
 
 def staged_ratings(feeds: Feeds, upto: int | None = None, only: int | None = None) -> DataFrame:

@@ -78,7 +78,11 @@ def first_copies(lines: DataFrame, keep_if: Column | None = None, by: list[str]
     """
     part = list(by or []) + LINE_KEY
     w = Window.partitionBy(*part).orderBy(*LINE_KEY)
-    out = lines.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
+    # The first copy is the row with no predecessor in its window. (A
+    # ``row_number() = 1`` filter would make Spark add a partial group limit,
+    # which sorts every map task's rows although copies of a line are rarely in
+    # the same task.)
+    out = lines.withColumn("_copy", F.lag(F.lit(1), 1).over(w)).where(F.col("_copy").isNull())
     if keep_if is not None:
         out = out.where(keep_if)
     return out.drop("_copy")
