@@ -72,15 +72,19 @@ class Feeds:
             self._cache[key] = build().checkpoint(eager=True)
         return self._cache[key]
 
+    @cached_property
+    def schedule_rows(self) -> dict:
+        """Load clock per scheduled batch, collected once: one row per planned load."""
+        return {int(r["batch_id"]): r["as_of"] for r in self.schedule.select("batch_id", "as_of").collect()}
+
     def last_batch(self) -> int:
-        """Highest scheduled batch id (one tiny aggregate over the schedule)."""
-        return int(self.schedule.agg(F.max("batch_id")).collect()[0][0])
+        """Highest scheduled batch id."""
+        return max(self.schedule_rows)
 
     def batch_clock(self, batch_id: int):
-        rows = self.schedule.where(F.col("batch_id") == batch_id).select("as_of").collect()
-        if not rows:
+        if batch_id not in self.schedule_rows:
             raise ValueError(f"batch {batch_id} is not scheduled")
-        return rows[0][0]
+        return self.schedule_rows[batch_id]
 
 
 def _upto(lines: DataFrame, batch: int | None) -> DataFrame:
