@@ -89,6 +89,43 @@ def load_staging_full(wh: Warehouse, feeds: Feeds) -> Run:
     return _run(wh, run, "Data Load", lambda r: _write_staging(wh, r, feeds))
 
 
+def load_staging_from_csv(wh: Warehouse, spark: SparkSession, ratings_path: str, titles_path: str, as_of) -> Run:
+    """Replace staging from CSV feed files: valid lines staged, invalid rating lines quarantined."""
+    from ratehouse.functions.ids import normalise_id, parse_score, score_is_blank
+    from ratehouse.sources.csv_files import read_rating_csv, read_title_csv
+    from ratehouse.sources.feeds import rating_reject_reason
+
+    run = wh.start("load_staging_csv", 0, as_of)
+
+    def steps(r: Run) -> None:
+        raw = read_rating_csv(spark, ratings_path)
+        typed = raw.select(
+            normalise_id(F.col("user_id")).alias("user_id"),
+            normalise_id(F.col("anime_id")).alias("anime_id"),
+            parse_score(F.col("rating")).alias("rating"),
+            score_is_blank(F.col("rating")).alias("_blank"),
+        )
+        valid = typed.where(
+            F.col("user_id").isNotNull() & F.col("anime_id").isNotNull() & (F.col("rating").isNotNull() | F.col("_blank"))
+        )
+        wh.write(r, "stg_rating", valid.withColumn("last_updated", F.lit(None).cast("timestamp_ntz")))
+        reason = rating_reject_reason(F.col("user_id"), F.col("anime_id"), F.col("rating"))
+        rejects = raw.select(
+            "file_name", F.lit(None).cast("bigint").alias("line_no"), "user_id", "anime_id", "rating", reason.alias("reason")
+        ).where(F.col("reason").isNotNull())
+        wh.write(r, "quarantine_ratings", rejects)
+        titles = read_title_csv(spark, titles_path).select(
+            normalise_id(F.col("anime_id")).alias("anime_id"), *TITLE_FIELDS
+        )
+        wh.write(
+            r,
+            "stg_catalog",
+            titles.where(F.col("anime_id").isNotNull()).withColumn("last_updated", F.lit(None).cast("timestamp_ntz")),
+        )
+
+    return _run(wh, run, "Data Load", steps)
+
+
 # --- initial star -----------------------------------------------------------
 
 
