@@ -1 +1 @@
-"""ratehouse package."""
+"""Column expressions: id and score rules, repeatable draws, calendar keys."""

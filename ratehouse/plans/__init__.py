@@ -1 +1 @@
-"""ratehouse package."""
+"""Warehouse plans: staging, dimensions, facts, reports, storage and load pipelines."""

@@ -1 +1 @@
-"""ratehouse package."""
+"""Readers of landed feeds, inbox CSV lines and CSV feed files."""

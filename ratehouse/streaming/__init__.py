@@ -1 +1 @@
-"""ratehouse package."""
+"""Structured Streaming jobs over landing folders."""
