@@ -40,6 +40,26 @@ def id_is_valid(c: Column) -> Column:
     return normalise_id(c).isNotNull()
 
 
+def id_text(c: Column) -> Column:
+    """Id text with CR and LF removed and blanks trimmed (the text the id rule looks at)."""
+    return F.trim(strip_line_breaks(c))
+
+
+def id_text_is_valid(t: Column) -> Column:
+    """True when cleaned id text (see :func:`id_text`) is all ASCII digits; NULL gives false."""
+    return F.coalesce(t.rlike(DIGITS), F.lit(False))
+
+
+def canonical_digits(t: Column) -> Column:
+    """Digits without leading zeros, keeping one zero; only meaningful for valid id text.
+
+    Cheap string functions, no regular expression: callers validate first
+    with :func:`id_text_is_valid` and then canonicalise the survivors.
+    """
+    stripped = F.ltrim(t, F.lit("0"))
+    return F.when(stripped == "", F.lit("0")).otherwise(stripped)
+
+
 def score_is_blank(c: Column) -> Column:
     """NULL, empty or all-blank score text, which stands for "watched, no score"."""
     return c.isNull() | (F.trim(c) == "")
@@ -59,6 +79,11 @@ def score_is_valid(c: Column) -> Column:
     return score_is_blank(c) | F.coalesce(parse_score(c).isNotNull(), F.lit(False))
 
 
+def valid_score_value(c: Column) -> Column:
+    """Integer value of a score already known to be valid (NULL when blank); no regular expression."""
+    return F.when(score_is_blank(c), F.lit(None).cast("int")).otherwise(c.try_cast("int"))
+
+
 def id_as_int(c: Column) -> Column:
     """Cast a normalised id to int; ids beyond 32 bits give NULL rather than an error."""
     return c.try_cast("int")

@@ -25,7 +25,7 @@ from ratehouse.plans.staging import (
     staged_ratings,
     title_merge_input,
 )
-from ratehouse.sources.feeds import LINE_KEY, RATING_LINES_CTE, first_copies, folder_of, schedule_folders
+from ratehouse.sources.feeds import LINE_KEY, RATING_LINES_CTE, distinct_lines, folder_of, schedule_folders
 
 
 
@@ -110,8 +110,8 @@ def feed_bounds(title_feed: DataFrame, rating_feed: DataFrame) -> DataFrame:
         ("user_id", longer_than(F.col("user_id"), ID_MAX)),
         ("anime_id", longer_than(F.col("anime_id"), ID_MAX)),
     ]
-    t = first_copies(title_feed.select(*LINE_KEY, "name", "genre", "type", "episodes", "rating", "members"))
-    r = first_copies(rating_feed.select(*LINE_KEY, "user_id", "anime_id"))
+    t = distinct_lines(title_feed.select(*LINE_KEY, "name", "genre", "type", "episodes", "rating", "members"))
+    r = distinct_lines(rating_feed.select(*LINE_KEY, "user_id", "anime_id"))
     return bound_violations(t.withColumn("source", F.lit("title")), title_rules).unionByName(
         bound_violations(r.withColumn("source", F.lit("rating")), rating_rules)
     )

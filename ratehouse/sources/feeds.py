@@ -4,23 +4,21 @@ A landed file belongs to the load batch whose folder holds it, and a line is
 identified by ``(file_name, line_no)``: redelivered files list their lines more
 than once, so each line counts once. Everything here is a narrow projection or
 a filter, plus one shuffle on the line identity to drop redeliveries.
-
-The deduplication numbers copies in a window rather than using ``distinct``:
-a filter above ``distinct`` is pushed below it and through the projection,
-which would evaluate each id's regular expression three times per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.ids import (
+    canonical_digits,
     id_is_valid,
-    normalise_id,
-    parse_score,
+    id_text,
+    id_text_is_valid,
     score_is_blank,
     score_is_valid,
+    valid_score_value,
 )
 
 LINE_KEY = ["file_name", "line_no"]
@@ -61,31 +59,18 @@ def with_batch(lines: DataFrame, schedule: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """Each ``(file_name, line_no)`` once (a whole-row distinct; copies agree in every column)."""
-    return feed.distinct()
-
-
-def first_copies(lines: DataFrame, keep_if: Column | None = None, by: list[str] | None = None) -> DataFrame:
-    """One row per line identity, then the ``keep_if`` filter.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line identity once.
 
-    Copies of a line agree in every column, so any copy will do. Numbering the
-    copies in a window partitioned by the line identity (plus ``by``, columns
-    that are functions of the file such as ``batch_id``) shuffles on the
-    identity, and a filter on ``by`` columns is still pushed below the
-    shuffle. ``keep_if`` references other columns, so it stays above the
-    window and reads the values the projection below computed once.
+    Rows that share ``(file_name, line_no)`` are copies, equal in every
+    column, so a whole-row ``distinct`` keeps one of each. It is a hash
+    aggregate with a map-side partial step, so copies are combined before
+    the shuffle and even a line delivered a great many times reaches one
+    task as at most one row per map task. Callers project first: the shuffle
+    then carries only the columns they need, and the result is the same
+    because copies agree.
     """
-    part = list(by or []) + LINE_KEY
-    w = Window.partitionBy(*part).orderBy(*LINE_KEY)
-    # The first copy is the row with no predecessor in its window. (A
-    # ``row_number() = 1`` filter would make Spark add a partial group limit,
-    # which sorts every map task's rows although copies of a line are rarely in
-    # the same task.)
-    out = lines.withColumn("_copy", F.lag(F.lit(1), 1).over(w)).where(F.col("_copy").isNull())
-    if keep_if is not None:
-        out = out.where(keep_if)
-    return out.drop("_copy")
+    return lines.distinct()
 
 
 RATING_OUTPUT = ["batch_id", "as_of", "file_name", "line_no", "user_id", "anime_id", "rating", "landed_at"]
@@ -94,29 +79,27 @@ RATING_OUTPUT = ["batch_id", "as_of", "file_name", "line_no", "user_id", "anime_
 def rating_lines(feed: DataFrame, schedule: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid rating lines with batch, normalised ids and integer score, each line once.
 
-    Normalisation and the batch lookup are row-local, so they run before the
-    deduplicating shuffle, which moves only the requested ``columns`` (plus
-    the line identity). Default columns: batch_id, as_of, file_name, line_no,
-    user_id, anime_id, rating, landed_at.
+    The validity filter (one regular expression per id and one for the
+    score) runs before the projection, which then only trims zeros and casts,
+    so each expression is evaluated once per row. Both run map-side, before
+    the deduplicating shuffle, which moves only the requested ``columns``
+    (plus the line identity). Default columns: batch_id, as_of, file_name,
+    line_no, user_id, anime_id, rating, landed_at.
     """
     columns = list(columns or RATING_OUTPUT)
-    typed = feed.select(
+    user, anime, score = id_text(F.col("user_id")), id_text(F.col("anime_id")), F.col("rating")
+    valid = feed.where(id_text_is_valid(user) & id_text_is_valid(anime) & score_is_valid(score))
+    typed = valid.select(
         "file_name",
         "line_no",
-        normalise_id(F.col("user_id")).alias("user_id"),
-        normalise_id(F.col("anime_id")).alias("anime_id"),
-        parse_score(F.col("rating")).alias("rating"),
-        score_is_blank(F.col("rating")).alias("_blank"),
+        canonical_digits(user).alias("user_id"),
+        canonical_digits(anime).alias("anime_id"),
+        valid_score_value(score).alias("rating"),
         "landed_at",
     )
     lines = with_batch(typed, schedule, "ratings")
-    keep = list(dict.fromkeys(LINE_KEY + columns + ["user_id", "anime_id", "rating", "_blank", "batch_id"]))
-    valid = (
-        F.col("user_id").isNotNull()
-        & F.col("anime_id").isNotNull()
-        & (F.col("rating").isNotNull() | F.col("_blank"))
-    )
-    return first_copies(lines.select(*keep), valid, by=["batch_id"]).select(*columns)
+    keep = list(dict.fromkeys(LINE_KEY + columns))
+    return distinct_lines(lines.select(*keep)).select(*columns)
 
 
 def rating_reject_reason(user_id: Column, anime_id: Column, rating: Column) -> Column:
@@ -133,8 +116,8 @@ def rating_rejects(feed: DataFrame) -> DataFrame:
     reason = rating_reject_reason(F.col("user_id"), F.col("anime_id"), F.col("rating"))
     rejected = feed.select(
         "file_name", "line_no", "user_id", "anime_id", "rating", reason.alias("reason")
-    )
-    return first_copies(rejected, F.col("reason").isNotNull())
+    ).where(F.col("reason").isNotNull())
+    return distinct_lines(rejected)
 
 
 TITLE_FIELDS = ["name", "genre", "type", "episodes", "rating", "members"]
@@ -150,16 +133,17 @@ def title_lines(feed: DataFrame, schedule: DataFrame, columns: list[str] | None
     text fields, landed_at.
     """
     columns = list(columns or TITLE_OUTPUT)
-    typed = feed.select(
+    anime = id_text(F.col("anime_id"))
+    typed = feed.where(id_text_is_valid(anime)).select(
         "file_name",
         "line_no",
-        normalise_id(F.col("anime_id")).alias("anime_id"),
+        canonical_digits(anime).alias("anime_id"),
         *TITLE_FIELDS,
         "landed_at",
     )
     lines = with_batch(typed, schedule, "titles")
-    keep = list(dict.fromkeys(LINE_KEY + columns + ["anime_id", "batch_id"]))
-    return first_copies(lines.select(*keep), F.col("anime_id").isNotNull(), by=["batch_id"]).select(*columns)
+    keep = list(dict.fromkeys(LINE_KEY + columns))
+    return distinct_lines(lines.select(*keep)).select(*columns)
 
 
 # DuckDB SQL stating the line rules, over the feed tables registered as views.

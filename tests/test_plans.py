@@ -50,6 +50,6 @@ def test_batch_filter_reaches_below_the_deduplication(spark, data_dir):
     feeds = Feeds(spark, f"{data_dir}/sf0.001")
     df = feeds.ratings(["batch_id", "user_id"]).where("batch_id = 0")
     lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    dedupe = next(i for i, line in enumerate(lines) if "Aggregate [" in line)
     batch_filter = [i for i, line in enumerate(lines) if "Filter" in line and "= 0)" in line and "batch_id" in line]
-    assert batch_filter and min(batch_filter) > window
+    assert batch_filter and min(batch_filter) > dedupe
