@@ -226,18 +226,22 @@ def extend_dim_movie(feeds: Feeds, upto: int | None = None, seed: int = DEFAULT_
     t_failed = sorted(failed_title_batches(feeds, upto))
     if t_failed:
         lines = lines.where(~F.col("batch_id").isin(t_failed))
-    hist = lines.groupBy(*TITLE_KEY).agg(F.sort_array(F.collect_list(F.struct("batch_id", "name"))).alias("hist"))
+    # Per (id, batch): how many distinct names (NULL counts) and the name when there is one.
+    per_batch = lines.groupBy(*TITLE_KEY, "batch_id").agg(
+        (F.count_distinct("name") + F.max(F.col("name").isNull().cast("int"))).alias("n_names"),
+        F.max("name").alias("name"),
+    )
+    # At most one entry per scheduled batch per id.
+    hist = per_batch.groupBy(*TITLE_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("batch_id", "n_names", "name"))).alias("hist")
+    )
     f = F.col("hist")[0]["batch_id"]
     ids = hist.where(f > 0).select(
         "anime_id",
         "hist",
         f.alias("f"),
-        F.size(
-            F.array_distinct(F.transform(F.filter("hist", lambda h: h["batch_id"] == f), lambda h: h["name"]))
-        ).alias("n_names"),
-        F.array_min(
-            F.transform(F.filter("hist", lambda h: h["batch_id"] > f), lambda h: h["batch_id"])
-        ).alias("g"),
+        F.col("hist")[0]["n_names"].alias("n_names"),
+        F.get(F.col("hist"), 1)["batch_id"].alias("g"),
     )
     blocked = (
         ids.where(F.col("n_names") > 1)
@@ -250,7 +254,7 @@ def extend_dim_movie(feeds: Feeds, upto: int | None = None, seed: int = DEFAULT_
         .collect()
     )
     blocked_batches = {int(r["b"]) for r in blocked}
-    scheduled = [int(r[0]) for r in feeds.schedule.select("batch_id").collect()]
+    scheduled = list(feeds.schedule_rows)
     open_batches = sorted(b for b in scheduled if 0 < b <= upto and b not in blocked_batches)
     start = F.when(F.col("n_names") > 1, F.col("g")).otherwise(F.col("f"))
     open_arr = F.array(*[F.lit(b).cast("bigint") for b in open_batches]) if open_batches else F.array().cast("array<bigint>")

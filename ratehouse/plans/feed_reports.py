@@ -10,7 +10,7 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.checks import bound_violations, is_decimal_3_2_text, is_int32_text, longer_than
@@ -220,135 +220,168 @@ def staged_title_rating_means(feeds: Feeds) -> DataFrame:
 # --- per-batch change activity ----------------------------------------------
 
 
-def _history(lines: DataFrame, keys: list[str], values: list[str], failed: list[int]) -> DataFrame:
-    """Per key, its batches in order, each with success flag and the values of its lines.
+def _batch_history(per_batch: DataFrame, keys: list[str], failed: list[int]) -> DataFrame:
+    """Per key, the batches that carry it, in order, with a success flag and line count.
 
-    At most one entry per batch, so the array is bounded by the schedule.
+    ``per_batch`` has one row per (keys, batch_id) with ``n`` lines; the
+    history holds at most one entry per scheduled batch, whatever the number
+    of lines.
     """
     ok = ~F.col("batch_id").isin(failed) if failed else F.lit(True)
-    per_batch = lines.groupBy(*keys, "batch_id").agg(
-        F.collect_list(F.struct(*values)).alias("vals"), F.count(F.lit(1)).alias("n")
-    )
     return per_batch.withColumn("ok", ok).groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("batch_id", "ok", "n", "vals"))).alias("hist")
+        F.sort_array(F.collect_list(F.struct("batch_id", "ok", "n"))).alias("hist")
     )
 
 
-def _staged_before(hist: Column, b: Column) -> tuple[Column, Column]:
-    """(staged before batch b, values staged just before b) for one key's history."""
-    prior = F.filter(hist, lambda h: h["ok"] & (h["batch_id"] < b))
-    first, last = F.get(prior, 0), F.get(prior, F.size(prior) - 1)
-    staged = F.size(prior) > 0
-    values = F.when(last["batch_id"] > first["batch_id"], last["vals"]).otherwise(first["vals"])
-    return staged, values
+def _daily_entries(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (key, daily batch carrying it): staged before the batch, and the batch whose values were staged.
+
+    Just before batch b a key holds the values of its last successful batch
+    when that came after its first one (an update overwrites every staged
+    row), else the values of the lines that first staged it.
+    """
+    b = F.col("e.batch_id")
+    prior = F.filter("hist", lambda h: h["ok"] & (h["batch_id"] < b))
+    first, last = F.get(prior, 0)["batch_id"], F.get(prior, F.size(prior) - 1)["batch_id"]
+    return (
+        hist.select(*keys, "hist", F.explode("hist").alias("e"))
+        .where(b > 0)
+        .select(
+            *keys,
+            b.alias("batch_id"),
+            F.col("e.n").alias("n"),
+            (F.size(prior) > 0).alias("staged"),
+            F.when(last > first, last).otherwise(first).alias("ref"),
+        )
+    )
 
 
 def rerating_activity(feeds: Feeds) -> DataFrame:
-    """Per daily batch: lines re-rating a staged pair, lines adding a pair, new raters, changed scores."""
+    """Per daily batch: lines re-rating a staged pair, lines adding a pair, new raters, changed scores.
+
+    Lines are first reduced to (pair, batch, score) counts, so a pair rated
+    many times in one batch is one row per distinct score; "changed" is an
+    anti join of a batch's scores against the scores staged for the pair.
+    """
     lines = rating_merge_input(feeds)
     failed = sorted(failed_rating_batches(feeds))
-    hist = _history(lines, RATING_KEY, ["rating"], failed)
-    entries = hist.select(*RATING_KEY, "hist", F.explode("hist").alias("e")).where(F.col("e.batch_id") > 0)
-    staged, before = _staged_before(F.col("hist"), F.col("e.batch_id"))
-    scores_before = F.transform(before, lambda v: v["rating"])
-    n_changed = F.size(
-        F.filter(F.col("e.vals"), lambda v: ~F.exists(scores_before, lambda s: s.eqNullSafe(v["rating"])))
-    )
-    per_pair = entries.select(
-        F.col("e.batch_id").alias("batch_id"),
-        "user_id",
-        F.when(staged, F.col("e.n")).otherwise(0).alias("updated"),
-        F.when(staged, 0).otherwise(F.col("e.n")).alias("inserted"),
-        F.when(staged, n_changed).otherwise(0).alias("changed"),
+    scores = lines.groupBy(*RATING_KEY, "batch_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    per_batch = scores.groupBy(*RATING_KEY, "batch_id").agg(F.sum("n").alias("n"))
+    entries = _daily_entries(_batch_history(per_batch, RATING_KEY, failed), RATING_KEY)
+    counts = entries.groupBy("batch_id").agg(
+        F.sum(F.when(F.col("staged"), F.col("n")).otherwise(0)).cast("bigint").alias("updated"),
+        F.sum(F.when(F.col("staged"), 0).otherwise(F.col("n"))).cast("bigint").alias("inserted"),
     )
-    counts = per_pair.groupBy("batch_id").agg(
-        F.sum("updated").cast("bigint").alias("updated"),
-        F.sum("inserted").cast("bigint").alias("inserted"),
-        F.sum("changed").cast("bigint").alias("changed"),
+    current = scores.alias("c").join(
+        entries.where(F.col("staged")).select(*RATING_KEY, "batch_id", "ref").alias("e"), [*RATING_KEY, "batch_id"]
     )
-    ok = ~F.col("batch_id").isin(failed) if failed else F.lit(True)
-    user_hist = (
-        lines.select("user_id", "batch_id")
-        .distinct()
-        .withColumn("ok", ok)
-        .groupBy("user_id")
-        .agg(
-            F.min(F.when(F.col("ok"), F.col("batch_id"))).alias("first_ok"),
-            F.collect_list("batch_id").alias("batches"),
+    staged_scores = scores.select(*RATING_KEY, F.col("batch_id").alias("ref"), F.col("rating").alias("staged_rating"))
+    changed = (
+        current.join(
+            staged_scores,
+            [current[k] == staged_scores[k] for k in RATING_KEY]
+            + [current["ref"] == staged_scores["ref"], current["rating"].eqNullSafe(staged_scores["staged_rating"])],
+            "left_anti",
         )
+        .groupBy("batch_id")
+        .agg(F.sum("n").cast("bigint").alias("changed"))
     )
+    ok = ~F.col("batch_id").isin(failed) if failed else F.lit(True)
+    user_batches = lines.select("user_id", "batch_id").distinct().withColumn("ok", ok)
+    first_ok = user_batches.where(F.col("ok")).groupBy("user_id").agg(F.min("batch_id").alias("first_ok"))
     new_users = (
-        user_hist.select("first_ok", F.explode("batches").alias("batch_id"))
-        .where((F.col("batch_id") > 0) & (F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("batch_id"))))
+        user_batches.where(F.col("batch_id") > 0)
+        .join(first_ok, "user_id", "left")
+        .where(F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("batch_id")))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("new_users"))
     )
-    return counts.join(new_users, "batch_id", "left").select(
-        "batch_id", "updated", "inserted", F.coalesce("new_users", F.lit(0).cast("bigint")).alias("new_users"), "changed"
+    zero = F.lit(0).cast("bigint")
+    return (
+        counts.join(new_users, "batch_id", "left")
+        .join(changed, "batch_id", "left")
+        .select(
+            "batch_id",
+            "updated",
+            "inserted",
+            F.coalesce("new_users", zero).alias("new_users"),
+            F.coalesce("changed", zero).alias("changed"),
+        )
     )
 
 
 def title_changes(feeds: Feeds) -> DataFrame:
-    """Per daily batch: ids inserted, ids updated, updated ids renamed, new genre strings, failure flag."""
+    """Per daily batch: ids inserted, ids updated, updated ids renamed, new genre strings, failure flag.
+
+    Lines are reduced to (id, batch, name) and (id, batch, genre) distinct
+    values first. An updated id is renamed when its batch names and the names
+    staged just before it hold more than one distinct value together (NULL
+    counting as a value), which is when some line's name differs from some
+    staged name.
+    """
     lines = title_merge_input(feeds)
     failed = sorted(failed_title_batches(feeds))
-    hist = _history(lines, TITLE_KEY, ["name", "genre"], failed)
-    entries = hist.select(*TITLE_KEY, "hist", F.explode("hist").alias("e")).where(F.col("e.batch_id") > 0)
-    staged, before = _staged_before(F.col("hist"), F.col("e.batch_id"))
-    names_before = F.transform(before, lambda v: v["name"])
-    renamed = F.exists(
-        F.col("e.vals"), lambda v: F.exists(names_before, lambda s: ~s.eqNullSafe(v["name"]))
-    )
-    per_id = entries.select(
-        F.col("e.batch_id").alias("batch_id"),
-        (~staged).cast("int").alias("inserted"),
-        staged.cast("int").alias("updated"),
-        (staged & renamed).cast("int").alias("renamed"),
-        (staged & (F.col("e.n") >= 2)).cast("int").alias("conflict"),
+    per_batch = lines.groupBy(*TITLE_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    hist = _batch_history(per_batch, TITLE_KEY, failed)
+    entries = _daily_entries(hist, TITLE_KEY)
+    names = lines.select(*TITLE_KEY, "batch_id", "name").distinct()
+    staged_entries = entries.where(F.col("staged"))
+    own = staged_entries.join(names, [*TITLE_KEY, "batch_id"]).select(*TITLE_KEY, "batch_id", "name")
+    before = staged_entries.join(
+        names.withColumnRenamed("batch_id", "ref"), [*TITLE_KEY, "ref"]
+    ).select(*TITLE_KEY, "batch_id", "name")
+    renamed = (
+        own.unionByName(before)
+        .groupBy(*TITLE_KEY, "batch_id")
+        .agg((F.count_distinct("name") + F.max(F.col("name").isNull().cast("int"))).alias("n_names"))
+        .where(F.col("n_names") > 1)
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("renamed"))
     )
-    counts = per_id.groupBy("batch_id").agg(
-        F.sum("inserted").cast("bigint").alias("inserted"),
-        F.sum("updated").cast("bigint").alias("updated"),
-        F.sum("renamed").cast("bigint").alias("renamed"),
-        (F.max("conflict") == 1).alias("failed"),
+    counts = entries.groupBy("batch_id").agg(
+        F.sum((~F.col("staged")).cast("int")).cast("bigint").alias("inserted"),
+        F.sum(F.col("staged").cast("int")).cast("bigint").alias("updated"),
+        F.max((F.col("staged") & (F.col("n") >= 2)).cast("int")).alias("_conflict"),
     )
-    new_genres = genres_new_per_batch(hist)
-    return counts.join(new_genres, "batch_id", "left").select(
-        "batch_id",
-        "inserted",
-        "updated",
-        "renamed",
-        F.coalesce("new_genres", F.lit(0).cast("bigint")).alias("new_genres"),
-        "failed",
+    genres = lines.select(*TITLE_KEY, "batch_id", "genre").distinct()
+    zero = F.lit(0).cast("bigint")
+    return (
+        counts.join(renamed, "batch_id", "left")
+        .join(genres_new_per_batch(hist, genres), "batch_id", "left")
+        .select(
+            "batch_id",
+            "inserted",
+            "updated",
+            F.coalesce("renamed", zero).alias("renamed"),
+            F.coalesce("new_genres", zero).alias("new_genres"),
+            (F.col("_conflict") == 1).alias("failed"),
+        )
     )
 
 
-def genres_new_per_batch(hist: DataFrame) -> DataFrame:
+def genres_new_per_batch(hist: DataFrame, genres: DataFrame) -> DataFrame:
     """Per daily batch, distinct genre values of its lines that no staged row held just before it.
 
     A staged id holds one set of genres between successful batches that touch
-    it. Each such span adds +1 to its genres at its start and -1 after its
-    end; a running sum per genre over batch ids then tells whether any staged
-    row held the genre before a batch. The sweep keeps at most one row per
-    (genre, batch), never one per pair of titles.
+    it: the genres of the lines that first staged it, then the genre of each
+    later update. Each such span adds +1 to its genres at its start and -1
+    at the next update; a running sum per genre over batch ids tells whether
+    any staged row held the genre before a batch. ``hist`` is the per-id
+    batch history and ``genres`` the distinct (id, batch, genre) values. The
+    sweep keeps at most one row per (genre, batch), never one per pair of
+    titles.
     """
     ok_entries = F.filter("hist", lambda h: h["ok"])
-    spans = hist.select(F.posexplode(ok_entries).alias("i", "e"), ok_entries.alias("okh")).select(
-        "i",
-        "e",
-        F.get(F.col("okh"), 0).alias("f"),
-        F.get(F.col("okh"), F.col("i") + 1).alias("nxt"),
-    )
-    # Rows of the id hold the first batch's genres until a later batch overwrites them all.
-    span_rows = spans.select(
+    spans = hist.select(*TITLE_KEY, F.posexplode(ok_entries).alias("i", "e"), ok_entries.alias("okh")).select(
+        *TITLE_KEY,
         F.col("e.batch_id").alias("start"),
-        F.col("nxt.batch_id").alias("stop"),
-        F.explode(
-            F.when(F.col("i") == 0, F.transform("e.vals", lambda v: v["genre"])).otherwise(
-                F.slice(F.transform("e.vals", lambda v: v["genre"]), 1, 1)
-            )
-        ).alias("genre"),
-    ).distinct()
+        F.get(F.col("okh"), F.col("i") + 1)["batch_id"].alias("stop"),
+    )
+    span_rows = (
+        spans.join(genres.withColumnRenamed("batch_id", "start"), [*TITLE_KEY, "start"])
+        .select("genre", "start", "stop")
+        .distinct()
+    )
     deltas = span_rows.select("genre", F.col("start").alias("batch_id"), F.lit(1).alias("d")).unionByName(
         span_rows.where(F.col("stop").isNotNull()).select("genre", F.col("stop").alias("batch_id"), F.lit(-1).alias("d"))
     )
@@ -356,9 +389,7 @@ def genres_new_per_batch(hist: DataFrame) -> DataFrame:
     w = Window.partitionBy("genre").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # From this batch until the next delta, the genre is staged when the running sum is positive.
     held = per_genre_batch.select("genre", "batch_id", (F.sum("d").over(w) > 0).alias("held"))
-    seen = hist.select(F.explode("hist").alias("e")).where(F.col("e.batch_id") > 0).select(
-        F.col("e.batch_id").alias("batch_id"), F.explode(F.transform("e.vals", lambda v: v["genre"])).alias("genre")
-    ).distinct()
+    seen = genres.where(F.col("batch_id") > 0).select("batch_id", "genre").distinct()
     # For each (batch, genre) seen, the latest delta strictly before the batch
     # (at most one per earlier batch, so bounded by the schedule).
     held_before = (

@@ -53,3 +53,31 @@ def write_feeds(spark, daily_clock: dt.datetime) -> str:
     )
     spark.createDataFrame([], "file_name string, line_no long, text string").write.parquet(f"{root}/feed_lines.parquet")
     return root
+
+
+def write_batches(spark, titles: dict[int, list[tuple]], ratings: dict[int, list[tuple]]) -> str:
+    """Write feed tables with one folder per batch; batch b runs on 2024-12-01 plus b days."""
+    root = tempfile.mkdtemp(prefix="run-feeds-")
+    batches = sorted(set(titles) | set(ratings) | {0})
+    clocks = {b: FULL + dt.timedelta(days=b, hours=2 if b else 0) for b in batches}
+    title_rows = [
+        (f"titles/b{b}/shard-000.csv", i + 2, *t, clocks[b]) for b in titles for i, t in enumerate(titles[b])
+    ]
+    rating_rows = [
+        (f"ratings/b{b}/shard-000.csv", i + 2, *r, clocks[b]) for b in ratings for i, r in enumerate(ratings[b])
+    ]
+    spark.createDataFrame(
+        title_rows,
+        "file_name string, line_no long, anime_id string, name string, genre string, type string, episodes string, "
+        "rating string, members string, landed_at timestamp_ntz",
+    ).write.parquet(f"{root}/title_feed.parquet")
+    spark.createDataFrame(
+        rating_rows, "file_name string, line_no long, user_id string, anime_id string, rating string, landed_at timestamp_ntz"
+    ).write.parquet(f"{root}/rating_feed.parquet")
+    spark.createDataFrame(
+        [(b, "full" if b == 0 else "daily", clocks[b], f"ratings/b{b}/", f"titles/b{b}/") for b in batches],
+        "batch_id long, kind string, as_of timestamp_ntz, ratings_folder string, titles_folder string",
+    ).write.parquet(f"{root}/load_schedule.parquet")
+    spark.createDataFrame([(1, "D1")], "director_id long, director_name string").write.parquet(f"{root}/directors.parquet")
+    spark.createDataFrame([], "file_name string, line_no long, text string").write.parquet(f"{root}/feed_lines.parquet")
+    return root

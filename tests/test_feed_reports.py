@@ -7,9 +7,9 @@ import pytest
 from ratehouse import queries as Q
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def tables(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def _replay(lines, key, apply_values):
