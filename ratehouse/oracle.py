@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from ratehouse.plans.dimensions import DATE_KEY_LOOKUP_SQL, DIM_DATE_SQL
 from ratehouse.plans.feed_reports import (
+    CHECK_TITLE_KEY_CONFLICTS_SQL,
+    DISTINCT_GENRE_STRINGS_SQL,
+    HOT_TITLE_SKEW_REPORT_SQL,
     LATE_FILE_REPORT_SQL,
     RATING_SCORE_HISTOGRAM_SQL,
     REDELIVERED_FILE_REPORT_SQL,
+    SAME_TITLE_NAME_GROUPS_SQL,
+    SELECT_DISTINCT_RATING_LINES_SQL,
     USER_ACTIVITY_PROFILE_SQL,
 )
 from ratehouse.plans.reports import (
@@ -43,4 +48,9 @@ ORACLE_SQL: dict[str, str] = {
     "director_views": DIRECTOR_VIEWS_SQL,
     "unique_users_by_genre": UNIQUE_USERS_BY_GENRE_SQL,
     "top_genres_by_entries": TOP_GENRES_BY_ENTRIES_SQL,
+    "hot_title_skew_report": HOT_TITLE_SKEW_REPORT_SQL,
+    "select_distinct_rating_lines": SELECT_DISTINCT_RATING_LINES_SQL,
+    "distinct_genre_strings": DISTINCT_GENRE_STRINGS_SQL,
+    "check_title_key_conflicts": CHECK_TITLE_KEY_CONFLICTS_SQL,
+    "same_title_name_groups": SAME_TITLE_NAME_GROUPS_SQL,
 }

@@ -449,3 +449,53 @@ WITH per_line AS (
 SELECT file_name, count(*) AS distinct_lines, CAST(sum(n) AS BIGINT) AS listed_rows, bool_or(differs) AS conflicting
 FROM per_line GROUP BY file_name HAVING max(n) > 1
 """
+
+TITLE_LINES_CTE = r"""
+title_lines AS (SELECT DISTINCT * FROM title_feed),
+titles AS (
+  SELECT s.batch_id, l.file_name, l.line_no, l.name, l.genre,
+    nullif(regexp_extract(trim(replace(replace(l.anime_id, chr(13), ''), chr(10), '')), '^0*([0-9]+)$', 1), '') AS anime_id
+  FROM title_lines l JOIN load_schedule s ON s.titles_folder = regexp_extract(l.file_name, '^(.*/)', 1)
+)
+"""
+
+HOT_TITLE_SKEW_REPORT_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + """,
+per_title AS (SELECT anime_id, count(*) AS n_lines FROM valid GROUP BY anime_id)
+SELECT anime_id, n_lines, n_lines / (SELECT sum(n_lines) FROM per_title) AS share
+FROM per_title ORDER BY n_lines DESC, anime_id LIMIT 20
+"""
+)
+
+SELECT_DISTINCT_RATING_LINES_SQL = (
+    "WITH " + RATING_LINES_CTE
+    + "SELECT batch_id, user_id, anime_id, rating, count(*) AS n_lines FROM valid GROUP BY batch_id, user_id, anime_id, rating"
+)
+
+DISTINCT_GENRE_STRINGS_SQL = (
+    "WITH " + TITLE_LINES_CTE
+    + "SELECT genre, min(batch_id) AS first_batch, count(DISTINCT anime_id) AS n_titles FROM titles "
+    + "WHERE anime_id IS NOT NULL GROUP BY genre"
+)
+
+CHECK_TITLE_KEY_CONFLICTS_SQL = (
+    "WITH " + TITLE_LINES_CTE
+    + """
+SELECT batch_id, anime_id, count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS n_names,
+  count(*) AS n_lines
+FROM titles WHERE anime_id IS NOT NULL GROUP BY batch_id, anime_id
+HAVING count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+)
+
+SAME_TITLE_NAME_GROUPS_SQL = (
+    "WITH " + TITLE_LINES_CTE
+    + """,
+latest AS (
+  SELECT anime_id, arg_max(name, batch_id * 1000000000 + line_no) AS name
+  FROM titles WHERE anime_id IS NOT NULL GROUP BY anime_id
+)
+SELECT name, count(*) AS n_ids FROM latest WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2
+"""
+)

@@ -48,14 +48,32 @@ from ratehouse.sources.feeds import TITLE_FIELDS, rating_rejects, with_batch
 LAYOUT_VERSION = "v1"
 
 
+def _code_fingerprint() -> str:
+    """Hash of this package's source, so warehouses built by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1(LAYOUT_VERSION.encode())
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            path = os.path.join(folder, name)
+            h.update(os.path.relpath(path, root).encode())
+            with open(path, "rb") as fh:
+                h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def warehouse_for(spark: SparkSession, tables_dir: str, name: str = "schedule") -> Warehouse:
     """The warehouse ``name`` fed by one tables folder, under the session's warehouse root.
 
-    The folder is derived from the source path and the name, so repeated
-    calls find the same run log and resume instead of loading again, while
-    differently named warehouses never see each other's tables.
+    The folder is derived from the source path, the name and the package's
+    source fingerprint, so repeated calls with the same code find the same
+    run log and resume instead of loading again, while differently named
+    warehouses, or warehouses built by other code, never see each other's
+    tables.
     """
-    key = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{LAYOUT_VERSION}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
     return Warehouse(spark, f"{warehouse_root(spark)}/{key}/{name}")
 
 
