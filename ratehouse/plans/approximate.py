@@ -58,7 +58,7 @@ def approx_top_titles_by_lines(feeds: Feeds, min_share: float = 0.01) -> DataFra
 
 
 def sample_ratings_by_title(
-    feeds: Feeds, fraction: float = 0.01, seed: int = DEFAULT_SEED, exact_from: int = 100
+    feeds: Feeds, fraction: float = 0.01, seed: int = DEFAULT_SEED, exact_from: int = 100, accuracy: int = 10000
 ) -> DataFrame:
     """A repeatable sample of valid rating lines, ``fraction`` of each title.
 
@@ -68,7 +68,8 @@ def sample_ratings_by_title(
     title's own ``fraction`` quantile of draws, so their share is ``fraction``
     up to the digest's rank error; smaller titles keep lines whose draw is
     under ``fraction``. Quantiles are partial aggregates, so a hot title is
-    never gathered in one task.
+    never gathered in one task; a digest with rank error 1 / ``accuracy``
+    keeps a title's share within 1% of ``fraction`` for the default values.
     """
     lines = feeds.ratings(["file_name", "line_no", *RATING_KEY, "rating"]).withColumn(
         "_u", uniform("sample", F.concat_ws("|", "file_name", F.col("line_no").cast("string")), seed)
@@ -76,7 +77,7 @@ def sample_ratings_by_title(
     min_lines = int(exact_from / fraction)
     cut = (
         lines.groupBy("anime_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_u", fraction, 100000).alias("_q"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_u", fraction, accuracy).alias("_q"))
         .select("anime_id", F.when(F.col("_n") >= min_lines, F.col("_q")).otherwise(F.lit(fraction)).alias("_cut"))
     )
     return (
