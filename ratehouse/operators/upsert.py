@@ -50,13 +50,13 @@ def batch_conflicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     batches before this one that carry the key).
     """
     per_batch = lines.groupBy(*keys, "batch_id").agg(_ones().alias("n"))
+    # Only keys carried twice by one daily batch can conflict; they are few, so
+    # histories are built for them alone (Spark broadcasts the small key set).
+    repeated = per_batch.where((F.col("batch_id") > 0) & (F.col("n") >= 2)).select(*keys).distinct()
     per_key = (
-        per_batch.groupBy(*keys)
-        .agg(
-            F.collect_list(F.struct("batch_id", "n")).alias("hist"),
-            F.max(F.when(F.col("batch_id") > 0, F.col("n"))).alias("max_daily"),
-        )
-        .where(F.col("max_daily") >= 2)
+        per_batch.join(repeated, list(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("batch_id", "n")).alias("hist"))
     )
     hot = per_key.select(
         *keys,
