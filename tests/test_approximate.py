@@ -58,3 +58,11 @@ def test_sample_shares_and_repeatability(spark, tables, lines):
     again = Q.sample_ratings_by_title(spark, tables)
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
     assert sample.join(lines, ["file_name", "line_no"], "left_anti").count() == 0
+
+
+def test_genre_reach_estimate_within_bounds(spark, tables):
+    exact = {r[0]: r[1] for r in Q.unique_users_by_genre(spark, tables).collect()}
+    approx = {r[0]: r[1] for r in Q.approx_unique_users_by_genre(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    good = sum(1 for k, n in exact.items() if abs(approx[k] - n) <= 0.05 * n)
+    assert good >= 0.95 * len(exact)
