@@ -125,3 +125,23 @@ def test_failed_load_publishes_nothing(spark):
         load_daily(wh, feeds, 1)
     assert sorted(rows(wh.read("stg_rating")), key=str) == before
     assert [r["status"] for r in wh.log_rows()] == ["success", "failure"]
+
+
+def test_reports_after_each_load_keep_running_totals(spark, pinned):
+    _, genre, movie, director, user = pinned
+    facts = spark.createDataFrame(
+        [(1, 1, 1, 7, 3, 2, 1, 20241201), (2, 1, 2, -1, 2, 3, 2, 20241201),
+         (3, 2, 1, 8, 3, 2, 1, 20241202), (4, 3, 10, None, 1, 1, 1, 20241202)],
+        "fact_id long, user_id int, movie_id int, rating int, view_count int, genre_id int, director_id int, date_id int",
+    )
+    out = reports.reports_after_each_load(facts, genre, movie, director, user)
+    got = {(r["date_id"], r["report"], r["label"]): r["value"] for r in out.collect() if r["label2"] is None}
+    assert got[(20241201, "director_views", "D1")] == 3
+    assert got[(20241202, "director_views", "D1")] == 7
+    assert got[(20241202, "director_views", "D2")] == 2
+    assert got[(20241202, "top_titles_by_rating", "Alpha")] == 7
+    assert got[(20241202, "top_titles_by_rating", "Gamma")] is None
+    assert got[(20241202, "unique_users_by_genre", "Action, Comedy")] == 2
+    assert got[(20241202, "unique_users_by_genre", None)] == 1
+    assert (20241201, "unique_users_by_genre", None) not in got
+    assert got[(20241202, "views_by_subscription", "Free")] == 1
