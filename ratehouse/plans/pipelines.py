@@ -6,9 +6,11 @@ with the error text, publishes nothing, and re-raises; the replay records
 the failure and moves on to the next batch, never retrying a failed batch.
 
 Inside a run, each table is written once and read back from its new
-version, which cuts the lineage before the next step. Checks run on the new
-rows only: a daily load appends one snapshot, so checking the whole fact
-table each day would grow without bound.
+version, which cuts the lineage before the next step. A daily load writes
+only what it adds: new facts and new dimension rows (dimensions and facts
+are append tables), plus new versions of the two staging tables. Checks run
+on the new rows only: a daily load appends one snapshot, so checking the
+whole fact table each day would grow without bound.
 """
 
 from __future__ import annotations
@@ -242,13 +244,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             draw_release_year(mid, seed).alias("release_year"),
             (names_per_id > 1).alias("_two_names"),
         )
-        wh.write(
-            r,
-            "dim_movie",
-            dim_movie.withColumn("_two_names", F.lit(False)).unionByName(added_movies),
-            refuse_if="_two_names",
-            refusal="a new title id has more than one name",
-        )
+        wh.write(r, "dim_movie", added_movies, refuse_if="_two_names", refusal="a new title id has more than one name")
 
         dim_user = wh.read("dim_user")
         new_users = (
@@ -257,7 +253,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             .distinct()
             .join(dim_user.select("user_id"), "user_id", "left_anti")
         )
-        wh.write(r, "dim_user", dim_user.unionByName(dims.user_rows(new_users, seed)))
+        wh.write(r, "dim_user", dims.user_rows(new_users, seed))
 
         dim_genre = wh.read("dim_genre")
         max_genre = wh.stat("dim_genre.max_genre_id") or 0
@@ -274,19 +270,13 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             start=int(max_genre),
             known_rows=r.row_counts["stg_catalog"],
         )
-        wh.write(
-            r,
-            "dim_genre",
-            dim_genre.unionByName(numbered.select(F.col("genre_id").cast("int"), "genre_name")),
-            max_of=["genre_id"],
-        )
+        wh.write(r, "dim_genre", numbered.select(F.col("genre_id").cast("int"), "genre_name"), max_of=["genre_id"])
 
         load_date = as_of.date()
         end_key = wh.stat("dim_date.max_date_id")
         cal_end = dt.date(end_key // 10000, end_key // 100 % 100, end_key % 100) if end_key else None
         if cal_end is not None and load_date > cal_end:
-            extended = wh.read("dim_date").unionByName(dims.extend_dim_date(spark, cal_end, load_date))
-            wh.write(r, "dim_date", extended, max_of=["date_id"])
+            wh.write(r, "dim_date", dims.extend_dim_date(spark, cal_end, load_date), max_of=["date_id"])
 
         # 3. Append the snapshot of today's pairs not yet loaded today.
         facts = wh.read("fact_movie")

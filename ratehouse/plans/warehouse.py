@@ -44,8 +44,9 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Tables whose versions add rows to earlier ones instead of replacing them.
-APPEND_TABLES = {"fact_movie", "quarantine_ratings"}
+# Tables whose versions add rows to earlier ones instead of replacing them: a
+# daily load writes only its new facts and new dimension rows.
+APPEND_TABLES = {"fact_movie", "quarantine_ratings", "dim_user", "dim_movie", "dim_genre", "dim_date"}
 
 
 class LoadRuleError(RuntimeError):
@@ -230,8 +231,11 @@ class Warehouse:
         return df.select(*cols)
 
     def current(self, table: str, run: Run) -> DataFrame:
-        """The version ``run`` wrote if it wrote one, else the published version."""
-        return self.read_version(table, run.run_id) if table in run.tables else self.read(table)
+        """The table as ``run`` sees it: its own rows added to (or replacing) the published ones."""
+        if table not in run.tables:
+            return self.read(table)
+        own = self.read_version(table, run.run_id)
+        return self.read(table).unionByName(own) if table in APPEND_TABLES else own
 
     def create_empty(self, run: Run) -> None:
         """Write an empty typed version of every warehouse table."""
