@@ -49,6 +49,12 @@ RUN_LOG_SCHEMA = T.StructType(
 APPEND_TABLES = {"fact_movie", "quarantine_ratings", "dim_user", "dim_movie", "dim_genre", "dim_date"}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 class LoadRuleError(RuntimeError):
     """Rows written by a load break one of its rules; the version stays unpublished."""
 
@@ -86,12 +92,9 @@ class Warehouse:
 
     def run_log(self) -> DataFrame:
         """Every finished run, successful or not (empty before the first run)."""
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
-        except Exception as exc:  # the folder does not exist before the first run
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-            raise
+        if not path_exists(self.spark, self.run_log_path):
+            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
 
     def log_rows(self) -> list:
         """All run-log rows in commit order, read once per writer and refreshed after each run.
@@ -204,13 +207,11 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]))
-        try:
-            df = reader.parquet(self.table_root(table))
-        except Exception as exc:  # every published version of the table was empty
-            if schema is not None and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
-                return self.spark.createDataFrame([], schema)
-            raise
-        df = df.where(F.col("run_id").isin(chosen))
+        if not path_exists(self.spark, self.table_root(table)):  # every published version was empty
+            if schema is None:
+                raise KeyError(f"table {table} has no rows")
+            return self.spark.createDataFrame([], schema)
+        df = reader.parquet(self.table_root(table)).where(F.col("run_id").isin(chosen))
         cols = [f.name for f in schema.fields] if schema else [c for c in df.columns if c != "run_id"]
         return df.select(*cols)
 
@@ -220,13 +221,11 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]))
-        try:
-            df = reader.parquet(self.table_root(table))
-        except Exception as exc:
-            if schema is not None and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
-                return self.spark.createDataFrame([], schema)
-            raise
-        df = df.where(F.col("run_id") == run_id)
+        if not path_exists(self.spark, self.table_root(table)):
+            if schema is None:
+                raise KeyError(f"table {table} has no rows")
+            return self.spark.createDataFrame([], schema)
+        df = reader.parquet(self.table_root(table)).where(F.col("run_id") == run_id)
         cols = [f.name for f in schema.fields] if schema else [c for c in df.columns if c != "run_id"]
         return df.select(*cols)
 
