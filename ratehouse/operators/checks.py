@@ -2,7 +2,7 @@
 
 Parquet tables enforce neither primary nor foreign keys, so loads run these
 queries and refuse to publish when any returns a row. Each check is a single
-aggregate or anti join; none collects more than one row to the driver.
+aggregate or anti join; none collects more than one row to the Spark driver.
 """
 
 from __future__ import annotations
