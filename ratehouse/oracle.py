@@ -19,10 +19,18 @@ from ratehouse.plans.feed_reports import (
     USER_ACTIVITY_PROFILE_SQL,
 )
 from ratehouse.plans.reports import (
+    AVG_RATING_BY_GENRE_TITLE_SQL,
+    BUILD_DIM_GENRE_SQL,
+    BUILD_DIM_MOVIE_SQL,
     BUILD_VIEW_COUNT_SQL,
     DIRECTOR_VIEWS_SQL,
+    ENGAGEMENT_BY_AGE_BAND_SQL,
+    GENRE_REACH_BY_TIER_SQL,
+    NEXT_SURROGATE_KEYS_SQL,
+    TITLE_RATINGS_BY_RELEASE_YEAR_SQL,
     TOP_GENRES_BY_ENTRIES_SQL,
     TOP_TITLES_BY_RATING_SQL,
+    TOP_TITLES_BY_VIEWS_SQL,
     UNIQUE_USERS_BY_GENRE_SQL,
     VIEWS_BY_SUBSCRIPTION_SQL,
 )
@@ -53,4 +61,12 @@ ORACLE_SQL: dict[str, str] = {
     "distinct_genre_strings": DISTINCT_GENRE_STRINGS_SQL,
     "check_title_key_conflicts": CHECK_TITLE_KEY_CONFLICTS_SQL,
     "same_title_name_groups": SAME_TITLE_NAME_GROUPS_SQL,
+    "avg_rating_by_genre_title": AVG_RATING_BY_GENRE_TITLE_SQL,
+    "top_titles_by_views": TOP_TITLES_BY_VIEWS_SQL,
+    "genre_reach_by_tier": GENRE_REACH_BY_TIER_SQL,
+    "engagement_by_age_band": ENGAGEMENT_BY_AGE_BAND_SQL,
+    "title_ratings_by_release_year": TITLE_RATINGS_BY_RELEASE_YEAR_SQL,
+    "build_dim_movie": BUILD_DIM_MOVIE_SQL,
+    "build_dim_genre": BUILD_DIM_GENRE_SQL,
+    "next_surrogate_keys": NEXT_SURROGATE_KEYS_SQL,
 }
