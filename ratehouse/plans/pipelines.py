@@ -220,8 +220,8 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         n_genres = _initial_count(wh, "dim_genre")
         n_directors = _initial_count(wh, "dim_director")
         # 1. Merge the deltas into staging.
-        src_r = feeds.ratings(["batch_id", *RATING_KEY, "rating"]).where(F.col("batch_id") == batch_id).drop("batch_id")
-        src_t = feeds.titles(["batch_id", *TITLE_KEY, *TITLE_FIELDS]).where(F.col("batch_id") == batch_id).drop("batch_id")
+        src_r = feeds.batch_ratings(batch_id, [*RATING_KEY, "rating"])
+        src_t = feeds.batch_titles(batch_id, [*TITLE_KEY, *TITLE_FIELDS])
         doubly = "a staged key is matched by several source lines"
         merged_r = merge_once(wh.read("stg_rating"), src_r, RATING_KEY, ["rating"], stamp, flag=True)
         wh.write(r, "stg_rating", merged_r, refuse_if=CONFLICT_FLAG, refusal=doubly)

@@ -53,6 +53,24 @@ class Feeds:
         """Title lines with valid ids of all batches (each line once)."""
         return title_lines(self.table("title_feed"), self.schedule)
 
+    @cached_property
+    def schedule_folders(self) -> dict:
+        """(ratings folder, titles folder) per scheduled batch, collected once with the clocks."""
+        rows = self.schedule.select("batch_id", "ratings_folder", "titles_folder").collect()
+        return {int(r["batch_id"]): (r["ratings_folder"], r["titles_folder"]) for r in rows}
+
+    def batch_ratings(self, batch_id: int, columns: list[str]) -> DataFrame:
+        """Valid rating lines of one batch; the folder prefix filter reaches the Parquet scan."""
+        folder = self.schedule_folders[batch_id][0]
+        feed = self.table("rating_feed").where(F.col("file_name").startswith(folder))
+        return rating_lines(feed, self.schedule.where(F.col("batch_id") == batch_id), columns)
+
+    def batch_titles(self, batch_id: int, columns: list[str]) -> DataFrame:
+        """Title lines of one batch with valid ids; the folder prefix filter reaches the Parquet scan."""
+        folder = self.schedule_folders[batch_id][1]
+        feed = self.table("title_feed").where(F.col("file_name").startswith(folder))
+        return title_lines(feed, self.schedule.where(F.col("batch_id") == batch_id), columns)
+
     def ratings(self, columns: list[str]) -> DataFrame:
         """Valid rating lines reduced to ``columns`` before deduplication (a narrower shuffle)."""
         return rating_lines(self.table("rating_feed"), self.schedule, columns)
