@@ -120,7 +120,7 @@ def test_failed_load_publishes_nothing(spark):
     before = sorted(rows(wh.read("stg_rating")), key=str)
     # made-up conflicting source: one staged pair given twice in the batch
     bad = spark.createDataFrame([("1", "1", 1), ("1", "1", 2)], "user_id string, anime_id string, rating int")
-    feeds.ratings = lambda cols: bad.withColumn("batch_id", F.lit(1).cast("bigint")).select(*cols)
+    feeds.batch_ratings = lambda batch_id, cols: bad.select(*cols)
     with pytest.raises(Exception):
         load_daily(wh, feeds, 1)
     assert sorted(rows(wh.read("stg_rating")), key=str) == before
