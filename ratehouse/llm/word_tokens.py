@@ -2,8 +2,8 @@
 
 Both supported kinds of tokenizer (byte-level BPE, and BPE with word ends) never
 merge across the gap between two words, so a text's ids are the joined ids of its
-words. Words are cached between batches; the cache is emptied at a fixed number
-of entries, so a worker's memory is bounded.
+words. Words are cached between batches in two generations of bounded size: when the
+newer one is full the older one goes, and words still in use are carried over.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import numpy as np
 #: Unicode White_Space, as the tokenizers' own split patterns see it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS = 800_000
-LONG_WORD = 200
+CACHED_WORDS = 500_000
+#: Texts that are one token wherever they stand between words; the first that a tokenizer keeps as a token is used.
+MARKS = ("\n", "\n½\n", "\n¼\n")
 
 
 class WordTokenizer:
@@ -28,39 +29,37 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.mark, self.mark_id = next((m, ids[0]) for m in MARKS if len(ids := self._ids(m)) == 1)
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text; the unseen words of all of them are encoded together."""
-        cache = self.cache
         split = [WORD.findall(t) for t in texts]
-        new = set().union(*split).difference(cache)
-        if len(cache) + len(new) > CACHED_WORDS:
-            cache.clear()
+        new = set().union(*split).difference(self.cache)
+        if len(self.cache) + len(new) > CACHED_WORDS:
+            self.cache, self.older = {}, self.cache
             new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(cache.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        alone = [w for w in words if len(w) > LONG_WORD or w.isspace()]
-        for w, e in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
-            self.cache[w] = np.array(e.ids, "<u4").tobytes()
-        rest = [w for w in words if len(w) <= LONG_WORD and not w.isspace()]
-        for i in range(0, len(rest), 4096):
-            self._learn_together(rest[i : i + 4096])
-
-    def _learn_together(self, words: list[str]) -> None:
-        """One call for many words, on lines of their own; tokens return to words by their offsets."""
-        encoding = self.tokenizer.encode("\n".join(words), add_special_tokens=False)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        at = np.fromiter((o[0] for o in encoding.offsets), np.int64, len(encoding.ids))
-        owner = np.searchsorted(ends, at, "right")
-        inside = at < ends[np.minimum(owner, len(words) - 1)] - 1
-        ids, owner = np.array(encoding.ids, "<u4")[inside], owner[inside]
-        cuts = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
-        raw = ids.tobytes()
-        for w, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()):
-            self.cache[w] = raw[a:b]
+        known = new.intersection(self.older)
+        self.cache.update(zip(known, map(self.older.__getitem__, known)))
+        self._learn(list(new - known))
+        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in long calls, with a mark between them that tells them apart."""
+        sign = self.mark.strip() or "\n"
+        for w in [w for w in words if sign in w or w.isspace()]:
+            self.cache[w] = np.array(self._ids(w), "<u4").tobytes()
+        words = [w for w in words if not (sign in w or w.isspace())]
+        for i in range(0, len(words), 4096):
+            ids = np.array(self._ids(self.mark.join(words[i : i + 4096])), "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            begins = np.append(0, ends[:-1] + 4)
+            raw = ids.tobytes()
+            self.cache.update((w, raw[a:b]) for w, a, b in zip(words[i:], begins.tolist(), ends.tolist()))
 
 
 @functools.lru_cache(maxsize=2)
