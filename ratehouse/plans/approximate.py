@@ -8,14 +8,13 @@ hitters. All are partial aggregates combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.draws import DEFAULT_SEED, uniform
 from ratehouse.plans.staging import RATING_KEY, Feeds
 
-
-
+DRAW_RANGES = 4096
 
 def approx_distinct_raters_by_title(feeds: Feeds, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct raters per title over all valid lines (HyperLogLog++, relative sd ``rsd``)."""
@@ -57,31 +56,32 @@ def approx_top_titles_by_lines(feeds: Feeds, min_share: float = 0.01) -> DataFra
     return lines.sparkSession.createDataFrame(heavy, "anime_id string, est_lines bigint")
 
 
-def sample_ratings_by_title(
-    feeds: Feeds, fraction: float = 0.01, seed: int = DEFAULT_SEED, exact_from: int = 100, accuracy: int = 10000
-) -> DataFrame:
+def sample_ratings_by_title(feeds: Feeds, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable sample of valid rating lines, ``fraction`` of each title.
 
     Every line gets a uniform draw keyed by its identity (the same seed gives
-    the same sample whatever the partitioning). Titles expected to give at
-    least ``exact_from`` sampled lines keep the lines whose draw is under the
-    title's own ``fraction`` quantile of draws, so their share is ``fraction``
-    up to the digest's rank error; smaller titles keep lines whose draw is
-    under ``fraction``. Quantiles are partial aggregates, so a hot title is
-    never gathered in one task; a digest with rank error 1 / ``accuracy``
-    keeps a title's share within 1% of ``fraction`` for the default values.
+    the same sample whatever the partitioning). A title of ``n`` lines keeps
+    those with the smallest draws, ``n * fraction`` of them, rounded up or
+    down by a draw of the title. Counts per title and range of draws tell
+    which ranges are needed, so only few of a hot title's lines are ranked.
     """
     lines = feeds.ratings(["file_name", "line_no", *RATING_KEY, "rating"]).withColumn(
         "_u", uniform("sample", F.concat_ws("|", "file_name", F.col("line_no").cast("string")), seed)
     )
-    min_lines = int(exact_from / fraction)
-    cut = (
-        lines.groupBy("anime_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_u", fraction, accuracy).alias("_q"))
-        .select("anime_id", F.when(F.col("_n") >= min_lines, F.col("_q")).otherwise(F.lit(fraction)).alias("_cut"))
+    lines = lines.withColumn("_range", F.floor(F.col("_u") * DRAW_RANGES))
+    title = Window.partitionBy("anime_id")
+    earlier = title.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = F.floor(F.sum("_n").over(title) * fraction + uniform("sample_share", F.col("anime_id"), seed))
+    room = (
+        lines.groupBy("anime_id", "_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("anime_id", "_range", (wanted - F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_room"))
+        .where(F.col("_room") > 0)
     )
+    nth = F.row_number().over(Window.partitionBy("anime_id", "_range").orderBy("_u", "file_name", "line_no"))
     return (
-        lines.join(cut, "anime_id")
-        .where(F.col("_u") <= F.col("_cut"))
+        lines.join(room, ["anime_id", "_range"])
+        .withColumn("_nth", nth)
+        .where(F.col("_nth") <= F.col("_room"))
         .select("file_name", "line_no", "user_id", "anime_id", "rating")
     )

@@ -142,10 +142,10 @@ def build_dim_genre(titles: DataFrame) -> DataFrame:
 
 
 def build_dim_genre_counted(titles: DataFrame) -> tuple[DataFrame, int]:
-    """The genre dimension and its row count (the count also sizes the numbering)."""
+    """The genre dimension and its row count (the count bounds the facts' genre draws)."""
     genres = titles.select(F.col("genre").alias("genre_name")).distinct()
     n = int(genres.count())
-    numbered = number_rows(genres, [F.col("genre_name").asc_nulls_first()], "genre_id", known_rows=n)
+    numbered = number_rows(genres, [F.col("genre_name").asc_nulls_first()], "genre_id")
     return numbered.select(F.col("genre_id").cast("int"), "genre_name"), n
 
 
@@ -180,7 +180,6 @@ def extend_dim_genre(feeds: Feeds, initial: DataFrame, upto: int | None = None)
         [F.col("first_batch").asc(), F.col("genre_name").asc_nulls_first()],
         "genre_id",
         start=int(max_key),
-        known_rows=int(new.count()),
     )
     return initial.unionByName(numbered.select(F.col("genre_id").cast("int"), "genre_name"))
 

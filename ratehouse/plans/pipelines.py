@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,38 +43,32 @@ from ratehouse.plans.staging import (
 )
 from ratehouse.plans.star import InitialStar
 from ratehouse.plans.warehouse import Run, Warehouse
-from ratehouse.session import warehouse_root
-from ratehouse.sources.feeds import TITLE_FIELDS, rating_rejects, with_batch
+from ratehouse.session import WAREHOUSE_ROOT_CONF, warehouse_root
+from ratehouse.sources.feeds import TITLE_FIELDS, rating_rejects, title_rejects
 
-LAYOUT_VERSION = "v1"
+FEED_TABLES = ["rating_feed", "title_feed", "directors", "load_schedule"]
 
 
-def _code_fingerprint() -> str:
-    """Hash of this package's source, so warehouses built by other code are never reused."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1(LAYOUT_VERSION.encode())
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            path = os.path.join(folder, name)
-            h.update(os.path.relpath(path, root).encode())
-            with open(path, "rb") as fh:
-                h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+def _feed_state(spark: SparkSession, tables_dir: str) -> str:
+    """Names, sizes and change times of the feed tables' files, from any file system that Spark reads."""
+    state = []
+    for table in FEED_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            state += [f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}" for f in fs.listStatus(path)]
+    return "\n".join(sorted(state))
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str, name: str = "schedule") -> Warehouse:
-    """The warehouse ``name`` fed by one tables folder, under the session's warehouse root.
+    """The warehouse ``name`` of one tables folder as it is now, under the session's warehouse root.
 
-    The folder is derived from the source path, the name and the package's
-    source fingerprint, so repeated calls with the same code find the same
-    run log and resume instead of loading again, while differently named
-    warehouses, or warehouses built by other code, never see each other's
-    tables.
+    Repeated calls find the same run log and resume instead of loading again.
+    Once a feed file changes, they get a new warehouse, so no report answers
+    from older feeds. Without a configured root each application has its own.
     """
-    key = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
+    owner = "" if spark.conf.get(WAREHOUSE_ROOT_CONF, None) else spark.sparkContext.applicationId
+    key = hashlib.sha1(f"{owner}|{tables_dir}|{_feed_state(spark, tables_dir)}".encode()).hexdigest()[:16]
     return Warehouse(spark, f"{warehouse_root(spark)}/{key}/{name}")
 
 
@@ -86,6 +79,7 @@ def _counts(run: Run) -> str:
 def _run(wh: Warehouse, run: Run, subject: str, steps) -> Run:
     try:
         notes = steps(run) or ""
+        wh.require_no_other_load(run)
     except Exception as exc:
         wh.finish(run, "failure", f"{subject} Failed", f"Error during data load: {exc}. Rows written: {_counts(run)}")
         raise
@@ -99,8 +93,15 @@ def _run(wh: Warehouse, run: Run, subject: str, steps) -> Run:
 def _write_staging(wh: Warehouse, run: Run, feeds: Feeds) -> None:
     wh.write(run, "stg_rating", full_load_ratings(feeds))
     wh.write(run, "stg_catalog", full_load_titles(feeds))
-    rejects = with_batch(rating_rejects(feeds.table("rating_feed")), feeds.schedule, "ratings")
-    wh.write(run, "quarantine_ratings", rejects.where(F.col("batch_id") == 0).drop("batch_id", "as_of"))
+    _write_rejects(wh, run, feeds, 0)
+
+
+def _write_rejects(wh: Warehouse, run: Run, feeds: Feeds, batch_id: int) -> None:
+    """Quarantine the invalid lines of one batch; the folder prefix filters reach the Parquet scans."""
+    ratings, titles = feeds.schedule_folders[batch_id]
+    in_ratings, in_titles = F.col("file_name").startswith(ratings), F.col("file_name").startswith(titles)
+    wh.write(run, "quarantine_ratings", rating_rejects(feeds.table("rating_feed").where(in_ratings)))
+    wh.write(run, "quarantine_titles", title_rejects(feeds.table("title_feed").where(in_titles)))
 
 
 def load_staging_full(wh: Warehouse, feeds: Feeds) -> Run:
@@ -230,6 +231,8 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         stg_r = wh.read_version("stg_rating", r.run_id)
         stg_t = wh.read_version("stg_catalog", r.run_id)
 
+        _write_rejects(wh, r, feeds, batch_id)
+
         # 2. Extend the dimensions, before the facts so foreign keys hold.
         dim_movie = wh.read("dim_movie")
         pairs = stg_t.select("anime_id", "name").distinct()
@@ -262,14 +265,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             .distinct()
             .join(dim_genre.select(F.col("genre_name").alias("_k")), F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
         )
-        # New genres are at most the staged title rows, counted while staging was written.
-        numbered = number_rows(
-            new_genres,
-            [F.col("genre_name").asc_nulls_first()],
-            "genre_id",
-            start=int(max_genre),
-            known_rows=r.row_counts["stg_catalog"],
-        )
+        numbered = number_rows(new_genres, [F.col("genre_name").asc_nulls_first()], "genre_id", start=int(max_genre))
         wh.write(r, "dim_genre", numbered.select(F.col("genre_id").cast("int"), "genre_name"), max_of=["genre_id"])
 
         load_date = as_of.date()
@@ -318,9 +314,10 @@ def batches_to_run(schedule: DataFrame, published: set[int], attempted: set[int]
 def replay_schedule(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED) -> DataFrame:
     """Run the initial load and every daily load in schedule order, resuming after a stop.
 
-    Returns the run log. Failed batches are recorded and skipped.
+    Returns the run log. Failed daily batches are recorded and skipped; nothing
+    can follow a failed initial load, so its error is raised.
     """
-    log = wh.run_log().select("batch_id", "status").collect()
+    log = wh.current_rows()
     published = {int(r["batch_id"]) for r in log if r["status"] == "success" and r["batch_id"] is not None}
     attempted = {int(r["batch_id"]) for r in log if r["batch_id"] is not None}
     plan = [int(r["batch_id"]) for r in batches_to_run(feeds.schedule, published, attempted).orderBy("batch_id").collect()]
@@ -331,5 +328,6 @@ def replay_schedule(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED) -> Da
             else:
                 load_daily(wh, feeds, b, seed)
         except Exception:
-            continue
+            if b == 0:
+                raise
     return wh.run_log()

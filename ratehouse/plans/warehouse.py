@@ -3,11 +3,15 @@
 Parquet has no MERGE, and overwriting a table that the same plan reads
 destroys it. So every load writes each table it changes into a new
 directory, ``<root>/tables/<table>/run_id=<run>/`` (facts also by
-``date_id``), and then appends one row to the run log ``<root>/runs``. A
+``date_id``), and then adds one row to the run log ``<root>/runs``. A
 version is visible only once its run's row says ``success``; a failed or
 interrupted run leaves directories no reader looks at. Readers select the
-versions they need with a filter on the ``run_id`` partition column, which
-Spark prunes at file listing.
+folders of the versions they need, so older versions are not even listed.
+No two runs write below the same folder, so loads cannot disturb each other's
+files; of loads that overlap, the one that finishes later is refused.
+
+A new initial load starts the warehouse afresh: versions published before it
+no longer count.
 
 The run log is also the audit table of every load: pipeline, batch, clock,
 status, subject and body (with the error text and row counts).
@@ -46,7 +50,7 @@ RUN_LOG_SCHEMA = T.StructType(
 
 # Tables whose versions add rows to earlier ones instead of replacing them: a
 # daily load writes only its new facts and new dimension rows.
-APPEND_TABLES = {"fact_movie", "quarantine_ratings", "dim_user", "dim_movie", "dim_genre", "dim_date"}
+APPEND_TABLES = {"fact_movie", "quarantine_ratings", "quarantine_titles", "dim_user", "dim_movie", "dim_genre", "dim_date"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,6 +73,7 @@ class Run:
     as_of: dt.datetime | None
     tables: dict[str, str] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
+    published_before: int = 0
 
 
 class Warehouse:
@@ -84,6 +89,10 @@ class Warehouse:
     def table_root(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
+    def version_path(self, table: str, run_id: str) -> str:
+        """Folder of the rows that one run wrote to ``table``."""
+        return f"{self.table_root(table)}/run_id={run_id}"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/runs"
@@ -94,7 +103,7 @@ class Warehouse:
         """Every finished run, successful or not (empty before the first run)."""
         if not path_exists(self.spark, self.run_log_path):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path).select(*RUN_LOG_SCHEMA.names)
 
     def log_rows(self) -> list:
         """All run-log rows in commit order, read once per writer and refreshed after each run.
@@ -105,9 +114,15 @@ class Warehouse:
             self._log_rows = self.run_log().orderBy("seq").collect()
         return self._log_rows
 
+    def current_rows(self) -> list:
+        """Run-log rows since the latest successful initial load, which replaced everything before it."""
+        rows = self.log_rows()
+        starts = [i for i, r in enumerate(rows) if r["pipeline"] == "load_initial" and r["status"] == "success"]
+        return rows[starts[-1] :] if starts else rows
+
     def successful_runs(self) -> list:
-        """Successful runs in commit order."""
-        return [r for r in self.log_rows() if r["status"] == "success"]
+        """Successful runs that still count, in commit order."""
+        return [r for r in self.current_rows() if r["status"] == "success"]
 
     def stat(self, key: str):
         """Largest value of a statistic recorded by successful runs (for example ``fact_movie.max_fact_id``)."""
@@ -119,7 +134,14 @@ class Warehouse:
         return {int(r["batch_id"]) for r in self.successful_runs() if r["batch_id"] is not None}
 
     def start(self, pipeline: str, batch_id: int | None, as_of) -> Run:
-        return Run(f"{pipeline}-{batch_id}-{uuid.uuid4().hex[:12]}", pipeline, batch_id, as_of)
+        published = sum(r["status"] == "success" for r in self.log_rows())
+        return Run(f"{pipeline}-{batch_id}-{uuid.uuid4().hex[:12]}", pipeline, batch_id, as_of, published_before=published)
+
+    def require_no_other_load(self, run: Run) -> None:
+        """Refuse ``run`` if another one was published since it started, as it read older tables."""
+        self._log_rows = None
+        if sum(r["status"] == "success" for r in self.log_rows()) != run.published_before:
+            raise LoadRuleError("another load was published since this one started")
 
     def _next_seq(self) -> int:
         rows = self.log_rows()
@@ -140,7 +162,9 @@ class Warehouse:
             dict(run.row_counts),
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
         )
-        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path)
+        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{self.run_log_path}/entry={run.run_id}"
+        )
         self._log_rows = None
 
     # --- tables -------------------------------------------------------------
@@ -173,9 +197,8 @@ class Warehouse:
         observed = out.observe(obs, *metrics)
         if refuse_if:
             observed = observed.drop(refuse_if)
-        writer = observed.withColumn("run_id", F.lit(run.run_id)).write.mode("append")
-        parts = ["run_id", *(partition_by or [])]
-        writer.partitionBy(*parts).parquet(self.table_root(table))
+        writer = observed.write.partitionBy(*partition_by) if partition_by else observed.write
+        writer.parquet(self.version_path(table, run.run_id))
         got = obs.get
         if refuse_if and (got.get("refused") or 0) > 0:
             raise LoadRuleError(f"{table}: {refusal}")
@@ -203,31 +226,19 @@ class Warehouse:
             if schema is None:
                 raise KeyError(f"table {table} has never been published")
             return self.spark.createDataFrame([], schema)
-        chosen = published if table in APPEND_TABLES else published[-1:]
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]))
-        if not path_exists(self.spark, self.table_root(table)):  # every published version was empty
-            if schema is None:
-                raise KeyError(f"table {table} has no rows")
-            return self.spark.createDataFrame([], schema)
-        df = reader.parquet(self.table_root(table)).where(F.col("run_id").isin(chosen))
-        cols = [f.name for f in schema.fields] if schema else [c for c in df.columns if c != "run_id"]
-        return df.select(*cols)
+        return self._versions(table, published if table in APPEND_TABLES else published[-1:])
 
     def read_version(self, table: str, run_id: str) -> DataFrame:
         """Rows one run wrote to ``table``, published or not (a run reads back its own writes)."""
+        return self._versions(table, [run_id])
+
+    def _versions(self, table: str, run_ids: list[str]) -> DataFrame:
         schema = TABLES.get(table)
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.table_root(table))
         if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]))
-        if not path_exists(self.spark, self.table_root(table)):
-            if schema is None:
-                raise KeyError(f"table {table} has no rows")
-            return self.spark.createDataFrame([], schema)
-        df = reader.parquet(self.table_root(table)).where(F.col("run_id") == run_id)
-        cols = [f.name for f in schema.fields] if schema else [c for c in df.columns if c != "run_id"]
-        return df.select(*cols)
+            reader = reader.schema(schema)
+        df = reader.parquet(*(self.version_path(table, r) for r in run_ids))
+        return df.select(*(schema.names if schema is not None else [c for c in df.columns if c != "run_id"]))
 
     def current(self, table: str, run: Run) -> DataFrame:
         """The table as ``run`` sees it: its own rows added to (or replacing) the published ones."""
@@ -235,8 +246,3 @@ class Warehouse:
             return self.read(table)
         own = self.read_version(table, run.run_id)
         return self.read(table).unionByName(own) if table in APPEND_TABLES else own
-
-    def create_empty(self, run: Run) -> None:
-        """Write an empty typed version of every warehouse table."""
-        for name, schema in TABLES.items():
-            self.write(run, name, self.spark.createDataFrame([], schema))

@@ -465,7 +465,7 @@ def create_warehouse_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.finish(run, "success", "Schema created", f"Tables: {', '.join(TABLES)}")
     rows = []
     for name in TABLES:
-        created = wh.read_version(name, run.run_id).schema
+        created = spark.read.parquet(wh.version_path(name, run.run_id)).schema
         rows += [(name, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(created.fields)]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, position int")
 

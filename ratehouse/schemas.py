@@ -46,7 +46,12 @@ QUARANTINE_RATINGS = _schema(
     ("file_name", S), ("line_no", L), ("user_id", S), ("anime_id", S), ("rating", S), ("reason", S)
 )
 QUARANTINE_LINES = _schema(("file_name", S), ("line_no", L), ("text", S), ("reason", S))
+QUARANTINE_TITLES = _schema(
+    ("file_name", S), ("line_no", L), ("anime_id", S), ("name", S), ("genre", S), ("type", S), ("episodes", S), ("rating", S),
+    ("members", S), ("reason", S),
+)
 EXTRA_TABLES: dict[str, T.StructType] = {
+    "quarantine_titles": QUARANTINE_TITLES,
     "quarantine_ratings": QUARANTINE_RATINGS,
     "quarantine_lines": QUARANTINE_LINES,
 }

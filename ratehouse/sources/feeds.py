@@ -30,9 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def folder_of(file_name: Column) -> Column:
-    """Folder part of a landed file name, with its trailing slash."""
-    base = F.substring_index(file_name, "/", -1)
-    return F.substr(file_name, F.lit(1), F.length(file_name) - F.length(base))
+    """Batch folder of a landed file, ``<feed>/<folder>/``, also for files in folders below it."""
+    return F.concat(F.substring_index(file_name, "/", 2), F.lit("/"))
 
 
 def schedule_folders(schedule: DataFrame, feed: str) -> DataFrame:
@@ -123,6 +122,12 @@ def rating_rejects(feed: DataFrame) -> DataFrame:
 TITLE_FIELDS = ["name", "genre", "type", "episodes", "rating", "members"]
 
 
+def title_rejects(feed: DataFrame) -> DataFrame:
+    """Distinct title lines with an invalid or NULL id, and the reason."""
+    rejected = feed.where(~F.coalesce(id_is_valid(F.col("anime_id")), F.lit(False)))
+    return distinct_lines(rejected.select("file_name", "line_no", "anime_id", *TITLE_FIELDS, F.lit("anime_id").alias("reason")))
+
+
 TITLE_OUTPUT = ["batch_id", "as_of", "file_name", "line_no", "anime_id", *TITLE_FIELDS, "landed_at"]
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from ratehouse import queries as Q
-from ratehouse.plans.pipelines import batches_to_run, replay_schedule
+from ratehouse.plans.pipelines import batches_to_run, load_initial, replay_schedule
 from ratehouse.plans.staging import Feeds
-from ratehouse.plans.warehouse import Warehouse
-from tests.fixtures import write_feeds
+from ratehouse.plans.warehouse import LoadRuleError, Warehouse
+from tests.fixtures import write_batches, write_feeds
 
 
 def test_resume_lists_batches_after_the_last_published(spark, data_dir):
@@ -36,3 +38,46 @@ def test_replay_runs_each_batch_once(spark):
     per_date = {r["date_id"]: r["n_facts"] for r in Q.reports.fact_rows_per_load_date(wh.read("fact_movie")).collect()}
     # every rater of the made-up feed is a seeded user here, so user 9 counts from the first day
     assert per_date == {20241201: 8, 20241202: 10}
+
+
+def test_reports_follow_a_changed_feed(spark):
+    """The only score of a title changes from 5 to 9, and so does the report."""
+    def feeds(score):
+        return write_batches(spark, {0: [("1", "Alpha", "Drama", "TV", "1", "5.00", "9")]}, {0: [("1", "1", score)]})
+
+    root = feeds("5")
+    assert [tuple(r) for r in Q.top_titles_by_rating(spark, root).collect()] == [("Alpha", 5)]
+    spark.read.parquet(f"{feeds('9')}/rating_feed.parquet").write.mode("overwrite").parquet(f"{root}/rating_feed.parquet")
+    assert [tuple(r) for r in Q.top_titles_by_rating(spark, root).collect()] == [("Alpha", 9)]
+
+
+def test_second_initial_load_replaces_the_first(spark):
+    feeds = Feeds(spark, write_feeds(spark, dt.datetime(2024, 12, 2, 2)))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    for _ in range(2):
+        load_initial(wh, feeds, n_users=3)
+        assert (wh.read("fact_movie").count(), wh.read("dim_user").count()) == (7, 3)
+
+
+def test_overlapping_load_is_refused(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    first, second = wh.start("a", 1, None), wh.start("b", 1, None)
+    wh.require_no_other_load(first)
+    wh.finish(first, "success", "", "")
+    with pytest.raises(LoadRuleError):
+        wh.require_no_other_load(second)
+
+
+def test_invalid_lines_are_quarantined_and_subfolders_belong_to_their_batch(spark):
+    titles = [("1", "Alpha", "Drama", "TV", "1", "5.00", "9"), ("x", "Bad id", "Drama", "TV", "1", "5.00", "9")]
+    root = write_batches(spark, {0: titles, 1: titles[1:]}, {0: [("1", "1", "5")], 1: [("1", "1", "bad"), ("2", "1", "7")]})
+    below = spark.createDataFrame(
+        [("ratings/b0/late/shard-001.csv", 2, "3", "1", "6", dt.datetime(2024, 12, 1))],
+        spark.read.parquet(f"{root}/rating_feed.parquet").schema,
+    )
+    below.write.mode("append").parquet(f"{root}/rating_feed.parquet")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    replay_schedule(wh, Feeds(spark, root))
+    assert sorted(r["file_name"] for r in wh.read("quarantine_titles").collect()) == [f"titles/b{b}/shard-000.csv" for b in (0, 1)]
+    assert [r["reason"] for r in wh.read("quarantine_ratings").collect()] == ["rating"]
+    assert {r["user_id"] for r in wh.read("stg_rating").collect()} == {"1", "2", "3"}
