@@ -36,25 +36,27 @@ class MergeTree:
         self.split = regex.compile(SPLIT)
         self.windows: dict[bytes, list[bytes]] = {}
         self.halves: dict[bytes, list[bytes]] = {}
+        self.packed = {b: np.array([i], "<u4").tobytes() for b, i in ranks.items()}
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        words = WORD.findall(text)
+            self.cache, self.older = {}, self.cache
+        cache, words = self.cache, WORD.findall(text)
         for word in words:
-            if word not in self.cache:
-                self.cache[word] = self._encode_word(word)
-        return b"".join(map(self.cache.__getitem__, words))
+            if word not in cache:
+                cache[word] = self.older.get(word) or self._encode_word(word)
+        return b"".join(map(cache.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
+        packed, out = self.packed, []
         for match in self.split.findall(word):
             piece = match.encode("utf-8", "replace")
-            rank = self.ranks.get(piece)
-            ids += [rank] if rank is not None else [self.ranks[t] for t in self.tokens(piece)]
-        return np.array(ids, "<u4").tobytes()
+            whole = packed.get(piece)
+            out += [whole] if whole else [packed[t] for t in self.tokens(piece)]
+        return b"".join(out)
 
     def tokens(self, data: bytes) -> list[bytes]:
         """Tokens of one match of the split pattern. Callers must not change the list."""
