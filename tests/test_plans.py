@@ -42,8 +42,9 @@ def test_feed_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_report_reads_one_run_of_the_fact_table(spark, data_dir):
-    formatted = _formatted(spark, Q.director_views(spark, f"{data_dir}/sf0.001"))
-    assert "PartitionFilters: [isnotnull(run_id" in formatted or "PartitionFilters: [run_id" in formatted
+    report = Q.director_views(spark, f"{data_dir}/sf0.001")
+    facts = [f for f in report.inputFiles() if "/fact_movie/" in f]
+    assert facts and len({f.split("/run_id=")[1].split("/")[0] for f in facts}) == 1
 
 
 def test_batch_filter_reaches_below_the_deduplication(spark, data_dir):
