@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +90,17 @@ def _run(wh: Warehouse, run: Run, subject: str, steps) -> Run:
     return run
 
 
+def _side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that do not need each other's tables at the same time, as each is too small to fill a cluster.
+
+    All of them end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 # --- staging ----------------------------------------------------------------
 
 
@@ -217,75 +231,80 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
     run = wh.start("load_daily", batch_id, as_of)
     stamp = F.lit(as_of).cast("timestamp_ntz")
 
-    def steps(r: Run) -> str:
-        n_genres = _initial_count(wh, "dim_genre")
-        n_directors = _initial_count(wh, "dim_director")
-        # 1. Merge the deltas into staging.
-        src_r = feeds.batch_ratings(batch_id, [*RATING_KEY, "rating"])
-        src_t = feeds.batch_titles(batch_id, [*TITLE_KEY, *TITLE_FIELDS])
-        doubly = "a staged key is matched by several source lines"
-        merged_r = merge_once(wh.read("stg_rating"), src_r, RATING_KEY, ["rating"], stamp, flag=True)
-        wh.write(r, "stg_rating", merged_r, refuse_if=CONFLICT_FLAG, refusal=doubly)
-        merged_t = merge_once(wh.read("stg_catalog"), src_t, TITLE_KEY, TITLE_FIELDS, stamp, flag=True)
-        wh.write(r, "stg_catalog", merged_t, refuse_if=CONFLICT_FLAG, refusal=doubly)
-        stg_r = wh.read_version("stg_rating", r.run_id)
-        stg_t = wh.read_version("stg_catalog", r.run_id)
-
-        _write_rejects(wh, r, feeds, batch_id)
+    def merge(r: Run, table: str, source: DataFrame, keys: list[str], values: list[str]) -> None:
+        merged = merge_once(wh.read(table), source, keys, values, stamp, flag=True)
+        wh.write(r, table, merged, refuse_if=CONFLICT_FLAG, refusal="a staged key is matched by several source lines")
 
-        # 2. Extend the dimensions, before the facts so foreign keys hold.
-        dim_movie = wh.read("dim_movie")
-        pairs = stg_t.select("anime_id", "name").distinct()
-        new_titles = pairs.join(
-            dim_movie.select(F.col("movie_id")), id_as_int(F.col("anime_id")) == F.col("movie_id"), "left_anti"
-        )
+    def add_movies(r: Run, stg_t: DataFrame) -> None:
         mid = id_as_int(F.col("anime_id"))
+        pairs = stg_t.select("anime_id", "name").distinct()
+        new_titles = pairs.join(wh.read("dim_movie").select("movie_id"), mid == F.col("movie_id"), "left_anti")
         names_per_id = F.count(F.lit(1)).over(Window.partitionBy("anime_id"))
-        added_movies = new_titles.select(
+        added = new_titles.select(
             mid.alias("movie_id"),
             F.col("name").alias("title"),
             draw_release_year(mid, seed).alias("release_year"),
             (names_per_id > 1).alias("_two_names"),
         )
-        wh.write(r, "dim_movie", added_movies, refuse_if="_two_names", refusal="a new title id has more than one name")
+        wh.write(r, "dim_movie", added, refuse_if="_two_names", refusal="a new title id has more than one name")
 
-        dim_user = wh.read("dim_user")
-        new_users = (
-            stg_r.select(id_as_int(F.col("user_id")).alias("user_id"))
-            .where(F.col("user_id").isNotNull())
-            .distinct()
-            .join(dim_user.select("user_id"), "user_id", "left_anti")
-        )
+    def add_users(r: Run, stg_r: DataFrame) -> None:
+        staged = stg_r.select(id_as_int(F.col("user_id")).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+        new_users = staged.join(wh.read("dim_user").select("user_id"), "user_id", "left_anti")
         wh.write(r, "dim_user", dims.user_rows(new_users, seed))
 
-        dim_genre = wh.read("dim_genre")
-        max_genre = wh.stat("dim_genre.max_genre_id") or 0
+    def add_genres(r: Run, stg_t: DataFrame) -> None:
+        known = wh.read("dim_genre").select(F.col("genre_name").alias("_k"))
         new_genres = (
             stg_t.select(F.col("genre").alias("genre_name"))
             .distinct()
-            .join(dim_genre.select(F.col("genre_name").alias("_k")), F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
+            .join(known, F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
         )
-        numbered = number_rows(new_genres, [F.col("genre_name").asc_nulls_first()], "genre_id", start=int(max_genre))
+        highest = int(wh.stat("dim_genre.max_genre_id") or 0)
+        numbered = number_rows(new_genres, [F.col("genre_name").asc_nulls_first()], "genre_id", start=highest)
         wh.write(r, "dim_genre", numbered.select(F.col("genre_id").cast("int"), "genre_name"), max_of=["genre_id"])
 
-        load_date = as_of.date()
+    def extend_calendar(r: Run) -> None:
         end_key = wh.stat("dim_date.max_date_id")
         cal_end = dt.date(end_key // 10000, end_key // 100 % 100, end_key % 100) if end_key else None
-        if cal_end is not None and load_date > cal_end:
-            wh.write(r, "dim_date", dims.extend_dim_date(spark, cal_end, load_date), max_of=["date_id"])
+        if cal_end is not None and as_of.date() > cal_end:
+            wh.write(r, "dim_date", dims.extend_dim_date(spark, cal_end, as_of.date()), max_of=["date_id"])
 
-        # 3. Append the snapshot of today's pairs not yet loaded today.
-        facts = wh.read("fact_movie")
-        max_fact = wh.stat("fact_movie.max_fact_id") or 0
+    def append_facts(r: Run, stg_r: DataFrame, stg_t: DataFrame) -> None:
+        """The snapshot of today's pairs that are not yet loaded today."""
         fresh_counts = stg_r.groupBy("anime_id").agg(F.count_distinct("user_id").alias("view_count")).select(
             id_as_int(F.col("anime_id")).alias("movie_id"), F.col("view_count").cast("int")
         )
-        numbered_facts = number_facts(daily_fact_candidates(stg_r, stg_t, fresh_counts), start=int(max_fact))
-        day = date_key(F.lit(load_date))
-        new_facts = fact_rows(numbered_facts, day, n_genres, stamp, n_directors=n_directors, seed=seed)
-        today = facts.where(F.col("date_id") == day).select("user_id", "movie_id", "date_id")
-        appended = new_facts.join(today, ["user_id", "movie_id", "date_id"], "left_anti")
+        highest = int(wh.stat("fact_movie.max_fact_id") or 0)
+        numbered = number_facts(daily_fact_candidates(stg_r, stg_t, fresh_counts), start=highest)
+        n_genres, n_directors = _initial_count(wh, "dim_genre"), _initial_count(wh, "dim_director")
+        day = date_key(F.lit(as_of.date()))
+        appended = fact_rows(numbered, day, n_genres, stamp, n_directors=n_directors, seed=seed)
+        # A load's facts carry the date of its clock, so only loads of the same day can hold today's pairs.
+        same_day = [x["run_id"] for x in wh.successful_runs() if x["as_of"] and x["as_of"].date() == as_of.date()]
+        if same_day:
+            today = wh.read("fact_movie", same_day).where(F.col("date_id") == day).select("user_id", "movie_id", "date_id")
+            appended = appended.join(today, ["user_id", "movie_id", "date_id"], "left_anti")
         wh.write(r, "fact_movie", appended, partition_by=["date_id"], max_of=["fact_id"])
+
+    def steps(r: Run) -> str:
+        _initial_count(wh, "dim_genre")  # raises before any work if there is no initial load
+        _side_by_side(
+            spark,
+            lambda: merge(r, "stg_rating", feeds.batch_ratings(batch_id, [*RATING_KEY, "rating"]), RATING_KEY, ["rating"]),
+            lambda: merge(r, "stg_catalog", feeds.batch_titles(batch_id, [*TITLE_KEY, *TITLE_FIELDS]), TITLE_KEY, TITLE_FIELDS),
+            lambda: _write_rejects(wh, r, feeds, batch_id),
+        )
+        stg_r = wh.read_version("stg_rating", r.run_id)
+        stg_t = wh.read_version("stg_catalog", r.run_id)
+        _side_by_side(
+            spark,
+            lambda: append_facts(r, stg_r, stg_t),
+            lambda: add_users(r, stg_r),
+            lambda: add_movies(r, stg_t),
+            lambda: add_genres(r, stg_t),
+            lambda: extend_calendar(r),
+        )
         _check_facts(wh, r, wh.read_version("fact_movie", r.run_id))
         return ""
 
