@@ -22,29 +22,39 @@ def _selectors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position, the selector of a word that begins there and how many values it takes.
 
     Values that fit a narrow selector fit all wider ones too, so each step looks
-    only at the positions that the step before has kept.
+    only at the positions that the step before has kept: all side by side while
+    many are left, then one by one.
     """
     n, room = len(values), int(COUNTS[0])
     blocks = -(-n // BLOCK)
-    bits = np.zeros((blocks + 1) * BLOCK, np.uint8)
+    bits = np.zeros(blocks * BLOCK, np.uint8)
     bits[:n] = np.frexp(values.astype(np.float64))[1]
     padded = np.zeros((blocks, BLOCK + room), np.uint8)
-    padded[:, :BLOCK] = bits[: blocks * BLOCK].reshape(blocks, BLOCK)
+    padded[:, :BLOCK] = bits.reshape(blocks, BLOCK)
+    selector = np.full((blocks, BLOCK), ESCAPE, np.uint8)
+    widest, seen, s = padded[:, :BLOCK].copy(), 1, SINGLE
+    while s >= 0:
+        for j in range(seen, COUNTS[s]):
+            np.maximum(widest, padded[:, j : j + BLOCK], out=widest)
+        seen = COUNTS[s]
+        fits = widest <= WIDTHS[s]
+        selector[fits] = s
+        s -= 1
+        if np.count_nonzero(fits) < fits.size // 16:
+            break
+    selector, position = selector.ravel(), np.flatnonzero(fits)
+    widest, place = widest.ravel()[position], position + position // BLOCK * room
     padded = padded.ravel()
-    selector = np.full(n, ESCAPE, np.uint8)
-    taken = np.ones(n, np.int16)
-    position = np.arange(n, dtype=np.int32)
-    place = position + position // BLOCK * room
-    widest, seen = bits[:n], 1
-    for s in range(SINGLE, -1, -1):
+    while s >= 0 and len(position):
         for j in range(seen, COUNTS[s]):
             widest = np.maximum(widest, padded[place + j])
         seen = COUNTS[s]
         fits = widest <= WIDTHS[s]
         position, place, widest = position[fits], place[fits], widest[fits]
-        if not len(position):
-            break
-        selector[position], taken[position] = s, COUNTS[s]
+        selector[position] = s
+        s -= 1
+    selector = selector[:n]
+    taken = np.append(COUNTS, 1)[selector]
     left = np.minimum(BLOCK - np.arange(n) % BLOCK, n - np.arange(n))
     return selector, np.minimum(taken, left)
 
