@@ -4,21 +4,68 @@ Both supported kinds of tokenizer (byte-level BPE, and BPE with word ends) never
 merge across the gap between two words, so a text's ids are the joined ids of its
 words. Words are cached between batches in two generations of bounded size: when the
 newer one is full the older one goes, and words still in use are carried over.
+
+Unseen Latin words are split and mapped to byte characters here, many at once, so that
+the library's model only has to merge each new part; other words go through all of its steps.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import re
 
 import numpy as np
+import regex
 
 #: Unicode White_Space, as the tokenizers' own split patterns see it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS, CACHED_PARTS = 500_000, 300_000
+#: Stands between the ids of two words; no id is that large.
+WORD_END = b"\xff" * 4
 #: Texts that are one token wherever they stand between words; the first that a tokenizer keeps as a token is used.
 MARKS = ("\n", "\n½\n", "\n¼\n")
+#: Words whose letters, case and composition are the same in every Unicode version.
+LATIN = re.compile("[ -~\xa1-\u024f]*")
+#: The split pattern of byte-level tokenizers that name none: contractions, letters, numbers, other signs, white space.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that byte-level vocabularies use for each byte: itself if printable, else the next from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+class LatinMerger:
+    """Encodes Latin words with the merges of a tokenizer's definition; words often share parts, which are kept."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition)
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        self.lower = any(step["type"] == "Lowercase" for step in steps)
+        splits = [p for p in parts["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
+        self.split = regex.compile(splits[0]["pattern"]["Regex"] + r"|\n" if splits else BYTE_LEVEL_SPLIT)
+        # Line feeds, which no Latin word holds, part words and what the pattern has split.
+        self.characters = _byte_characters() | {ord("\n"): ord("\n")}
+        self.model = Tokenizer.from_str(definition).model
+        self.packed = [i.to_bytes(4, "little") for i in range(1 + max(parts["model"]["vocab"].values()))]
+        self.known = {"\n": WORD_END}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        text = "\n".join(words)
+        pieces = self.split.findall(text.lower() if self.lower else text)
+        if len(self.known) > CACHED_PARTS:
+            self.known = {"\n": WORD_END}
+        new = list(set(pieces).difference(self.known))
+        mapped = "\n".join(new).encode().decode("latin-1").translate(self.characters).split("\n")
+        tokenize, packed = self.model.tokenize, self.packed
+        self.known.update((piece, b"".join([packed[t.id] for t in tokenize(m)])) for piece, m in zip(new, mapped))
+        return b"".join(map(self.known.__getitem__, pieces)).split(WORD_END)
 
 
 class WordTokenizer:
@@ -30,6 +77,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.mark, self.mark_id = next((m, ids[0]) for m in MARKS if len(ids := self._ids(m)) == 1)
+        self.latin = LatinMerger(definition)
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -51,15 +99,20 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Encode words in long calls, with a mark between them that tells them apart."""
         sign = self.mark.strip() or "\n"
-        for w in [w for w in words if sign in w or w.isspace()]:
-            self.cache[w] = np.array(self._ids(w), "<u4").tobytes()
-        words = [w for w in words if not (sign in w or w.isspace())]
-        for i in range(0, len(words), 4096):
-            ids = np.array(self._ids(self.mark.join(words[i : i + 4096])), "<u4")
+        latin, others = [], []
+        for w in words:
+            if w.isspace() or sign in w:
+                self.cache[w] = np.array(self._ids(w), "<u4").tobytes()
+            else:
+                (latin if LATIN.fullmatch(w) else others).append(w)
+        for i in range(0, len(latin), 4096):
+            self.cache.update(zip(latin[i : i + 4096], self.latin.encode(latin[i : i + 4096])))
+        for i in range(0, len(others), 4096):
+            ids = np.array(self._ids(self.mark.join(others[i : i + 4096])), "<u4")
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
             begins = np.append(0, ends[:-1] + 4)
             raw = ids.tobytes()
-            self.cache.update((w, raw[a:b]) for w, a, b in zip(words[i:], begins.tolist(), ends.tolist()))
+            self.cache.update((w, raw[a:b]) for w, a, b in zip(others[i:], begins.tolist(), ends.tolist()))
 
 
 @functools.lru_cache(maxsize=2)
