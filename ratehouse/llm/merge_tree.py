@@ -23,7 +23,8 @@ from ratehouse.llm.word_tokens import CACHED_WORDS, WORD
 
 #: The split pattern of the rank files: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_TOKENS = 512
+#: Parts that are no longer than this are encoded and decoded in one step.
+LEAF_BYTES, LEAF_TOKENS = 8, 512
 SHORT, KNOWN_PARTS = 12, 200_000
 
 
@@ -60,12 +61,13 @@ class MergeTree:
 
     def tokens(self, data: bytes) -> list[bytes]:
         """Tokens of one match of the split pattern. Callers must not change the list."""
-        if len(data) < 2:
-            return [data]
         found = self.halves.get(data)
         if found is None:
             middle = len(data) // 2
-            found = self.join(self.tokens(data[:middle]), self.tokens(data[middle:]))
+            if len(data) <= LEAF_BYTES:
+                found = self._merge_bytes(data)
+            else:
+                found = self.join(self.tokens(data[:middle]), self.tokens(data[middle:]))
             self._keep(self.halves, data, found)
         return found
 
@@ -94,23 +96,18 @@ class MergeTree:
             known[data] = tokens
 
     def _merge_bytes(self, data: bytes) -> list[bytes]:
-        """Merge the pair of lowest rank, everywhere from the left, until no pair is a token."""
+        """Merge the first pair of lowest rank until no pair is a token."""
+        get, none = self.ranks.get, 1 << 40
         parts = [data[i : i + 1] for i in range(len(data))]
-        get = self.ranks.get
-        while len(parts) > 1:
-            pairs = [get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])]
-            lowest = min(pairs)
-            if lowest == 1 << 40:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i < len(pairs) and pairs[i] == lowest:
-                    merged.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+        pairs = [get(data[i : i + 2], none) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = get(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = get(parts[i] + parts[i + 1], none)
         return parts
 
     def decode(self, ids: list[int]) -> bytes:
