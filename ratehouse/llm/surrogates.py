@@ -37,6 +37,9 @@ HEX = "0123456789abcdef"
 
 _name = "|".join(n for names in GIVEN_NAMES for n in names)
 _capital = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_A-ZА-ЯΑ-Ω]+"
+#: What may stand between two digits of a phone number, and dates that look like one with a leading 0.
+_gap = r"\)?(?: ?[./-] ?|[ \xa0\u202f])?\(?(?:0\) ?)?"
+_date = r"\d\d[ /-]\d\d[ /-](?:19|20)\d\d(?!\d)|\d\d[/-]\d\d[/-]\d\d(?![/-]?\d)"
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}",
     "secret": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{30,}|\bsk-[A-Za-z0-9_-]{20,}",
@@ -45,9 +48,13 @@ KINDS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|\.\d)",
+    "card": r"(?<![\w.-])(?!00[1-9])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
+    "phone": rf"(?<![\w.])(?:(?:\+|00(?=[1-9](?:{_gap}\d){{7}}))\d(?:{_gap}\d){{4,26}}"
+    r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    rf"|(?!{_date})\(?0[1-9](?:\)?(?: ?[/-] ?|[ \xa0\u202f])?\d){{6,10}}|0[1-9](?:\.\d\d){{4}}"
+    r"|(?<!\d[ -])(?:[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[6-9]\d[ .-]\d{3}(?:[ .-]\d\d){2})(?![ -]\d| ?[€$£%])"
+    rf"|(?i:\b(?:t[eé]l(?:[eé](?:f|ph)on\w*)?|phone|fax|mobile?|m[oó]vil|handy|portable|call)\b)[.:]{{0,2}} ?"
+    rf"(?P<dialled>\(?\d(?:{_gap}\d){{5,14}}))(?![\w]|\.\d)",
     "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? (?P<titled>{_capital}(?: {_capital})?)|(?P<named>(?:{_name}) {_capital}))\b",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
@@ -148,8 +155,8 @@ class Surrogates:
         raise ValueError("no check digit fits")
 
     def phone(self, text: str) -> str:
-        """The country code stays."""
-        code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+        """The country code stays, else the first digit other than 0 and what is before it."""
+        code = re.match(r"(?:\+|00)\d{1,3}(?=\D)|\(?0*[1-9]?", text)[0]
         return code + self.respelled(text[len(code) :], "phone")
 
     def person(self, text: str) -> str:
@@ -173,7 +180,7 @@ class Surrogates:
             end = 0
             for found in ENTITY.finditer(line) if marked or SIGNS.search(line) else ():
                 kind = next(k for k in KINDS if found[k] is not None)
-                part = next((p for p in ("value", "titled", "named") if found[p] is not None), kind)
+                part = next((p for p in ("value", "dialled", "titled", "named") if found[p] is not None), kind)
                 value = found[part]
                 new = getattr(self, kind)(value)
                 if origin.setdefault((kind, new), value) != value:

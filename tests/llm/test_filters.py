@@ -103,6 +103,23 @@ def test_surrogates_are_distinct_consistent_and_typed():
     assert len({s.email(f"user.{i:02}@x1.org") for i in range(100)}) == 100
 
 
+def test_phone_layouts_of_each_language():
+    """The numbers are made up for the test."""
+    numbers = {
+        "en": ["555 123 4567", "(555) 123-4567", "1-800-555-1234", "020 7946 0958"],
+        "fr": ["+33 6 12 34 56 78", "0033 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678"],
+        "de": ["030 1234567", "0171 2345678", "030/123 45 67", "(030) 1234567", "+49 (0)30 1234567", "Tel.: 1234567"],
+        "es": ["912 345 678", "912 34 56 78", "91 234 56 78", "+34 612 345 678"],
+    }
+    s = surrogates.Surrogates(b"key")
+    for number in sum(numbers.values(), []):
+        new, spans = s.replace(f"a {number}, b")
+        assert [k for k, *_ in spans] == ["phone"] and number not in new, number
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"a {number}, b")
+    for other in ["05/12/2024", "05-12-2024 14:30", "01.02.2024 14:30", "912 345 678 €", "1 912 345 678", "0.12345678"]:
+        assert s.replace(f"a {other}, b") == (f"a {other}, b", [])
+
+
 def test_surrogates_leave_other_text_alone(spark, documents):
     texts = [None, "", "Version 2.0 of 2024-12-01 has 3,000,000 rows.\nThe End", "password=hunter2hunter2"]  # invented
     new = surrogates.replace_personal_data(F.col("text"), b"key")
