@@ -20,13 +20,67 @@ from pyspark.sql import functions as F
 
 #: Common given names by script and gender; a name is replaced within its row.
 GIVEN_NAMES = [
-    "Anna Maria Laura Julia Sophie Emma Claire Elena Lucía Carmen Ingrid Marta Alice Sarah Emily Hannah".split(),
-    "John Peter Paul Thomas Michael David Daniel Pierre Jean Carlos Juan Hans Martin Robert William James".split(),
-    "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    "Иван Сергей Дмитрий Алексей Андрей Николай Михаил Владимир".split(),
+    """Anna Maria Laura Julia Sophie Emma Claire Elena Lucía Carmen Ingrid Marta Alice Sarah Emily Hannah Linda Mary Patricia
+    Jennifer Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Donna Michelle Carol
+    Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha
+    Katherine Catherine Christine Helen Rachel Carolyn Janet Diane Heather Julie Joyce Victoria Kelly Christina Joan Evelyn
+    Lauren Judith Olivia Martha Cheryl Megan Andrea Ann Anne Jane Jacqueline Teresa Gloria Theresa Sara Janice Judy
+    Charlotte Isabella Amelia Chloe Lucy Eleanor Zoe Fiona Marie Nathalie Isabelle Sylvie Françoise Monique
+    Valérie Céline Aurélie Camille Léa Manon Chantal Brigitte Hélène Élodie Amélie Juliette Louise Mathilde Margaux Inès Sabine
+    Petra Monika Ursula Renate Helga Karin Gisela Katharina Susanne Claudia Birgit Heike Anja Silke Kerstin Katja Nadine Lena
+    Leonie Johanna Greta Frieda Heidi Jutta Angelika Gabriele Martina Stefanie Carla Ana Isabel Pilar Dolores Cristina Paula
+    Lucia Sofía Sofia Beatriz Rocío Raquel Mónica Silvia Montserrat Alba Irene Inés Yolanda Nuria Francesca Giulia Chiara
+    Priya Fatima Aisha Yuki Mei""".split(),
+    """John Peter Paul Thomas Michael David Daniel Pierre Jean Carlos Juan Hans Martin Robert William James Richard Joseph
+    Charles Christopher Matthew Anthony Mark Donald Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason
+    Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick
+    Frank Raymond Jack Dennis Jerry Tyler Aaron Adam Henry Nathan Douglas Zachary Kyle Walter Ethan Jeremy Harold Keith Roger
+    Arthur Lawrence Sean Oliver Harry Simon Philip Ian Graham Boris Barack Joe Bill Bob Tom Jim Steve Mike Philippe Michel
+    François Jacques Nicolas Laurent Olivier Christophe Julien Antoine Guillaume Alain Bernard Gérard Frédéric Stéphane Sébastien
+    Mathieu Thierry Étienne Louis Henri Marcel René André Luc Marc Klaus Jürgen Wolfgang Dieter Manfred Uwe Günter Günther
+    Helmut Heinz Horst Gerhard Werner Karl Heinrich Stefan Andreas Matthias Markus Christian Sebastian Tobias Florian Felix
+    Lukas Jonas Maximilian Johannes Friedrich Otto Ulrich Bernd Ralf Jens Torsten Sven Kai José Antonio Manuel Francisco Javier
+    Miguel Ángel Alejandro Pedro Pablo Sergio Fernando Jorge Luis Alberto Álvaro Diego Rafael Raúl Enrique Ramón Andrés Iván
+    Óscar Rubén Ignacio Giovanni Marco Luca Giuseppe Mohammed Muhammad Ahmed Ali Omar Hiroshi Wei Raj""".split(),
+    """Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Анастасия Юлия Дарья Людмила Галина Марина Валентина
+    Нина Ксения Алина Полина""".split(),
+    """Иван Сергей Дмитрий Алексей Андрей Николай Михаил Владимир Александр Павел Пётр Виктор Юрий Олег Игорь Максим Евгений
+    Борис Константин Антон""".split(),
 ]
-#: Forms of address that mark the capitalised words after them as a person's name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Monsieur Madame Mme".split()
+ROW_OF = {name: names for names in GIVEN_NAMES for name in names}
+#: Common surnames that are hardly ever other words; each is a person's name, with a capitalised word before it.
+SURNAMES = set(
+    """Smith Johnson Williams Jones Davis Miller Wilson Anderson Thompson Robinson Harris Lewis Campbell Mitchell Roberts
+    Phillips Evans Edwards Collins Stewart Morris Murphy Peterson Richardson Watson Hughes Sanders Jenkins Patterson Simmons
+    Henderson Hamilton Sullivan Wallace O'Brien O'Connor O'Neill McDonald Patel Nguyen Singh Khan Müller Schmidt Schulz Schulze
+    Hoffmann Schäfer Meyer Meier Maier Mayer Krüger Hartmann Schmitt Schmitz Lehmann Köhler Herrmann Dupont Durand Dubois Moreau
+    Lefebvre Leroy Girard Bonnet Lambert Rousseau Fournier Morel Mercier García Garcia Rodríguez Rodriguez González Gonzalez
+    Fernández Fernandez López Lopez Martínez Martinez Sánchez Sanchez Pérez Perez Gómez Gomez Jiménez Ruiz Hernández Hernandez
+    Díaz Álvarez Muñoz Romero Gutiérrez Ramírez Torres Vázquez Иванов Иванова Петров Петрова Смирнов Смирнова Кузнецов Кузнецова
+    Попов Попова Соколов Соколова Новиков Новикова Морозов Морозова Волков Волкова""".split()
+)
+#: Capitalised words that begin sentences, or stand before a name without being a part of it.
+NO_NAMES = set(
+    """The A An And But Or If When While As In On At By For From To Of With After Before Since Then That This These Those He She
+    It We They You His Her Our Their My Is Was Are Were Has Had Did Does Do Will Would Can Could Not No Yes So Yet Also Both Only
+    Even Dear Hello Hi Who What Where Why How Yesterday Today Tomorrow Later However Der Die Das Den Dem Des Ein Eine Und Aber Oder
+    Wenn Als Wie Wo Was Wer In Im Am An Auf Bei Mit Von Vom Zu Zum Nach Vor Für Er Sie Es Wir Ihr Ich Ist War Hat Auch Gestern Heute
+    Liebe Lieber Hallo Le La Les Un Une Et Mais Ou Où Si Quand Comme Dans Sur À Au Aux De Du Pour Par Avec Après Avant Il Elle On Nous
+    Vous Ils Elles Je Est Cher Chère Bonjour El Los Las Una Y O Pero Cuando Como En Con Sin Por Para Según Tras Él Ella Yo Es Querido
+    Querida Hola И А Но В На С От По Для Он Она Я Мы Вы Когда Как""".split()
+)
+#: Forms of address that mark the capitalised words after them as a person's name, and words that introduce one.
+TITLES = (
+    "Mr Mrs Ms Miss Mx Dr Prof Professor Doctor Sir Madam Lady Lord Judge Senator President Captain Herr Herrn Frau Doktor "
+    "Señor Señora Señorita Sr Sra Srta Don Doña Monsieur Madame Mademoiselle Mme Mlle Docteur Professeur Signor Signora Господин Госпожа"
+).split()
+INTRODUCTIONS = (
+    "my name is|mein name ist|ich hei(?:ß|ss)e|je m['’]appelle|mon nom est|me llamo|mi nombre es|меня зовут|mi chiamo|signed by|"
+    "(?:author|auteur|autor|autora|patient|patientin|paciente|contact|ansprechpartner):"
+)
+INTRODUCING = set("name heiße heisse appelle nom llamo nombre зовут chiamo signed author auteur autor autora".split()) | set(
+    "patient patientin paciente contact ansprechpartner".split()
+)
 #: Sets of letters that replace each other, one row for each script, kind and case.
 LETTERS = [
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ",
@@ -35,8 +89,16 @@ LETTERS = [
 CLASS_OF = {c: s for s in LETTERS for c in s}
 HEX = "0123456789abcdef"
 
-_name = "|".join(n for names in GIVEN_NAMES for n in names)
-_capital = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_A-ZА-ЯΑ-Ω]+"
+_upper = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+#: A capitalised word, a name of such words joined by hyphens, and what may stand between the names of one person.
+_word = rf"(?:[{_upper}]['’])?[{_upper}][^\W\d_]+"
+_full = rf"{_word}(?:-{_word})*\b"
+_link = rf"[ \n](?:(?:von|van|de|del|della|di|da|du|la|le|der|den|zu|zur|dos|bin|ibn|al) ){{0,3}}(?:[{_upper}]\. ?){{0,2}}"
+NAME_WORD, NAME = re.compile(rf"(?<!\w){_word}"), re.compile(rf"(?<!\w){_full}")
+NAMES = re.compile(rf"(?<!\w){_full}(?:{_link}{_full})*")
+INTRODUCED = re.compile(
+    rf"(?<!\w)(?:(?:(?:{'|'.join(TITLES)})\b\.? |M\. )+|(?i:{INTRODUCTIONS}) )(?P<name>{_full}(?:{_link}{_full})?)"
+)
 #: What may stand between two digits of a phone number, and dates that look like one with a leading 0.
 _gap = r"\)?(?: ?[./-] ?|[ \xa0\u202f])?\(?(?:0\) ?)?"
 _date = r"\d\d[ /-]\d\d[ /-](?:19|20)\d\d(?!\d)|\d\d[/-]\d\d[/-]\d\d(?![/-]?\d)"
@@ -55,13 +117,13 @@ KINDS = {
     r"|(?<!\d[ -])(?:[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[6-9]\d[ .-]\d{3}(?:[ .-]\d\d){2})(?![ -]\d| ?[€$£%])"
     rf"|(?i:\b(?:t[eé]l(?:[eé](?:f|ph)on\w*)?|phone|fax|mobile?|m[oó]vil|handy|portable|call)\b)[.:]{{0,2}} ?"
     rf"(?P<dialled>\(?\d(?:{_gap}\d){{5,14}}))(?![\w]|\.\d)",
-    "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? (?P<titled>{_capital}(?: {_capital})?)|(?P<named>(?:{_name}) {_capital}))\b",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 #: What a line must hold to be searched: a digit or @, else one of these words somewhere in its text.
 SIGNS, WORDS = re.compile(r"[@\d]"), re.compile(r"\w+")
 CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "akia", "asia", "sk-", "ghp_")
-PERSON_MARKS = {*TITLES, *(n for names in GIVEN_NAMES for n in names)}
+_marks = {w for name in (*ROW_OF, *SURNAMES) for w in WORDS.findall(name) if len(w) > 1}
+PERSON_MARKS = {*TITLES, "M", *INTRODUCING, *(w.capitalize() for w in INTRODUCING), *_marks, *(w.upper() for w in _marks)}
 
 
 class Surrogates:
@@ -160,12 +222,19 @@ class Surrogates:
         return code + self.respelled(text[len(code) :], "phone")
 
     def person(self, text: str) -> str:
-        """A known given name becomes another of its gender and script; other names are respelled."""
-        out = []
-        for word in text.split(" "):
-            names = next((n for n in GIVEN_NAMES if word in n), None)
-            out.append(names[self.moved(names.index(word), len(names), names[0])] if names else self.respelled(word, "name"))
-        return " ".join(out)
+        """Each word of a name by itself, so that it is the same alone and beside others; particles like "von" stay."""
+        return re.sub(r"(?:[^\W\d_]['’])?[^\W\d_]+", lambda m: m[0] if m[0].islower() else self._name_word(m[0]), text)
+
+    def _name_word(self, word: str) -> str:
+        """A known given name becomes another of its gender and script; other words are respelled, never as a known one."""
+        if _plain(word) != word:
+            return self._name_word(_plain(word)).upper()
+        if names := ROW_OF.get(word):
+            return names[self.moved(names.index(word), len(names), names[0])]
+        new = self.respelled(word, "name")
+        while new in ROW_OF:
+            new = self.respelled(new, "name")
+        return new
 
     def replace(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         """The text with surrogates, and (kind, start, end) of each in the new text.
@@ -173,25 +242,78 @@ class Surrogates:
         Raises if two different values of a kind would share a surrogate.
         """
         lower = text.lower()
-        marked = any(w in lower for w in CUES) or not PERSON_MARKS.isdisjoint(WORDS.findall(text))
-        origin: dict[tuple[str, str], str] = {}
-        out, spans, size = [], [], 0
+        marked = any(w in lower for w in CUES)
+        places, begin = [], 0
         for line in text.split("\n"):
-            end = 0
             for found in ENTITY.finditer(line) if marked or SIGNS.search(line) else ():
                 kind = next(k for k in KINDS if found[k] is not None)
-                part = next((p for p in ("value", "dialled", "titled", "named") if found[p] is not None), kind)
-                value = found[part]
-                new = getattr(self, kind)(value)
-                if origin.setdefault((kind, new), value) != value:
-                    raise ValueError(f"two values of kind {kind} share a surrogate")
-                out += [line[end : found.start(part)], new]
-                size += found.start(part) - end + len(new)
-                spans.append((kind, size - len(new), size))
-                end = found.end(part)
-            out += [line[end:], "\n"]
-            size += len(line) - end + 1
-        return "".join(out[:-1]), spans
+                part = next((p for p in ("value", "dialled") if found[p] is not None), kind)
+                places.append((begin + found.start(part), begin + found.end(part), kind))
+            begin += len(line) + 1
+        if not PERSON_MARKS.isdisjoint(WORDS.findall(text)):
+            places = _with_people(text, places)
+        origin: dict[tuple[str, str], str] = {}
+        out, spans, size, end = [], [], 0, 0
+        for start, stop, kind in places:
+            value = text[start:stop]
+            new = getattr(self, kind)(value)
+            if origin.setdefault((kind, new), value) != value:
+                raise ValueError(f"two values of kind {kind} share a surrogate")
+            out += [text[end:start], new]
+            size += start - end + len(new)
+            spans.append((kind, size - len(new), size))
+            end = stop
+        return "".join([*out, text[end:]]), spans
+
+
+def _plain(word: str) -> str:
+    """A word in capitals as it is written elsewhere; other words, and those that would not turn back, stay."""
+    plain = word.title() if len(word) > 1 and word.isupper() else word
+    return plain if plain.upper() == word else word
+
+
+def _people(text: str) -> list[tuple[int, int]]:
+    """Start and end of each name that a form of address, an introduction, a given name or a surname gives away."""
+    found = [m.span("name") for m in INTRODUCED.finditer(text)]
+    for run in NAMES.finditer(text):
+        names = [(_plain(m[0]), *m.span()) for m in NAME.finditer(text, *run.span())]
+        n = 0
+        while n < len(names):
+            last = n
+            if names[n][0].split("-")[0] in ROW_OF:
+                while last + 1 < len(names) and names[last + 1][0] in ROW_OF:
+                    last += 1
+                if last + 1 < len(names) and names[last + 1][0] not in NO_NAMES:
+                    last += 1
+            elif n + 1 < len(names) and names[n + 1][0] in SURNAMES and names[n][0] not in NO_NAMES and names[n][0] not in TITLES:
+                last += 1
+            is_person = last > n or names[n][0] in SURNAMES
+            while is_person and last + 1 < len(names) and names[last + 1][0] in SURNAMES:
+                last += 1
+            if is_person:
+                found.append((names[n][1], names[last][2]))
+            n = last + 1
+    return found
+
+
+def _with_people(text: str, places: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """``places`` with those of people's names, and of each word of these names wherever the text repeats it."""
+    people = _people(text)
+    if not people:
+        return places
+    known = {_plain(m[0]) for start, end in people for m in NAME_WORD.finditer(text, start, end)}
+    for m in NAME_WORD.finditer(text):
+        word = _plain(m[0])
+        if word in known:
+            people.append(m.span())
+        elif word[-1] in "sS" and word[:-1] in known:  # a genitive or plural
+            people.append((m.start(), m.end() - 1))
+    out, end = [], 0
+    for start, stop, kind in sorted([*places, *((a, b, "person") for a, b in people)], key=lambda p: (p[0], p[2] == "person", -p[1])):
+        if start >= end:
+            out.append((start, stop, kind))
+            end = stop
+    return out
 
 
 def _luhn(text: str) -> int:

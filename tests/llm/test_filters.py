@@ -103,6 +103,31 @@ def test_surrogates_are_distinct_consistent_and_typed():
     assert len({s.email(f"user.{i:02}@x1.org") for i in range(100)}) == 100
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate():
+    """The people are made up for the test."""
+    s = surrogates.Surrogates(b"key")
+    texts = {
+        "Linda Johnson left. Linda is back, and so is Johnson.": "Linda Johnson",
+        "Smith's car: Dr Smith came, SMITH left.": "Smith",
+        "Anna Meier kam. Meiers Haus, Annas Auto, Anna, Meier.": "Anna Meier",
+        "Ich heiße Xaver Knoll. Knoll, Xaver.": "Xaver Knoll",
+        "Jean-Pierre Dupont et M. DUPONT, dit Pierre.": "Jean Pierre Dupont",
+        "Maria von der Leyen; Leyen.\nWhen Leyen spoke": "Maria Leyen",
+        "Anna\nKowalski wrote. Kowalski": "Anna Kowalski",
+        "Иван Петров и Петров": "Иван Петров",
+    }
+    for text, names in texts.items():
+        expected = text
+        for name in names.split():
+            new = s.person(name)
+            expected = expected.replace(name, f"<{new}>").replace(name.upper(), f"<{new.upper()}>")
+        new, spans = s.replace(text)
+        assert new == re.sub("[<>]", "", expected), text
+        assert {k for k, *_ in spans} == {"person"}
+    for text in ["The End of Paris. New York Times", "When Dr. no. 5 came"]:
+        assert s.replace(text) == (text, [])
+
+
 def test_phone_layouts_of_each_language():
     """The numbers are made up for the test."""
     numbers = {
