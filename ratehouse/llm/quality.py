@@ -1,15 +1,19 @@
 """Quality rules whose cutoffs are chosen so that few good documents are rejected.
 
 Counts of a text give four ratios, and a document fails where a ratio exceeds its
-cutoff. Cutoffs are tried on labelled documents, apart for each language: one is
-allowed if an exact binomial test shows, after correction for all tests made, that it
-rejects at most a stated share of good documents; the strictest allowed one is used.
-Without enough labelled documents nothing is rejected. Everything is built from
-DataFrame functions.
+cutoff. Whole sets of cutoffs are tried on labelled documents, apart for each language,
+in a fixed order from lenient to strict: a set is allowed if an exact binomial test shows
+that it rejects at most a stated share of good documents, and the last one before the
+first failure is used. As each set rejects all that the one before it does, this order
+needs no correction for the number of sets, only for that of languages. Without enough
+labelled documents nothing is rejected. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,12 @@ CUTOFFS = {
     "line_copies": [0.005, 0.01, 0.02, 0.03, 0.05, 0.1],
     "repeat_ratio": [0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45],
 }
+#: From lenient to strict, each set tightens (or adds) one cutoff of the set before it, each ratio in turn.
+CUTOFF_SETS: list[dict[str, float]] = []
+for _step in range(1, max(map(len, CUTOFFS.values())) + 1):
+    for _name, _cuts in CUTOFFS.items():
+        if _step <= len(_cuts):
+            CUTOFF_SETS.append({**(CUTOFF_SETS[-1] if CUTOFF_SETS else {}), _name: _cuts[-_step]})
 MAX_FALSE_REJECTION, ERROR_RATE = 0.02, 0.05
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 BROADCAST_ROWS = 10_000
@@ -98,7 +108,7 @@ def _ratios() -> dict:
 def allowed_cutoffs(
     counted: DataFrame, labels: DataFrame, max_false: float = MAX_FALSE_REJECTION, error: float = ERROR_RATE
 ) -> DataFrame:
-    """The strictest allowed cutoff of each ratio by language: lang, then a column for each ratio (null: none).
+    """The strictest allowed set of cutoffs by language: lang, then a column for each ratio (null: none).
 
     ``counted`` has doc_id, lang and the counts; ``labels`` has doc_id and quality (1 is
     good; ids with conflicting labels are left out). With probability ``1 - error``, no
@@ -106,22 +116,24 @@ def allowed_cutoffs(
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     holdout = counted.where(~F.col("base_failed")).join(good, "doc_id", "left_semi")
-    tests = [(name, cut) for name, cuts in CUTOFFS.items() for cut in cuts]
     ratios = _ratios()
     rejected = F.array(
         *(
-            F.struct(F.lit(n).alias("ratio"), F.lit(c).alias("cutoff"), F.count_if(ratios[n] > c).alias("k"))
-            for n, c in tests
+            F.struct(
+                F.lit(i).alias("nth"),
+                F.count_if(reduce(or_, (ratios[name] > cut for name, cut in cuts.items()))).alias("k"),
+                *(F.lit(cuts.get(name)).cast("double").alias(name) for name in CUTOFFS),
+            )
+            for i, cuts in enumerate(CUTOFF_SETS)
         )
     )
-    tried = holdout.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), rejected.alias("tests"))
-    tried = frozen(tried)
-    corrected = error / max(1, len(tests) * tried.count())
-    tried = tried.select("lang", "n", F.inline("tests")).withColumn("p", F.lit(max_false / len(CUTOFFS)))
+    tried = frozen(holdout.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), rejected.alias("tests")))
+    corrected = error / max(1, tried.count())
+    tried = tried.select("lang", "n", F.inline("tests")).withColumn("p", F.lit(max_false))
+    # Rejections only grow along the order, so all sets before an allowed one are allowed too.
     allowed = tried.where("k < n * p").where(_binomial_tail() <= corrected)
-    return allowed.groupBy("lang").agg(
-        *(F.min(F.when(F.col("ratio") == name, F.col("cutoff"))).alias(name) for name in CUTOFFS)
-    )
+    strictest = allowed.groupBy("lang").agg(F.max_by(F.struct(*CUTOFFS), "nth").alias("cuts"))
+    return strictest.select("lang", "cuts.*")
 
 
 def _binomial_tail():

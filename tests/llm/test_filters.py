@@ -75,6 +75,18 @@ def test_cutoffs_spare_good_documents(spark):
     assert unlabelled.where("kept").count() == 5200
 
 
+def test_few_labels_of_a_language_are_enough(spark):
+    """250 good labels in each of four languages reject documents full of signs there; 100 do not."""
+    schema = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
+    for n_good, n_kept in [(250, 250), (100, 120)]:
+        size = n_good + 20
+        rows = [(size * k + i, lang, 100, 480, 0 if i < n_good else 90, 0, 0, False) for k, lang in enumerate("abcd") for i in range(size)]
+        labels = spark.createDataFrame([(r[0], int(r[4] == 0)) for r in rows], "doc_id long, quality int")
+        counted = spark.createDataFrame(rows, schema)
+        kept = quality.with_verdict(counted, quality.allowed_cutoffs(counted, labels)).where("kept").groupBy("lang").count()
+        assert {r["lang"]: r["count"] for r in kept.collect()} == dict.fromkeys("abcd", n_kept)
+
+
 def test_licence_notices(spark, documents):
     texts = [
         "Some text.\nLicensed under the Apache License, Version 2.0.", "released under the mit license!", None, "",
