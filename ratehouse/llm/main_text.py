@@ -43,6 +43,8 @@ CLOSED_BY = {
     "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}, "head": {"body"},
 }
 REGIONS = {"article", "main"}
+#: Elements that can hold a whole article; quotes, lists, tables and the like are only parts of one.
+CONTAINERS = {"body", "center", "div", "html", "section", "td"}
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
@@ -134,12 +136,12 @@ def main_text(html: str) -> str:
 
 
 def _region(held: Counter, names: list[str], total: int) -> int | None:
-    """The marked article with most running text, else the innermost element with nine tenths of all running text."""
+    """The marked article with most running text, else the innermost container with all running text."""
     marked = [n for n in held if names[n] in REGIONS]
     articles = [n for n in marked if names[n] == "article"] or marked
     if articles:
         return max(articles, key=lambda n: (held[n], -n))
-    return max((n for n in held if held[n] >= 0.9 * total and names[n] in BLOCKS - {"p"}), default=None)
+    return max((n for n in held if held[n] == total and names[n] in CONTAINERS), default=None)
 
 
 def extract_main_text(html: Column) -> Column:

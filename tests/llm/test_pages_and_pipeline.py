@@ -26,6 +26,19 @@ def test_page_without_marked_article():
     assert main_text(page).endswith("\nEnd.") and "x" not in main_text(page).split("\n")[0][:1]
 
 
+def test_nothing_beside_the_longest_part_is_dropped():
+    """One part holds nearly all of the text, and the title, introduction and end beside it stay."""
+    text = "Running text of some length. " * 40
+    parts = {
+        "blockquote": f"<p>{text}</p><p>{text}</p>", "pre": text, "ul": f"<li>{text}</li><li>{text}</li>", "section": f"<p>{text}</p>",
+        "table": f"<tr><td>{text}</td></tr><tr><td>{text}</td></tr>", "div": f"<p>{text}</p><p>{text}</p>",
+    }
+    for tag, part in parts.items():
+        page = f"<body><div id='menu'><a>x</a></div><div><h1>Title</h1><p>An introduction.</p><{tag}>{part}</{tag}><p>The end of it.</p></div>"
+        lines = main_text(page).split("\n")
+        assert (lines[:2], lines[-1]) == (["Title", "An introduction."], "The end of it."), tag
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p>a<p>b<script>x", "<<>>", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame([(p,) for p in pages], "html string").select(extract_main_text(F.col("html"))).collect()
