@@ -32,12 +32,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. Of rows that share its id, one stays."""
-    found = near_texts.near_duplicate_classes(docs)
-    dropped = written(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    if dropped.count() <= near_texts.BROADCAST_DOCS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    Each row counts by itself, so of a row that occurs twice one stays, and of two texts
+    that share an id each stays unless it repeats another row's text.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_texts.near_duplicate_classes(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = written(groups.groupBy("component_id").agg(first).select("first._row"), "near-duplicates-kept")
+    if kept.count() <= near_texts.BROADCAST_DOCS:
+        kept = F.broadcast(kept)
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ def test_odd_pages(spark):
     assert [r[0] for r in rows][:4] == ["", "", "plain", "a\nb"] and rows[5][0] == "deep"
 
 
+def test_near_duplicates_go_by_row(spark):
+    """Repeated rows, and an id with two texts of which one copies another document."""
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd")
+    rows = [(9, a), (1, a), (5, a), (5, b), (7, c), (7, c), (8, d), (None, d)]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(1, a), (5, b), (7, c), (8, d)]
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     kept = docs.count()
