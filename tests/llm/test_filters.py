@@ -115,6 +115,25 @@ def test_surrogates_are_distinct_consistent_and_typed():
     assert len({s.email(f"user.{i:02}@x1.org") for i in range(100)}) == 100
 
 
+def test_related_licences_are_told_apart():
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    full = licences.full_texts()
+    texts = [
+        ("GPL-2.0", header.format("General Public License", "2")), ("GPL-3.0", header.format("General Public License", "3")),
+        ("AGPL-3.0", header.format("Affero General Public License", "3")), ("LGPL-3.0", header.format("Lesser General Public License", "3")),
+        ("LGPL-2.1", header.format("Lesser General Public License", "2.1")),
+        ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"), ("CC-BY-NC-ND-3.0", "Licensed under CC BY-NC-ND 3.0"),
+        ("BSD-2-Clause", licences._BSD + licences._BSD_END), ("ISC", licences._ISC), *full,
+    ]
+    scan = licences.LicenceScan(licences.TEMPLATES + full)
+    for name, text in texts:
+        assert [n for n, *_ in scan.find(f"Some words before.\n{text}\nAnd some after.")] == [name]
+    assert scan.find("Licensed under the Apache License, Version 1.1") == []
+
+
 def test_every_mention_of_a_name_gets_the_same_surrogate():
     """The people are made up for the test."""
     s = surrogates.Surrogates(b"key")
