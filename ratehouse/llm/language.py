@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 256
@@ -104,23 +104,28 @@ class ByteConvNet:
 def train_language_model(labelled: DataFrame, max_rows: int = 4000, max_languages: int = 200) -> ByteConvNet | None:
     """Fit a network on at most ``max_rows`` rows of ``labelled`` (text, lang), about as many of each language.
 
-    Rows are drawn by a hash of their text, and one excerpt of each is used. The
+    Copies of a text in one language count once. Rows are drawn by a hash of their text,
+    the bound holds for each language by itself, and one excerpt of each row is used. The
     most frequent ``max_languages`` languages are learned. None without usable rows.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    distinct = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     counts = {r["lang"]: r["count"] for r in sizes.limit(max_languages).collect()}
     if not counts:
         return None
-    share = max_rows / len(counts)
-    cut = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, share / n))))
+    share = max(1, max_rows // len(counts))
+    aim = share + 4 * share**0.5  # so that chance hardly ever leaves a language short of its share
+    cut = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, aim / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     begin = F.pmod(F.xxhash64("text", F.lit("excerpt")), F.greatest(F.length("text") - EXCERPT, F.lit(1)))
     rows = (
         known.where(draw < F.element_at(cut, F.col("lang")) * (1 << 30))
         .select("lang", F.substring("text", begin.cast("int") + 1, F.lit(EXCERPT)).alias("text"), draw.alias("draw"))
+        .distinct()
+        .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
+        .where(F.col("nth") <= share)
         .orderBy("draw", "lang", "text")
-        .limit(max_rows)
         .collect()
     )
     if not rows:

@@ -32,6 +32,14 @@ def test_texts_without_letters_are_undetermined(spark, documents):
     assert documents(["a"]).select(language.language_of(F.col("text"), None).alias("f")).first()["f"]["lang"] == "und"
 
 
+def test_copies_do_not_crowd_out_a_language(documents):
+    """One text that is drawn first and occurs very often leaves the other languages their rows."""
+    copied = "the same words again and again 3290"  # its hash is among the smallest
+    texts = [copied] * 3000 + [f"und so weiter bis {chr(97 + i)}" for i in range(20)]
+    model = language.train_language_model(documents(texts, ["en"] * 3000 + ["de"] * 20), max_rows=10)
+    assert model.languages == ["de", "en"]
+
+
 def _counts(text):
     words = WORD.findall(text or "")
     windows = list(zip(words, words[1:], words[2:]))
