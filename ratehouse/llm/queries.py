@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm import language, licences, main_text, merge_tree, near_texts, near_vectors, packing, quality, surrogates
-from ratehouse.llm import token_store, word_tokens
-from ratehouse.llm.storage import written
+from ratehouse.llm import divergence, fill_middle, language, licences, main_text, merge_tree, near_texts, near_vectors
+from ratehouse.llm import packing, quality, shards, surrogates, token_store, word_tokens
+from ratehouse.llm.storage import new_folder, written
 
 BYTE_TOKENIZER, WORD_TOKENIZER, BYTE_RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
 TEXT_END, PIECE_END, SEQUENCE = 2, 0, 2048
+SHARDS = 16
 #: Key of the surrogates where the session sets none; production runs set their own secret.
 SURROGATE_KEY_CONF, DEFAULT_KEY = "ratehouse.surrogate.key", "ratehouse"
 
@@ -113,3 +114,31 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page and its length."""
     pages = _table(spark, tables, "pages").select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the word use of each source is from the other sources of its language, and its own typical terms."""
+    return divergence.source_divergence(_table(spark, tables, "documents"))
+
+
+def document_fill_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with check sums of the new text and of the restored one."""
+    found = fill_middle.check_sums(_table(spark, tables, "documents"))
+    return found.withColumnsRenamed({"n_units": "n", "new_sha256": "output_sha256"})
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents to 16 shards of nearly equal bytes and list, as read back, each document's place."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    dimensions = [shards.leading_letters(F.col("lang")), F.octet_length("text")]
+    folder = new_folder(spark, "document-shards")
+    shards.write_shards(docs, shards.plan_shards(docs, dimensions, SHARDS), dimensions, folder)
+    return shards.read_shards(spark, folder, docs.schema).select(
+        "doc_id",
+        shards.text_bytes().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
