@@ -28,6 +28,13 @@ TASKS_PER_SHARD, TASK_BYTES = 4, 256_000_000
 BROADCAST_ROWS = 100_000
 
 
+def _numbers(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small table of numbers, written into the plan; ``schema`` names columns and types."""
+    columns = [c.split() for c in schema.split(", ")]
+    values = ", ".join("(" + ", ".join(f"cast({v!r} as {kind})" for v, (_, kind) in zip(row, columns)) + ")" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(name for name, _ in columns)})")
+
+
 @dataclass
 class Split:
     """Rows of ``node`` whose key of dimension ``dim`` is above ``cut`` go to node 2n + 1, the others to 2n."""
@@ -67,11 +74,11 @@ def text_bytes() -> Column:
 
 
 def grow(rows: DataFrame, n_dims: int, shards: int) -> Tree:
-    """The tree over ``rows`` (keys, size) whose leaves hold at most about a ``shards``-th of all bytes each."""
-    spark, rows = rows.sparkSession, rows.withColumn("node", F.lit(1).cast("bigint"))
+    """The tree over ``rows`` (node 1, keys, size) whose leaves hold at most about a ``shards``-th of all bytes each."""
+    spark = rows.sparkSession
     widest, tree, leaves, parts, total = None, [], [], {1: shards}, 0
     while parts:
-        open_nodes = spark.createDataFrame(list(parts.items()), "node long, parts long")
+        open_nodes = _numbers(spark, "node bigint, parts bigint", list(parts.items()))
         of_level = rows.join(F.broadcast(open_nodes), "node")
         ends = [f(F.col("keys")[d]).alias(f"{f.__name__}_{d}") for d in range(n_dims) for f in (F.min, F.max)]
         found = of_level.groupBy("node", "parts").agg(F.sum("size").alias("size"), *ends).collect()
@@ -101,7 +108,7 @@ def _medians(rows: DataFrame, searched: list[tuple]) -> list[Split]:
     done, before = [], {node: 0 for node, *_ in searched}
     while searched:
         ranges = [(n, d, low, max(1, -(-(high - low + 1) // RANGES)), float(goal - before[n])) for n, d, low, high, goal in searched]
-        wanted = rows.sparkSession.createDataFrame(ranges, "node long, dim int, low long, width long, goal double")
+        wanted = _numbers(rows.sparkSession, "node bigint, dim int, low bigint, width bigint, goal double", ranges)
         key = F.get("keys", F.col("dim"))
         inside = rows.select("node", "keys", "size").join(F.broadcast(wanted), "node").withColumn("key", key)
         nth = F.expr("(key - low) div width")
@@ -127,7 +134,10 @@ def _medians(rows: DataFrame, searched: list[tuple]) -> list[Split]:
 
 def descend(rows: DataFrame, splits: list[Split]) -> DataFrame:
     """``rows`` (node, keys, ...) moved from split nodes to their halves. There are fewer splits than shards."""
-    table = rows.sparkSession.createDataFrame([(s.node, s.dim, s.cut) for s in splits], "node long, dim int, cut long")
+    if splits[0].node == 1:
+        root = splits[0]
+        return rows.withColumn("node", 2 + (F.col("keys")[root.dim] > root.cut).cast("bigint"))
+    table = _numbers(rows.sparkSession, "node bigint, dim int, cut bigint", [(s.node, s.dim, s.cut) for s in splits])
     lower = F.col("node") * 2 + (F.get("keys", F.col("dim")) > F.col("cut")).cast("int")
     moved = rows.join(F.broadcast(table), "node", "left").withColumn("node", F.coalesce(lower, "node"))
     return moved.select(*rows.columns)
@@ -135,7 +145,8 @@ def descend(rows: DataFrame, splits: list[Split]) -> DataFrame:
 
 def plan_shards(docs: DataFrame, dimensions: list[Column], shards: int) -> Tree:
     """The tree for ``docs`` (doc_id, text and the columns of the dimensions)."""
-    rows = written(docs.select(row_keys(dimensions).alias("keys"), text_bytes().alias("size")), "document-keys")
+    root = F.lit(1).cast("bigint").alias("node")
+    rows = written(docs.select(root, row_keys(dimensions).alias("keys"), text_bytes().alias("size")), "document-keys")
     return grow(rows, len(dimensions), shards)
 
 
@@ -154,7 +165,7 @@ def write_shards(docs: DataFrame, tree: Tree, dimensions: list[Column], path: st
     )
     for splits in tree.levels:
         placed = descend(placed, splits)
-    numbers = docs.sparkSession.createDataFrame(list(tree.leaves.items()), "node long, shard int")
+    numbers = _numbers(docs.sparkSession, "node bigint, shard int", list(tree.leaves.items()))
     tasks = max(TASKS_PER_SHARD, tree.size // len(tree.leaves) // TASK_BYTES + 1)
     task = F.pmod(F.col("keys")[0], F.lit(tasks))
     spread = placed.join(F.broadcast(numbers), "node").repartition(tasks * len(tree.leaves), "shard", task)
