@@ -24,6 +24,8 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 #: Place of the part that each sign begins in the original text.
 PLACE = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 UNITS_IN_PIECE = 8192
+#: Text that a task sorts at once.
+TASK_BYTES = 32_000_000
 
 
 class Rules(NamedTuple):
@@ -90,12 +92,12 @@ def _row(key: tuple) -> int:
     return key[0]
 
 
-def new_text_pieces(docs: DataFrame, rules: Rules = Rules(), partitions: int | None = None) -> RDD:
+def new_text_pieces(docs: DataFrame, rules: Rules = Rules()) -> RDD:
     """The new texts of ``docs`` (doc_id, text) as ((row, place), header or piece), those of a row together and in order.
 
     ``docs`` must be a stored table, whose rows come in the same order if a task is
     repeated: rows are told apart by their place, so ids may be null or occur twice.
-    Null texts count as empty. ``partitions`` defaults to twice the number of input splits.
+    Null texts count as empty. Partitions are as many as keep each small enough to be sorted in memory.
     """
 
     def emit(rows: Iterator) -> Iterator[tuple]:
@@ -104,8 +106,9 @@ def new_text_pieces(docs: DataFrame, rules: Rules = Rules(), partitions: int | N
             for place, piece in enumerate(cut(doc_id, bytes(text), rules)):
                 yield (task + i, place), piece
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     read = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary")).rdd
-    return read.mapPartitions(emit).repartitionAndSortWithinPartitions(partitions or 2 * max(1, read.getNumPartitions()), _row)
+    return read.mapPartitions(emit).repartitionAndSortWithinPartitions(size // TASK_BYTES + 1, _row)
 
 
 def new_texts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
