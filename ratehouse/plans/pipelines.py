@@ -180,13 +180,13 @@ def load_initial(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED, n_users:
         wh.write(r, "view_count", star.view_count)
         wh.write(r, "fact_movie", star.facts, partition_by=["date_id"], max_of=["fact_id"])
         facts = wh.read_version("fact_movie", r.run_id)
-        _check_facts(wh, r, facts)
+        check_facts(wh, r, facts)
         return ""
 
     return _run(wh, run, "Initial Data Load", steps)
 
 
-def _check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
+def check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
     """Primary and foreign keys of the new fact rows against the dimensions as of this run (one job)."""
     pk = check_primary_key(new_facts, "fact_id").select(
         F.lit("fact_id").alias("column"), F.col("fact_id").alias("value"), F.col("n_rows").alias("n_facts")
@@ -305,7 +305,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
             lambda: add_genres(r, stg_t),
             lambda: extend_calendar(r),
         )
-        _check_facts(wh, r, wh.read_version("fact_movie", r.run_id))
+        check_facts(wh, r, wh.read_version("fact_movie", r.run_id))
         return ""
 
     return _run(wh, run, "Daily Data Load", steps)
@@ -331,22 +331,24 @@ def batches_to_run(schedule: DataFrame, published: set[int], attempted: set[int]
 
 
 def replay_schedule(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Run the initial load and every daily load in schedule order, resuming after a stop.
+    """The initial load and every daily load in schedule order, resuming after a stop.
 
-    Returns the run log. Failed daily batches are recorded and skipped; nothing
-    can follow a failed initial load, so its error is raised.
+    A warehouse without an initial load gets the whole schedule in one pass; one that has
+    some loads gets the rest load by load. Returns the run log. Failed daily batches are
+    recorded and skipped; nothing can follow a failed initial load, so its error is raised.
     """
+    from ratehouse.plans.replay import load_whole_schedule
+
     log = wh.current_rows()
     published = {int(r["batch_id"]) for r in log if r["status"] == "success" and r["batch_id"] is not None}
     attempted = {int(r["batch_id"]) for r in log if r["batch_id"] is not None}
     plan = [int(r["batch_id"]) for r in batches_to_run(feeds.schedule, published, attempted).orderBy("batch_id").collect()]
+    if plan and plan[0] == 0:
+        load_whole_schedule(wh, feeds, seed)
+        return wh.run_log()
     for b in plan:
         try:
-            if b == 0:
-                load_initial(wh, feeds, seed)
-            else:
-                load_daily(wh, feeds, b, seed)
+            load_daily(wh, feeds, b, seed)
         except Exception:
-            if b == 0:
-                raise
+            continue
     return wh.run_log()

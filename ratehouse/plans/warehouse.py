@@ -149,21 +149,29 @@ class Warehouse:
 
     def finish(self, run: Run, status: str, subject: str, body: str) -> None:
         """Append the run's row; for a successful run this publishes every table it wrote."""
-        row = (
-            run.run_id,
-            self._next_seq(),
-            run.pipeline,
-            run.batch_id,
-            run.as_of,
-            status,
-            subject,
-            body,
-            dict(run.tables) if status == "success" else {},
-            dict(run.row_counts),
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        )
-        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.parquet(
-            f"{self.run_log_path}/entry={run.run_id}"
+        self.finish_together([(run, status, subject, body)])
+
+    def finish_together(self, runs: list[tuple[Run, str, str, str]]) -> None:
+        """Append the rows (run, status, subject, body) of several runs in order, all or none."""
+        now, first = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._next_seq()
+        rows = [
+            (
+                run.run_id,
+                first + i,
+                run.pipeline,
+                run.batch_id,
+                run.as_of,
+                status,
+                subject,
+                body,
+                dict(run.tables) if status == "success" else {},
+                dict(run.row_counts),
+                now,
+            )
+            for i, (run, status, subject, body) in enumerate(runs)
+        ]
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{self.run_log_path}/entry={runs[-1][0].run_id}"
         )
         self._log_rows = None
 

@@ -16,6 +16,7 @@ from ratehouse.functions.dates import CALENDAR_END
 from ratehouse.plans import dimensions as dims
 from ratehouse.plans import reports
 from ratehouse.plans import staging as stg
+from ratehouse.plans.history import LoadHistory, title_names
 from ratehouse.plans.star import InitialStar
 from ratehouse.plans.staging import Feeds
 
@@ -357,6 +358,48 @@ def title_changes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.title_changes(Feeds(spark, tables_dir))
 
 
+# --- load history -----------------------------------------------------------
+
+
+def compact_fact_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of all load dates as one row for each unchanged stretch of dates; written as fact_history."""
+    facts = LoadHistory.of(Feeds(spark, tables_dir)).compact_facts()
+    wh, run = _publish(spark, tables_dir, "compact_fact_snapshots", {"fact_history": facts})
+    return wh.read_version("fact_history", run.run_id)
+
+
+def rating_changes_between_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings that a pair had on the load date before and no longer has; also writes how many pairs changed by date."""
+    history = LoadHistory.of(Feeds(spark, tables_dir))
+    wh, run = _publish(spark, tables_dir, "rating_changes_between_loads", {"rating_changes": history.rating_changes()})
+    changes = wh.read_version("rating_changes", run.run_id)
+    changed = changes.groupBy("date_id").agg(F.count_distinct("user_id", "movie_id").alias("n_changed"))
+    counts = history.pairs_per_date().join(changed, "date_id", "left").fillna(0, ["n_changed"])
+    _publish(spark, tables_dir, "rating_changes_between_loads", {"rating_change_counts": counts})
+    return changes
+
+
+def tier_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewer counts summed over the facts of each load date and subscription tier."""
+    return LoadHistory.of(Feeds(spark, tables_dir)).tier_views()
+
+
+def title_rename_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name that a title id has held in staging, with the batch that set it."""
+    feeds = Feeds(spark, tables_dir)
+    return title_names(stg.title_merge_input(feeds), feeds.schedule.select("batch_id", "as_of"), stg.failed_title_batches(feeds))
+
+
+def reconcile_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of landed rows by feed, batch and outcome; lines that no load took go to quarantine with the outcome."""
+    from ratehouse.plans.reconcile import line_outcomes, outcome_counts, unloaded_lines
+
+    feeds = Feeds(spark, tables_dir)
+    outcomes = line_outcomes(feeds, LoadHistory.of(feeds))
+    _publish(spark, tables_dir, "reconcile_landed_lines", {"quarantine_landed_lines": unloaded_lines(outcomes)})
+    return outcome_counts(outcomes)
+
+
 # --- approximate and sampled ------------------------------------------------
 
 
@@ -544,8 +587,8 @@ def load_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_rows_per_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts, distinct raters and distinct titles per load date after the whole schedule."""
-    return reports.fact_rows_per_load_date(_schedule_warehouse(spark, tables_dir).read("fact_movie"))
+    """Facts, distinct raters and distinct titles per load date after the whole schedule, from the load history."""
+    return LoadHistory.of(Feeds(spark, tables_dir)).facts_per_date().orderBy("date_id")
 
 
 def reports_after_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
