@@ -64,15 +64,12 @@ def is_int32_text(c):
     return F.coalesce(c.rlike(r"^-?[0-9]+\z") & c.try_cast("int").isNotNull(), F.lit(False))
 
 
-DECIMAL_TEXT = r"^-?([0-9]*)(?:\.([0-9]*))?\z"
+DECIMAL_TEXT = r"^-?0*[0-9](\.[0-9]{1,2})?\z"
 
 
 def is_decimal_3_2_text(c):
-    """A decimal of at most three digits in all, at most two of them after the point (``'10.00'`` fails)."""
-    whole = F.regexp_extract(c, DECIMAL_TEXT, 1)
-    frac = F.regexp_extract(c, DECIMAL_TEXT, 2)
-    digits = F.length(whole) + F.length(frac)
-    return F.coalesce(c.rlike(DECIMAL_TEXT) & (digits >= 1) & (digits <= 3) & (F.length(frac) <= 2), F.lit(False))
+    """A decimal from -9.99 to 9.99 with at most two digits after the point (``'10.0'`` fails)."""
+    return F.coalesce(c.rlike(DECIMAL_TEXT), F.lit(False))
 
 
 def longer_than(c, n: int):

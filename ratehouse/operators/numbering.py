@@ -59,3 +59,25 @@ def number_rows(
         .withColumn(id_col, (F.col("_offset") + position + 1).cast("bigint"))
         .drop("_part", "_mid", "_offset")
     )
+
+
+def number_by_batch(df: DataFrame, order: Sequence[Column], added: Column, id_col: str) -> tuple[DataFrame, dict[int, int]]:
+    """The rows ``added`` with keys as batch after batch would give them, and how many each batch added.
+
+    A batch (column ``batch_id``) numbers all its rows in ``order``, after the greatest key
+    so far, and then leaves some out, so keys have gaps. Here all rows of all batches are
+    numbered in one order, and each batch's numbers move down by what earlier batches left free at their end.
+    """
+    numbered = number_rows(df.withColumn("_added", added), [F.col("batch_id").asc(), *order], "_number")
+    is_added = F.col("_added")
+    ends = numbered.groupBy("batch_id").agg(
+        F.max("_number").alias("last"), F.max(F.when(is_added, F.col("_number"))).alias("last_added"), F.count_if(is_added).alias("n")
+    )
+    # One row for each batch that has rows.
+    moved, counts, free, before = {}, {}, 0, 0
+    for r in sorted(ends.collect(), key=lambda r: r["batch_id"]):
+        moved[int(r["batch_id"])], counts[int(r["batch_id"])] = free, r["n"]
+        free += r["last"] - (r["last_added"] or before)
+        before = r["last"]
+    shift = F.array(*(F.lit(moved.get(b, 0)).cast("bigint") for b in range(max(moved, default=0) + 1)))[F.col("batch_id").cast("int")]
+    return numbered.where(is_added).withColumn(id_col, F.col("_number") - shift).drop("_added", "_number"), counts

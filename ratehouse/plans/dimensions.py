@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import CALENDAR_END, CALENDAR_START, calendar_rows, date_series
@@ -22,7 +22,7 @@ from ratehouse.functions.draws import (
 )
 from ratehouse.functions.ids import id_as_int
 from ratehouse.operators.checks import LoadCheckError, require_no_rows
-from ratehouse.operators.numbering import number_rows
+from ratehouse.operators.numbering import number_by_batch, number_rows
 from ratehouse.plans.staging import (
     RATING_KEY,
     TITLE_KEY,
@@ -149,39 +149,34 @@ def build_dim_genre_counted(titles: DataFrame) -> tuple[DataFrame, int]:
     return numbered.select(F.col("genre_id").cast("int"), "genre_name"), n
 
 
-def genre_first_batches(feeds: Feeds, upto: int | None = None) -> DataFrame:
-    """Each genre value staged after ``upto`` with the first successful batch that staged it.
+def genres_by_batch(lines: DataFrame, batches: list[int]) -> DataFrame:
+    """The genre dimension after ``batches``, the successful ones, given their title lines.
 
-    A merge writes the source genre into every row it touches, so a genre is
-    first staged by the first successful batch with a line carrying it.
+    Each batch numbers all genre strings then staged in binary order (NULL first), after
+    the greatest key so far, and adds those that are new. So keys have gaps. A title's
+    genres are staged from the batch that brought them to the one that updates the title.
     """
-    lines = title_merge_input(feeds, upto)
-    failed = sorted(failed_title_batches(feeds, upto))
-    if failed:
-        lines = lines.where(~F.col("batch_id").isin(failed))
-    return lines.groupBy("genre").agg(F.min("batch_id").alias("first_batch"))
-
+    later = Window.partitionBy(*TITLE_KEY).orderBy("batch_id").rangeBetween(1, Window.unboundedFollowing)
+    held = lines.select(*TITLE_KEY, "batch_id", "genre").distinct()
+    held = held.select("genre", F.col("batch_id").alias("since"), F.min("batch_id").over(later).alias("until"))
+    first = held.groupBy("genre").agg(F.min("since").alias("first"))
+    adding = [b for b in batches if b in {int(r[0]) for r in first.select("first").distinct().collect()}]
+    listed = F.filter(
+        F.array(*(F.lit(b).cast("bigint") for b in adding)).cast("array<bigint>"),
+        lambda b: (b >= F.col("since")) & (b < F.coalesce("until", b + 1)),
+    )
+    staged = held.select("genre", F.explode(listed).alias("batch_id")).distinct()
+    known = first.select(F.col("genre").alias("_genre"), "first")
+    staged = staged.join(known, F.col("genre").eqNullSafe(F.col("_genre"))).drop("_genre")
+    numbered, _ = number_by_batch(staged, [F.col("genre").asc_nulls_first()], F.col("batch_id") == F.col("first"), "genre_id")
+    return numbered.select(F.col("genre_id").cast("int"), F.col("genre").alias("genre_name"))
 
-def extend_dim_genre(feeds: Feeds, initial: DataFrame, upto: int | None = None) -> DataFrame:
-    """Initial genres plus genres first staged by daily batches, numbered after the current maximum.
 
-    New genres are numbered by batch, then in binary order with NULL first;
-    a NULL genre matches a NULL genre already in the dimension.
-    """
-    max_key = initial.agg(F.coalesce(F.max("genre_id"), F.lit(0))).collect()[0][0]
-    new = (
-        genre_first_batches(feeds, upto)
-        .where(F.col("first_batch") > 0)
-        .join(initial.select(F.col("genre_name").alias("_known")), F.col("genre").eqNullSafe(F.col("_known")), "left_anti")
-        .select("first_batch", F.col("genre").alias("genre_name"))
-    )
-    numbered = number_rows(
-        new,
-        [F.col("first_batch").asc(), F.col("genre_name").asc_nulls_first()],
-        "genre_id",
-        start=int(max_key),
-    )
-    return initial.unionByName(numbered.select(F.col("genre_id").cast("int"), "genre_name"))
+def extend_dim_genre(feeds: Feeds, upto: int | None = None) -> DataFrame:
+    """Genre dimension after the daily extensions up to ``upto``; see :func:`genres_by_batch`."""
+    failed = failed_title_batches(feeds, upto)
+    lines = title_merge_input(feeds, upto).where(~F.col("batch_id").isin(sorted(failed)) if failed else F.lit(True))
+    return genres_by_batch(lines, [b for b in sorted(feeds.schedule_rows) if b not in failed])
 
 
 # --- titles -----------------------------------------------------------------
@@ -292,7 +287,7 @@ __all__ = [
     "extend_dim_genre",
     "extend_dim_movie",
     "extend_dim_user",
-    "genre_first_batches",
+    "genres_by_batch",
     "latest_load_date",
     "staged_rating_keys",
     "user_rows",

@@ -10,7 +10,7 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.operators.checks import bound_violations, is_decimal_3_2_text, is_int32_text, longer_than
@@ -94,9 +94,9 @@ def title_key_conflicts(feeds: Feeds) -> DataFrame:
 NAME_MAX, GENRE_MAX, TYPE_MAX, ID_MAX = 255, 255, 50, 255
 
 
-def feed_bounds(title_feed: DataFrame, rating_feed: DataFrame) -> DataFrame:
-    """Title and rating feed values that do not fit the typed warehouse columns, one row per line and column."""
-    title_rules = [
+def title_bounds() -> list[tuple[str, Column]]:
+    """Columns of a title line, each with the condition that its value does not fit the typed table."""
+    return [
         ("name", longer_than(F.col("name"), NAME_MAX)),
         ("genre", longer_than(F.col("genre"), GENRE_MAX)),
         ("type", longer_than(F.col("type"), TYPE_MAX)),
@@ -107,13 +107,17 @@ def feed_bounds(title_feed: DataFrame, rating_feed: DataFrame) -> DataFrame:
         ),
         ("members", F.col("members").isNotNull() & ~is_int32_text(F.col("members"))),
     ]
+
+
+def feed_bounds(title_feed: DataFrame, rating_feed: DataFrame) -> DataFrame:
+    """Title and rating feed values that do not fit the typed warehouse columns, one row per line and column."""
     rating_rules = [
         ("user_id", longer_than(F.col("user_id"), ID_MAX)),
         ("anime_id", longer_than(F.col("anime_id"), ID_MAX)),
     ]
     t = distinct_lines(title_feed.select(*LINE_KEY, "name", "genre", "type", "episodes", "rating", "members"))
     r = distinct_lines(rating_feed.select(*LINE_KEY, "user_id", "anime_id"))
-    return bound_violations(t.withColumn("source", F.lit("title")), title_rules).unionByName(
+    return bound_violations(t.withColumn("source", F.lit("title")), title_bounds()).unionByName(
         bound_violations(r.withColumn("source", F.lit("rating")), rating_rules)
     )
 

@@ -255,14 +255,12 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
 
     def add_genres(r: Run, stg_t: DataFrame) -> None:
         known = wh.read("dim_genre").select(F.col("genre_name").alias("_k"))
-        new_genres = (
-            stg_t.select(F.col("genre").alias("genre_name"))
-            .distinct()
-            .join(known, F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
-        )
         highest = int(wh.stat("dim_genre.max_genre_id") or 0)
-        numbered = number_rows(new_genres, [F.col("genre_name").asc_nulls_first()], "genre_id", start=highest)
-        wh.write(r, "dim_genre", numbered.select(F.col("genre_id").cast("int"), "genre_name"), max_of=["genre_id"])
+        staged = stg_t.select(F.col("genre").alias("genre_name")).distinct()
+        # Known strings use up their numbers too, so keys have gaps.
+        numbered = number_rows(staged, [F.col("genre_name").asc_nulls_first()], "genre_id", start=highest)
+        new_genres = numbered.join(known, F.col("genre_name").eqNullSafe(F.col("_k")), "left_anti")
+        wh.write(r, "dim_genre", new_genres.select(F.col("genre_id").cast("int"), "genre_name"), max_of=["genre_id"])
 
     def extend_calendar(r: Run) -> None:
         end_key = wh.stat("dim_date.max_date_id")

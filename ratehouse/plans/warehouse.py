@@ -50,7 +50,12 @@ RUN_LOG_SCHEMA = T.StructType(
 
 # Tables whose versions add rows to earlier ones instead of replacing them: a
 # daily load writes only its new facts and new dimension rows.
-APPEND_TABLES = {"fact_movie", "quarantine_ratings", "quarantine_titles", "dim_user", "dim_movie", "dim_genre", "dim_date"}
+APPEND_TABLES = {"fact_movie", "quarantine_ratings", "quarantine_titles", "dim_user", "dim_movie", "dim_genre", "dim_date", "quarantine_lines"}
+
+
+def with_audit_column(df: DataFrame) -> DataFrame:
+    """``df`` with a load stamp ``last_updated``, NULL in every row if it has none yet."""
+    return df if "last_updated" in df.columns else df.withColumn("last_updated", F.lit(None).cast("timestamp_ntz"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -194,6 +199,8 @@ class Warehouse:
         ``<table>`` and ``<table>.max_<column>``.
         """
         schema = TABLES.get(table)
+        if schema and "last_updated" in schema.names:
+            df = with_audit_column(df)
         keep = [F.col(f.name).cast(f.dataType) for f in schema.fields] if schema else [F.col(c) for c in df.columns]
         out = df.select(*keep, *([F.col(refuse_if)] if refuse_if else []))
         obs = Observation(f"{table}_{run.run_id}")

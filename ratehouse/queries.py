@@ -147,8 +147,7 @@ def extend_dim_user(spark: SparkSession, tables_dir: str, batch: int | None = No
 
 def extend_dim_genre(spark: SparkSession, tables_dir: str, batch: int | None = None) -> DataFrame:
     """Genre dimension after the daily extensions up to ``batch``."""
-    star = _star(spark, tables_dir)
-    return dims.extend_dim_genre(star.feeds, star.dim_genre, batch)
+    return dims.extend_dim_genre(Feeds(spark, tables_dir), batch)
 
 
 # --- facts and checks -------------------------------------------------------
@@ -400,6 +399,55 @@ def reconcile_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome_counts(outcomes)
 
 
+# --- typed titles, audiences, inbox loads ------------------------------------
+
+
+def load_typed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged titles as typed rows, written as dim_catalog; those that do not fit go to quarantine with the reason."""
+    from ratehouse.plans.catalog import typed_catalog
+
+    accepted, rejected = typed_catalog(stg.staged_titles(Feeds(spark, tables_dir)))
+    wh, run = _publish(spark, tables_dir, "load_typed_catalog", {"dim_catalog": accepted, "quarantine_catalog": rejected})
+    return wh.read_version("dim_catalog", run.run_id)
+
+
+def genre_trend_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, raters and mean score of each single genre by calendar week."""
+    from ratehouse.plans.audience import genre_trend
+
+    feeds = Feeds(spark, tables_dir)
+    return genre_trend(stg.rating_merge_input(feeds), stg.staged_titles(feeds))
+
+
+def rater_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raters of each starting week are active in every later week."""
+    from ratehouse.plans.audience import retention
+
+    feeds = Feeds(spark, tables_dir)
+    return retention(stg.rating_merge_input(feeds), feeds.schedule)
+
+
+def titles_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every staged title, the ten others that share its audience most."""
+    from ratehouse.plans.audience import common_audiences
+
+    feeds = Feeds(spark, tables_dir)
+    return common_audiences(stg.staged_ratings(feeds), stg.staged_titles(feeds))
+
+
+def load_daily_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the inbox folders on top of the initial load; returns the facts of the latest load date."""
+    from ratehouse.plans.inbox import load_inbox
+    from ratehouse.plans.pipelines import warehouse_for
+
+    wh = warehouse_for(spark, tables_dir, "inbox")
+    if not wh.successful_runs():
+        load_inbox(wh, Feeds(spark, tables_dir))
+    facts = wh.read("fact_movie")
+    latest = facts.agg(F.max("date_id")).first()[0]
+    return facts.where(F.col("date_id") == latest).select("user_id", "movie_id", "date_id", "rating", "view_count", "last_updated")
+
+
 # --- approximate and sampled ------------------------------------------------
 
 

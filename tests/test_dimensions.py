@@ -29,11 +29,12 @@ def test_extend_dim_movie_waits_for_one_name(spark):
 def test_extend_dim_genre_numbers_after_the_maximum(spark):
     tables = write_batches(
         spark,
-        titles={0: [t("1", "A", "Drama"), t("2", "B", None)], 1: [t("3", "C", "Sci-Fi"), t("4", "D", "Action")], 2: [t("5", "E", None)]},
+        titles={0: [t("1", "A", "Drama"), t("2", "B", None)], 1: [t("3", "C", "Sci-Fi"), t("4", "D", "Action")], 2: [t("3", "C", "Drama"), t("5", "E", "Zoo")]},
         ratings={0: [("1", "1", "5")]},
     )
     got = sorted(tuple(r) for r in Q.extend_dim_genre(spark, tables).collect())
-    assert got == [(1, None), (2, "Drama"), (3, "Action"), (4, "Sci-Fi")]
+    # Batch 1 numbers NULL, Action, Drama and Sci-Fi from 3 on; batch 2 NULL, Action, Drama and Zoo from 7 on.
+    assert got == [(1, None), (2, "Drama"), (4, "Action"), (6, "Sci-Fi"), (10, "Zoo")]
 
 
 def test_extend_dim_user_adds_new_raters(spark):
