@@ -45,7 +45,7 @@ from ratehouse.plans.staging import (
     full_load_titles,
 )
 from ratehouse.plans.star import InitialStar
-from ratehouse.plans.warehouse import Run, Warehouse
+from ratehouse.plans.warehouse import WHOLE_STAR, Run, Warehouse
 from ratehouse.session import WAREHOUSE_ROOT_CONF, warehouse_root
 from ratehouse.sources.feeds import TITLE_FIELDS, rating_rejects, title_rejects
 
@@ -79,7 +79,8 @@ def _counts(run: Run) -> str:
     return ", ".join(f"{t}={n}" for t, n in sorted(run.row_counts.items()))
 
 
-def _run(wh: Warehouse, run: Run, subject: str, steps) -> Run:
+def run_load(wh: Warehouse, run: Run, subject: str, steps) -> Run:
+    """Do ``steps(run)`` and publish its tables, or write the error to the run log, publish nothing and raise."""
     try:
         notes = steps(run) or ""
         wh.require_no_other_load(run)
@@ -121,14 +122,14 @@ def _write_rejects(wh: Warehouse, run: Run, feeds: Feeds, batch_id: int) -> None
 def load_staging_full(wh: Warehouse, feeds: Feeds) -> Run:
     """Replace both staging tables with the full batch's valid lines; quarantine invalid lines."""
     run = wh.start("load_staging_full", 0, feeds.batch_clock(0))
-    return _run(wh, run, "Data Load", lambda r: _write_staging(wh, r, feeds))
+    return run_load(wh, run, "Data Load", lambda r: _write_staging(wh, r, feeds))
 
 
 def load_staging_from_csv(wh: Warehouse, spark: SparkSession, ratings_path: str, titles_path: str, as_of) -> Run:
-    """Replace staging from CSV feed files: valid lines staged, invalid rating lines quarantined."""
+    """Replace staging from CSV feed files: valid lines staged, invalid ones quarantined."""
     from ratehouse.functions.ids import normalise_id, parse_score, score_is_blank
     from ratehouse.sources.csv_files import read_rating_csv, read_title_csv
-    from ratehouse.sources.feeds import rating_reject_reason
+    from ratehouse.sources.feeds import invalid_titles, rating_reject_reason
 
     run = wh.start("load_staging_csv", 0, as_of)
 
@@ -149,16 +150,17 @@ def load_staging_from_csv(wh: Warehouse, spark: SparkSession, ratings_path: str,
             "file_name", F.lit(None).cast("bigint").alias("line_no"), "user_id", "anime_id", "rating", reason.alias("reason")
         ).where(F.col("reason").isNotNull())
         wh.write(r, "quarantine_ratings", rejects)
-        titles = read_title_csv(spark, titles_path).select(
-            normalise_id(F.col("anime_id")).alias("anime_id"), *TITLE_FIELDS
-        )
+        raw_titles = read_title_csv(spark, titles_path).withColumn("line_no", F.lit(None).cast("bigint"))
+        # CSV rows have no line number, so equal rows of a file are not taken for copies of one line.
+        wh.write(r, "quarantine_titles", invalid_titles(raw_titles))
+        titles = raw_titles.select(normalise_id(F.col("anime_id")).alias("anime_id"), *TITLE_FIELDS)
         wh.write(
             r,
             "stg_catalog",
             titles.where(F.col("anime_id").isNotNull()).withColumn("last_updated", F.lit(None).cast("timestamp_ntz")),
         )
 
-    return _run(wh, run, "Data Load", steps)
+    return run_load(wh, run, "Data Load", steps)
 
 
 # --- initial star -----------------------------------------------------------
@@ -183,21 +185,17 @@ def load_initial(wh: Warehouse, feeds: Feeds, seed: int = DEFAULT_SEED, n_users:
         check_facts(wh, r, facts)
         return ""
 
-    return _run(wh, run, "Initial Data Load", steps)
+    return run_load(wh, run, "Initial Data Load", steps)
 
 
-def check_facts(wh: Warehouse, run: Run, new_facts: DataFrame) -> None:
-    """Primary and foreign keys of the new fact rows against the dimensions as of this run (one job)."""
+def check_facts(wh: Warehouse, run: Run, new_facts: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> None:
+    """Primary and foreign keys of the new fact rows against ``dimensions``, by default those as of this run (one job)."""
     pk = check_primary_key(new_facts, "fact_id").select(
         F.lit("fact_id").alias("column"), F.col("fact_id").alias("value"), F.col("n_rows").alias("n_facts")
     )
-    parents = {
-        "user_id": wh.current("dim_user", run),
-        "movie_id": wh.current("dim_movie", run),
-        "date_id": wh.current("dim_date", run),
-        "genre_id": wh.current("dim_genre", run),
-        "director_id": wh.current("dim_director", run),
-    }
+    parents = {}
+    for key, table in (("user_id", "dim_user"), ("movie_id", "dim_movie"), ("date_id", "dim_date"), ("genre_id", "dim_genre"), ("director_id", "dim_director")):
+        parents[key] = dimensions[table] if dimensions else wh.current(table, run)
     require_no_rows(pk.unionByName(check_foreign_keys(new_facts, parents)), "a fact key is repeated or has no dimension row")
 
 
@@ -219,7 +217,7 @@ def ensure_initial_load(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
 def _initial_count(wh: Warehouse, table: str) -> int:
     """Draw bound for daily loads: the size of a dimension at the initial load, fixed afterwards."""
     for r in wh.successful_runs():
-        if r["pipeline"] == "load_initial":
+        if r["pipeline"] in WHOLE_STAR:
             return int(r["row_counts"][table])
     raise LoadCheckError("no initial load has been published")
 
@@ -306,7 +304,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         check_facts(wh, r, wh.read_version("fact_movie", r.run_id))
         return ""
 
-    return _run(wh, run, "Daily Data Load", steps)
+    return run_load(wh, run, "Daily Data Load", steps)
 
 
 # --- schedule ---------------------------------------------------------------

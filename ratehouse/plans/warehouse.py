@@ -10,7 +10,7 @@ folders of the versions they need, so older versions are not even listed.
 No two runs write below the same folder, so loads cannot disturb each other's
 files; of loads that overlap, the one that finishes later is refused.
 
-A new initial load starts the warehouse afresh: versions published before it
+A new initial load, or a rebuilt star, starts the warehouse afresh: versions published before it
 no longer count.
 
 The run log is also the audit table of every load: pipeline, batch, clock,
@@ -53,6 +53,10 @@ RUN_LOG_SCHEMA = T.StructType(
 APPEND_TABLES = {"fact_movie", "quarantine_ratings", "quarantine_titles", "dim_user", "dim_movie", "dim_genre", "dim_date", "quarantine_lines"}
 
 
+# Pipelines that build every table anew.
+WHOLE_STAR = {"load_initial", "rebuild_star"}
+
+
 def with_audit_column(df: DataFrame) -> DataFrame:
     """``df`` with a load stamp ``last_updated``, NULL in every row if it has none yet."""
     return df if "last_updated" in df.columns else df.withColumn("last_updated", F.lit(None).cast("timestamp_ntz"))
@@ -120,9 +124,9 @@ class Warehouse:
         return self._log_rows
 
     def current_rows(self) -> list:
-        """Run-log rows since the latest successful initial load, which replaced everything before it."""
+        """Run-log rows since the latest successful load of a whole star, which replaced everything before it."""
         rows = self.log_rows()
-        starts = [i for i, r in enumerate(rows) if r["pipeline"] == "load_initial" and r["status"] == "success"]
+        starts = [i for i, r in enumerate(rows) if r["pipeline"] in WHOLE_STAR and r["status"] == "success"]
         return rows[starts[-1] :] if starts else rows
 
     def successful_runs(self) -> list:
@@ -243,6 +247,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self._versions(table, published if table in APPEND_TABLES else published[-1:])
 
+    def version(self, table: str) -> str:
+        """The run that wrote the latest published version of ``table``."""
+        found = [r["tables"][table] for r in self.successful_runs() if r["tables"] and table in r["tables"]]
+        if not found:
+            raise KeyError(f"table {table} has never been published")
+        return found[-1]
+
     def read_version(self, table: str, run_id: str) -> DataFrame:
         """Rows one run wrote to ``table``, published or not (a run reads back its own writes)."""
         return self._versions(table, [run_id])

@@ -97,13 +97,17 @@ def staged_titles_as_of_batch(spark: SparkSession, tables_dir: str, batch: int |
 
 
 def merge_rating_delta(spark: SparkSession, tables_dir: str, batch: int = 1) -> DataFrame:
-    """Staged ratings of the full reload with one daily batch merged in."""
-    return stg.staged_ratings(Feeds(spark, tables_dir), only=batch)
+    """Staged ratings of the full reload with one daily batch merged in, written as a new version."""
+    merged = stg.staged_ratings(Feeds(spark, tables_dir), only=batch)
+    wh, run = _publish(spark, tables_dir, "merge_rating_delta", {"stg_rating": merged})
+    return wh.read_version("stg_rating", run.run_id)
 
 
 def merge_title_delta(spark: SparkSession, tables_dir: str, batch: int = 1) -> DataFrame:
-    """Staged titles of the full reload with one daily batch merged in."""
-    return stg.staged_titles(Feeds(spark, tables_dir), only=batch)
+    """Staged titles of the full reload with one daily batch merged in, written as a new version."""
+    merged = stg.staged_titles(Feeds(spark, tables_dir), only=batch)
+    wh, run = _publish(spark, tables_dir, "merge_title_delta", {"stg_catalog": merged})
+    return wh.read_version("stg_catalog", run.run_id)
 
 
 def check_merge_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +136,9 @@ def extend_dim_date_through_as_of(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def build_view_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir).view_count
+    """Distinct raters of each title in the full load, written as view_count."""
+    wh, run = _publish(spark, tables_dir, "build_view_count", {"view_count": _star(spark, tables_dir).view_count})
+    return wh.read_version("view_count", run.run_id)
 
 
 def extend_dim_movie(spark: SparkSession, tables_dir: str, batch: int | None = None) -> DataFrame:
@@ -246,8 +252,11 @@ def approx_unique_users_by_genre(spark: SparkSession, tables_dir: str) -> DataFr
 # --- feed quality and activity ----------------------------------------------
 
 
-def _publish(spark: SparkSession, tables_dir: str, job: str, tables: dict[str, DataFrame], partition_by=None):
-    """Write ``tables`` as one published run of a standalone warehouse for ``job``; returns the run."""
+def _publish(spark: SparkSession, tables_dir: str, job: str, tables: dict[str, DataFrame], partition_by=None, check=None):
+    """Write ``tables`` as one run of a standalone warehouse for ``job``; returns both.
+
+    ``check(wh, run)`` may look at what was written; if it raises, nothing is published.
+    """
     from ratehouse.plans.pipelines import warehouse_for
 
     wh = warehouse_for(spark, tables_dir, job)
@@ -255,6 +264,8 @@ def _publish(spark: SparkSession, tables_dir: str, job: str, tables: dict[str, D
     try:
         for name, df in tables.items():
             wh.write(run, name, df, partition_by=(partition_by or {}).get(name))
+        if check:
+            check(wh, run)
     except Exception as exc:
         wh.finish(run, "failure", f"{job} failed", f"Error: {exc}")
         raise
@@ -435,6 +446,22 @@ def titles_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common_audiences(stg.staged_ratings(feeds), stg.staged_titles(feeds))
 
 
+def rebuild_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage all merged ratings and titles, rebuild the star from these tables and return its facts; none if the rebuild fails."""
+    from ratehouse.operators.checks import LoadCheckError
+    from ratehouse.plans.pipelines import warehouse_for
+    from ratehouse.plans.rebuild import rebuild_star
+
+    feeds = Feeds(spark, tables_dir)
+    _publish(spark, tables_dir, "rebuild_star", {"stg_rating": stg.staged_ratings(feeds), "stg_catalog": stg.staged_titles(feeds)})
+    wh = warehouse_for(spark, tables_dir, "rebuild_star")
+    try:
+        run = rebuild_star(wh, feeds.table("directors"), feeds.batch_clock(feeds.last_batch()))
+    except LoadCheckError:
+        return wh.read("fact_movie").limit(0)
+    return wh.read_version("fact_movie", run.run_id)
+
+
 def load_daily_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the inbox folders on top of the initial load; returns the facts of the latest load date."""
     from ratehouse.plans.inbox import load_inbox
@@ -525,22 +552,20 @@ def build_dim_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_initial_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First fact snapshot, checked for primary and foreign keys, written partitioned by date."""
-    from ratehouse.operators.checks import check_foreign_keys, check_primary_key, require_no_rows
+    """First fact snapshot, written partitioned by date and published once its keys are checked."""
+    from ratehouse.plans.pipelines import check_facts
 
     star = _star(spark, tables_dir)
-    wh, run = _publish(spark, tables_dir, "build_initial_facts", {"fact_movie": star.facts}, {"fact_movie": ["date_id"]})
-    facts = wh.read_version("fact_movie", run.run_id)
-    require_no_rows(check_primary_key(facts, "fact_id"), "fact_id is NULL or repeated")
-    parents = {
-        "user_id": star.dim_user,
-        "movie_id": star.dim_movie,
-        "date_id": star.dim_date,
-        "genre_id": star.dim_genre,
-        "director_id": star.dim_director,
-    }
-    require_no_rows(check_foreign_keys(facts, parents), "a fact key has no dimension row")
-    return facts
+    dimensions = {t: getattr(star, t) for t in ("dim_user", "dim_movie", "dim_date", "dim_genre", "dim_director")}
+    wh, run = _publish(
+        spark,
+        tables_dir,
+        "build_initial_facts",
+        {"fact_movie": star.facts},
+        {"fact_movie": ["date_id"]},
+        lambda wh, run: check_facts(wh, run, wh.read_version("fact_movie", run.run_id), dimensions),
+    )
+    return wh.read_version("fact_movie", run.run_id)
 
 
 def create_warehouse_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,10 +122,15 @@ def rating_rejects(feed: DataFrame) -> DataFrame:
 TITLE_FIELDS = ["name", "genre", "type", "episodes", "rating", "members"]
 
 
+def invalid_titles(lines: DataFrame) -> DataFrame:
+    """Title lines with an invalid or NULL id, and the reason."""
+    rejected = lines.where(~F.coalesce(id_is_valid(F.col("anime_id")), F.lit(False)))
+    return rejected.select("file_name", "line_no", "anime_id", *TITLE_FIELDS, F.lit("anime_id").alias("reason"))
+
+
 def title_rejects(feed: DataFrame) -> DataFrame:
     """Distinct title lines with an invalid or NULL id, and the reason."""
-    rejected = feed.where(~F.coalesce(id_is_valid(F.col("anime_id")), F.lit(False)))
-    return distinct_lines(rejected.select("file_name", "line_no", "anime_id", *TITLE_FIELDS, F.lit("anime_id").alias("reason")))
+    return distinct_lines(invalid_titles(feed))
 
 
 TITLE_OUTPUT = ["batch_id", "as_of", "file_name", "line_no", "anime_id", *TITLE_FIELDS, "landed_at"]

@@ -45,10 +45,11 @@ def test_crlf_ratings_read_like_lf(spark):
 def test_staging_from_files(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-"))
     run = load_staging_from_csv(
-        wh, spark, _write(RATINGS, "r.csv", "\r\n"), _write(TITLES, "t.csv"), dt.datetime(2024, 12, 1)
+        wh, spark, _write(RATINGS, "r.csv", "\r\n"), _write(TITLES + "x9,Bad,Drama,TV,1,5.00,1\n", "t.csv"), dt.datetime(2024, 12, 1)
     )
     staged = sorted((tuple(r) for r in wh.read_version("stg_rating", run.run_id).collect()), key=str)
     assert len(staged) == 9 and ("3", "10", None, None) in staged
     rejected = [(r["user_id"], r["reason"]) for r in wh.read_version("quarantine_ratings", run.run_id).collect()]
     assert rejected == [("07", "rating")]
     assert wh.read_version("stg_catalog", run.run_id).count() == 4
+    assert [(r["anime_id"], r["name"], r["reason"]) for r in wh.read_version("quarantine_titles", run.run_id).collect()] == [("x9", "Bad", "anime_id")]
