@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -223,9 +224,15 @@ class LicenceScan:
 def _apart(found: list[tuple]) -> list[tuple]:
     """The matches that overlap none before them in the list."""
     kept: list[tuple] = []
+    # Kept matches lie apart, so only the two next to a new one can overlap it.
+    starts: list[int] = []
+    ends: list[int] = []
     for match in found:
-        if all(match[2] < k[1] or k[2] < match[1] for k in kept):
+        i = bisect_right(starts, match[1])
+        if (i == 0 or ends[i - 1] < match[1]) and (i == len(starts) or match[2] < starts[i]):
             kept.append(match)
+            starts.insert(i, match[1])
+            ends.insert(i, match[2])
     return kept
 
 
