@@ -126,6 +126,9 @@ _marks = {w for name in (*ROW_OF, *SURNAMES) for w in WORDS.findall(name) if len
 PERSON_MARKS = {*TITLES, "M", *INTRODUCING, *(w.capitalize() for w in INTRODUCING), *_marks, *(w.upper() for w in _marks)}
 
 
+LONGEST_PART = 256
+
+
 class Surrogates:
     """Keyed replacements; equal keys give equal replacements everywhere."""
 
@@ -158,7 +161,17 @@ class Surrogates:
         return self._cipher((self._cipher(value, size, tweak, False) + 1) % size, size, tweak, True)
 
     def respelled(self, text: str, tweak: str, sets: dict[str, str] = CLASS_OF) -> str:
-        """``text`` with each letter and digit replaced within its set; all else stays."""
+        """``text`` with each letter and digit replaced within its set; all else stays.
+
+        A long text is replaced in parts. Each depends on those before it, so different texts stay different.
+        """
+        if len(text) > LONGEST_PART:
+            parts, before = [], hashlib.sha256()
+            for i in range(0, len(text), LONGEST_PART):
+                part = text[i : i + LONGEST_PART]
+                parts.append(self.respelled(part, f"{tweak}|{before.hexdigest()}", sets))
+                before.update(part.encode())
+            return "".join(parts)
         classes = [sets.get(c) for c in text]
         value, size = 0, 1
         for c, letters in zip(text, classes):

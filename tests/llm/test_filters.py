@@ -190,3 +190,14 @@ def test_surrogates_leave_other_text_alone(spark, documents):
     rows = documents(texts).select(new.alias("n")).collect()
     assert [r["n"]["text"] for r in rows[:3]] == texts[:3] and [len(r["n"]["entities"]) for r in rows] == [0, 0, 0, 1]
     assert "hunter2hunter2" not in rows[3]["n"]["text"]
+
+
+def test_very_long_secrets_are_replaced_in_parts():
+    s = surrogates.Surrogates(b"key")
+    value = "aB3" * 333_333  # made up for the test
+    text, found = s.replace(f"token={value} and token={value}x and {'m' * 20_000}@example.org")
+    new = [text[a:b] for _, a, b in found]
+    assert [len(x) for x in new] == [len(value), len(value) + 1, 20_012]
+    assert new[0] != value and new[1] != value + "x" and new[0] != new[1]
+    other = s.replace(f"token={value[:-1]}4")[0]
+    assert other[6:-1][:256] == new[0][:256] and other[6:] != new[0]
