@@ -19,16 +19,21 @@ LEAST_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language the model knows; those without letters, and unclear ones, go."""
     model = language.train_language_model(docs)
-    found = docs.withColumn("_found", language.language_of(F.col("text"), model))
-    clear = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(clear).select(*docs.columns)
+    # Here and below, the documents' columns lie in a struct, so that none clashes with a new one.
+    found = docs.select(F.struct("*").alias("doc")).withColumn("found", language.language_of(F.col("doc.text"), model))
+    clear = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(clear).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs from the labelled ones among them."""
-    counted = written(quality.with_counts(docs), "counted-documents")
+    judged = ["doc_id", "text", "lang"]
+    others = [c for c in docs.columns if c not in judged]
+    own = docs.select(*judged, F.struct(*(others or judged[:1])).alias("others"))
+    counted = written(quality.with_counts(own), "counted-documents")
     cutoffs = quality.allowed_cutoffs(counted.drop("text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_verdict(counted, cutoffs).where("kept").select(*docs.columns)
+    kept = quality.with_verdict(counted, cutoffs).where("kept")
+    return kept.select(*(F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +42,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Each row counts by itself, so of a row that occurs twice one stays, and of two texts
     that share an id each stays unless it repeats another row's text.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = near_texts.near_duplicate_classes(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = written(groups.groupBy("component_id").agg(first).select("first._row"), "near-duplicates-kept")
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    found = near_texts.near_duplicate_classes(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = written(groups.groupBy("component_id").agg(first).select("first.row"), "near-duplicates-kept")
     if kept.count() <= near_texts.BROADCAST_DOCS:
         kept = F.broadcast(kept)
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
