@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ratehouse.llm import licences
 from ratehouse.llm.main_text import extract_main_text, main_text
 
 
@@ -63,3 +64,49 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
         kept = docs.count()
     pieces = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert pieces.select("doc_id").distinct().count() == kept
+
+
+EXTRA = ["kept", "n_words", "_lang", "_words", "row", "found", "base_failed", "others"]
+
+
+def test_pipeline_keeps_columns_that_share_a_name_with_its_own(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    docs = docs.select("*", *(F.concat(F.lit(f"{c} of "), F.col("doc_id").cast("string")).alias(c) for c in EXTRA))
+    plain = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, plain = (stage(spark, d, f"{data_dir}/sf0.001") for d in (docs, plain))
+    rows = docs.collect()
+    assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in plain.select("doc_id").collect()}
+    assert rows and all(r[c] == f"{c} of {r['doc_id']}" for r in rows for c in EXTRA)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(rows)
+
+
+def test_pipeline_stages_accept_an_empty_table(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, f"{data_dir}/sf0.001").count() == 0
+
+
+PARAGRAPH = "This sentence is running text that a reader came for, and it goes on for a good while. " * 3
+
+
+def test_vague_marks_do_not_remove_articles():
+    widgets = "".join(f'<div class="elementor-widget"><p>{i} {PARAGRAPH}</p></div>' for i in range(5))
+    menu = '<ul class="menu"><li><a>Home</a></li></ul>'
+    assert main_text(f"<body>{menu}{widgets}</body>").count("running text") == 15
+    form = f'<body><form action="/page"><input type="hidden">{menu}<h1>Title</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></form></body>'
+    assert main_text(form) == "\n".join(["Title", PARAGRAPH.strip(), PARAGRAPH.strip()])
+    page = (
+        f'<article><div class="article-header"><h1>Title</h1></div><p>{PARAGRAPH}</p><section id="related-work"><p>Others.</p></section>'
+        f'<p>{PARAGRAPH}</p><form><label>Your address</label></form><div class="related-posts"><a>More</a></div></article>'
+    )
+    assert main_text(page) == "\n".join(["Title", PARAGRAPH.strip(), "Others.", PARAGRAPH.strip()])
+
+
+def test_deeply_nested_pages_take_seconds():
+    assert main_text("<div>text in it " * 100_000).count("text in it") == 100_000
+
+
+def test_many_licence_notices_take_seconds():
+    found = licences.LicenceScan(licences.TEMPLATES).find("All rights reserved. " * 100_000)
+    assert all(a[3] <= b[2] for a, b in zip(found, found[1:]))
