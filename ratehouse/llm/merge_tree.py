@@ -19,13 +19,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.word_tokens import CACHED_WORDS, WORD
+from ratehouse.llm.word_tokens import WORD, WordCache
 
 #: The split pattern of the rank files: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts that are no longer than this are encoded and decoded in one step.
 LEAF_BYTES, LEAF_TOKENS = 8, 512
-SHORT, KNOWN_PARTS = 12, 200_000
+SHORT, KNOWN_PARTS = 12, 100_000
 
 
 class MergeTree:
@@ -38,18 +38,16 @@ class MergeTree:
         self.windows: dict[bytes, list[bytes]] = {}
         self.halves: dict[bytes, list[bytes]] = {}
         self.packed = {b: np.array([i], "<u4").tobytes() for b, i in ranks.items()}
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.cache = WordCache()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache, self.older = {}, self.cache
-        cache, words = self.cache, WORD.findall(text)
-        for word in words:
-            if word not in cache:
-                cache[word] = self.older.get(word) or self._encode_word(word)
-        return b"".join(map(cache.__getitem__, words))
+        words = WORD.findall(text)
+        new = {word: self._encode_word(word) for word in self.cache.unseen(set(words))}
+        self.cache.add(new)
+        ids = b"".join(map(self.cache.newer.__getitem__, words))
+        self.cache.drop_long(new)
+        return ids
 
     def _encode_word(self, word: str) -> bytes:
         packed, out = self.packed, []
@@ -131,30 +129,18 @@ def merge_tree(rank_lines: bytes) -> MergeTree:
     return MergeTree({base64.b64decode(token): int(rank) for token, rank in rows})
 
 
-def encoder(spark: SparkSession, rank_lines: bytes):
-    """A column function from text to binary ids; null counts as an empty text."""
+def coder(spark: SparkSession, rank_lines: bytes):
+    """A column function from text to its binary ids and the bytes decoded from them; null counts as an empty text."""
     shipped = spark.sparkContext.broadcast(rank_lines)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tree = merge_tree(shipped.value)
         for texts in batches:
-            yield pd.Series([tree.encode(t or "") for t in texts], dtype=object)
+            ids = [tree.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [tree.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]})
 
-    return encode
-
-
-def decoder(spark: SparkSession, rank_lines: bytes):
-    """A column function from binary ids to the bytes they stand for."""
-    shipped = spark.sparkContext.broadcast(rank_lines)
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = merge_tree(shipped.value)
-        for encoded in batches:
-            yield pd.Series([tree.decode(np.frombuffer(x, "<u4").tolist()) for x in encoded], dtype=object)
-
-    return decode
+    return code
 
 
 def id_count(ids: Column | str) -> Column:

@@ -75,10 +75,8 @@ def pack(docs: DataFrame) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document by byte-level BPE; check sums of the ids and of the decoded bytes."""
-    ranks = merge_tree.read_ranks(_tokenizer_file(BYTE_RANKS))
-    encode, decode = merge_tree.encoder(spark, ranks), merge_tree.decoder(spark, ranks)
-    coded = _table(spark, tables, "documents").select("doc_id", encode("text").alias("ids"))
-    return coded.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+    code = merge_tree.coder(spark, merge_tree.read_ranks(_tokenizer_file(BYTE_RANKS)))
+    return _table(spark, tables, "documents").select("doc_id", code("text").alias("coded")).select("doc_id", "coded.*").select(
         "doc_id",
         merge_tree.id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
