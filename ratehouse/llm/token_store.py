@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm import simple8b
+from ratehouse.llm.storage import written
 from ratehouse.llm.word_tokens import groups_of, word_tokenizer
 
 SEGMENT_IDS = 262_144
+BROADCAST_SHARDS = 100_000
 SEGMENT_SCHEMA = (
     "shard int, first long, doc_ids array<bigint>, n_tokens array<bigint>, blocks array<int>, words binary"
 )
@@ -84,7 +86,9 @@ def stored_documents(segments: DataFrame) -> DataFrame:
         F.sum(F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, x: a + x)).alias("ids"),
     )
     before = Window.orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("shard_start"))
+    starts = written(shards.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("shard_start")), "shard-starts")
+    if starts.count() <= BROADCAST_SHARDS:
+        starts = F.broadcast(starts)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
