@@ -2,8 +2,9 @@
 
 Both supported kinds of tokenizer (byte-level BPE, and BPE with word ends) never
 merge across the gap between two words, so a text's ids are the joined ids of its
-words. Words are cached between batches in two generations of bounded size: when the
-newer one is full the older one goes, and words still in use are carried over.
+words. Words are cached between batches in two generations of bounded bytes: when the
+newer one is full the older one goes, and words still in use are carried over. Long
+words, such as whole passages of a script without spaces, are not kept.
 
 Unseen Latin words are split and mapped to byte characters here, many at once, so that
 the library's model only has to merge each new part; other words go through all of its steps.
@@ -21,7 +22,10 @@ import regex
 #: Unicode White_Space, as the tokenizers' own split patterns see it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS, CACHED_PARTS = 500_000, 300_000
+#: Bytes of a generation of cached words, with about so many for each word besides its characters and ids.
+CACHE_BYTES, ENTRY_BYTES = 40_000_000, 200
+#: Longer words hardly come again.
+LONGEST_KEPT, CACHED_PARTS = 64, 100_000
 #: Stands between the ids of two words; no id is that large.
 WORD_END = b"\xff" * 4
 #: Texts that are one token wherever they stand between words; the first that a tokenizer keeps as a token is used.
@@ -39,12 +43,37 @@ def _byte_characters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+class WordCache:
+    """Encoded words in two generations, each of bounded bytes."""
+
+    def __init__(self):
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+
+    def unseen(self, words: set[str]) -> set[str]:
+        """The words to encode; known ones of the older generation are carried over."""
+        if self.size > CACHE_BYTES:
+            self.newer, self.older, self.size = {}, self.newer, 0
+        new = words.difference(self.newer)
+        carried = new.intersection(self.older)
+        self.add({w: self.older[w] for w in carried})
+        return new - carried
+
+    def add(self, encoded: dict[str, bytes]) -> None:
+        self.newer.update(encoded)
+        self.size += ENTRY_BYTES * len(encoded) + sum(map(len, encoded)) + sum(map(len, encoded.values()))
+
+    def drop_long(self, encoded: dict[str, bytes]) -> None:
+        """Forget those of the words just added that are too long to keep."""
+        for word in [w for w in encoded if len(w) > LONGEST_KEPT]:
+            self.size -= ENTRY_BYTES + len(word) + len(self.newer.pop(word))
+
+
 class LatinMerger:
     """Encodes Latin words with the merges of a tokenizer's definition; words often share parts, which are kept."""
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
+    def __init__(self, definition: str, model):
         parts = json.loads(definition)
         steps = (parts["normalizer"] or {}).get("normalizers", [])
         self.lower = any(step["type"] == "Lowercase" for step in steps)
@@ -52,7 +81,7 @@ class LatinMerger:
         self.split = regex.compile(splits[0]["pattern"]["Regex"] + r"|\n" if splits else BYTE_LEVEL_SPLIT)
         # Line feeds, which no Latin word holds, part words and what the pattern has split.
         self.characters = _byte_characters() | {ord("\n"): ord("\n")}
-        self.model = Tokenizer.from_str(definition).model
+        self.model = model
         self.packed = [i.to_bytes(4, "little") for i in range(1 + max(parts["model"]["vocab"].values()))]
         self.known = {"\n": WORD_END}
 
@@ -77,42 +106,39 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.mark, self.mark_id = next((m, ids[0]) for m in MARKS if len(ids := self._ids(m)) == 1)
-        self.latin = LatinMerger(definition)
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.latin = LatinMerger(definition, self.tokenizer.model)
+        self.cache = WordCache()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text; the unseen words of all of them are encoded together."""
         split = [WORD.findall(t) for t in texts]
-        new = set().union(*split).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, self.older = {}, self.cache
-            new = set().union(*split)
-        known = new.intersection(self.older)
-        self.cache.update(zip(known, map(self.older.__getitem__, known)))
-        self._learn(list(new - known))
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        new = self._encoded(self.cache.unseen(set().union(*split)))
+        self.cache.add(new)
+        encoded = [b"".join(map(self.cache.newer.__getitem__, words)) for words in split]
+        self.cache.drop_long(new)
+        return encoded
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
+    def _encoded(self, words: set[str]) -> dict[str, bytes]:
         """Encode words in long calls, with a mark between them that tells them apart."""
-        sign = self.mark.strip() or "\n"
+        sign, found = self.mark.strip() or "\n", {}
         latin, others = [], []
         for w in words:
             if w.isspace() or sign in w:
-                self.cache[w] = np.array(self._ids(w), "<u4").tobytes()
+                found[w] = np.array(self._ids(w), "<u4").tobytes()
             else:
-                (latin if LATIN.fullmatch(w) else others).append(w)
+                (latin if len(w) <= LONGEST_KEPT and LATIN.fullmatch(w) else others).append(w)
         for i in range(0, len(latin), 4096):
-            self.cache.update(zip(latin[i : i + 4096], self.latin.encode(latin[i : i + 4096])))
+            found.update(zip(latin[i : i + 4096], self.latin.encode(latin[i : i + 4096])))
         for i in range(0, len(others), 4096):
             ids = np.array(self._ids(self.mark.join(others[i : i + 4096])), "<u4")
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
             begins = np.append(0, ends[:-1] + 4)
             raw = ids.tobytes()
-            self.cache.update((w, raw[a:b]) for w, a, b in zip(others[i:], begins.tolist(), ends.tolist()))
+            found.update((w, raw[a:b]) for w, a, b in zip(others[i:], begins.tolist(), ends.tolist()))
+        return found
 
 
 @functools.lru_cache(maxsize=2)

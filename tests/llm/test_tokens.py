@@ -79,6 +79,20 @@ def test_merge_tree_equals_plain_merging(tree, parts):
 
 def test_merge_tree_columns(spark, documents, tokenizer_dir):
     ranks = merge_tree.read_ranks(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
-    encode, decode = merge_tree.encoder(spark, ranks), merge_tree.decoder(spark, ranks)
-    rows = documents([*ODD_TEXTS, None]).select("text", decode(encode("text")).alias("back")).collect()
-    assert all(bytes(r["back"]).decode() == (r["text"] or "") for r in rows)
+    rows = documents([*ODD_TEXTS, None]).select("text", merge_tree.coder(spark, ranks)("text").alias("coded")).collect()
+    assert all(bytes(r["coded"]["decoded"]).decode() == (r["text"] or "") for r in rows)
+    assert documents([]).select(merge_tree.coder(spark, ranks)("text")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cached_words_stay_below_their_bound(tokenizer_dir, monkeypatch, name):
+    monkeypatch.setattr(word_tokens, "CACHE_BYTES", 100_000)
+    tokenizer = word_tokens.WordTokenizer(word_tokens.read_definition(f"{tokenizer_dir}/{name}"))
+    for i in range(40):
+        # Passages without spaces are one long word each; the others are many short new words.
+        texts = ["".join(chr(0x4E00 + (i * 37 + j * k) % 5000) for j in range(1500)) for k in range(1, 9)]
+        tokenizer.encode([*texts, " ".join(f"w{i}x{j}" for j in range(200))])
+        cache = tokenizer.cache
+        assert max(map(len, [*cache.newer, *cache.older, ""])) <= word_tokens.LONGEST_KEPT
+        held = sum(word_tokens.ENTRY_BYTES + len(w) + len(x) for part in (cache.newer, cache.older) for w, x in part.items())
+        assert held <= 2 * (100_000 + 300 * word_tokens.ENTRY_BYTES)
