@@ -2,8 +2,8 @@
 
 Staging keeps feed fields as text (ids are compared as text), plus the
 ``last_updated`` load stamp. The star schema is typed; ``fact_id`` is 64-bit
-because every daily load appends a full snapshot. ``dim_catalog`` and
-``dim_rating`` are declared for completeness and never loaded.
+because every daily load appends a full snapshot. ``dim_catalog`` is
+filled by its own job, and ``dim_rating`` is declared for completeness and never loaded.
 """
 
 from __future__ import annotations

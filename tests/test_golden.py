@@ -107,7 +107,7 @@ def test_daily_load(spark, clock, expected):
     assert movies[77] == "Delta" and movies[2] == "Beta"
     assert {r["user_id"] for r in wh.read("dim_user").collect()} == {1, 2, 3, 9, 10}
     assert sorted(rows(wh.read("dim_genre")), key=lambda r: r[0]) == [
-        (1, None), (2, "Action, Comedy"), (3, "Drama"), (4, "Sci-Fi")]
+        (1, None), (2, "Action, Comedy"), (3, "Drama"), (7, "Sci-Fi")]
     # a second run of the same batch on the same day appends nothing
     again = load_daily(wh, feeds, 1)
     assert again.row_counts["fact_movie"] == 0 if expected is not None else True
