@@ -446,6 +446,33 @@ def titles_rated_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common_audiences(stg.staged_ratings(feeds), stg.staged_titles(feeds))
 
 
+def recommend_titles_to_raters(spark: SparkSession, tables_dir: str, batch: int = 0) -> DataFrame:
+    """Ten unwatched titles for every rater, learned from staging after ``batch``; also writes how many later pairs they contain."""
+    from ratehouse.plans.recommend import recommend_titles, recommendation_hits
+
+    feeds = Feeds(spark, tables_dir)
+    watched = stg.staged_ratings(feeds, batch)
+    lists = recommend_titles(watched, stg.staged_titles(feeds, batch))
+    wh, run = _publish(spark, tables_dir, "recommend_titles_to_raters", {"recommended_titles": lists})
+    lists = wh.read_version("recommended_titles", run.run_id)
+    later = stg.rating_merge_input(feeds).where(F.col("batch_id") > batch)
+    _publish(spark, tables_dir, "recommend_titles_to_raters", {"recommendation_hits": recommendation_hits(lists, watched, later)})
+    return lists
+
+
+def segment_raters_by_taste(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Every rater's segment of similar taste and the distance from its centre; also writes each segment's centre and size."""
+    from ratehouse.plans.segments import segment_raters, taste_profiles
+
+    feeds = Feeds(spark, tables_dir)
+    profiles, genres = taste_profiles(stg.staged_ratings(feeds), stg.staged_titles(feeds))
+    raters, segments = segment_raters(profiles, k)
+    names = F.array(*(F.lit(g) for g in genres)).cast("array<string>")
+    segments = segments.withColumn("centre", F.map_from_arrays(names, "centre"))
+    wh, run = _publish(spark, tables_dir, "segment_raters_by_taste", {"rater_segments": raters, "taste_segments": segments})
+    return wh.read_version("rater_segments", run.run_id)
+
+
 def rebuild_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage all merged ratings and titles, rebuild the star from these tables and return its facts; none if the rebuild fails."""
     from ratehouse.operators.checks import LoadCheckError
