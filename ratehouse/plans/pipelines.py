@@ -214,7 +214,7 @@ def ensure_initial_load(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
 # --- daily load -------------------------------------------------------------
 
 
-def _initial_count(wh: Warehouse, table: str) -> int:
+def initial_count(wh: Warehouse, table: str) -> int:
     """Draw bound for daily loads: the size of a dimension at the initial load, fixed afterwards."""
     for r in wh.successful_runs():
         if r["pipeline"] in WHOLE_STAR:
@@ -273,7 +273,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         )
         highest = int(wh.stat("fact_movie.max_fact_id") or 0)
         numbered = number_facts(daily_fact_candidates(stg_r, stg_t, fresh_counts), start=highest)
-        n_genres, n_directors = _initial_count(wh, "dim_genre"), _initial_count(wh, "dim_director")
+        n_genres, n_directors = initial_count(wh, "dim_genre"), initial_count(wh, "dim_director")
         day = date_key(F.lit(as_of.date()))
         appended = fact_rows(numbered, day, n_genres, stamp, n_directors=n_directors, seed=seed)
         # A load's facts carry the date of its clock, so only loads of the same day can hold today's pairs.
@@ -284,7 +284,7 @@ def load_daily(wh: Warehouse, feeds: Feeds, batch_id: int, seed: int = DEFAULT_S
         wh.write(r, "fact_movie", appended, partition_by=["date_id"], max_of=["fact_id"])
 
     def steps(r: Run) -> str:
-        _initial_count(wh, "dim_genre")  # raises before any work if there is no initial load
+        initial_count(wh, "dim_genre")  # raises before any work if there is no initial load
         _side_by_side(
             spark,
             lambda: merge(r, "stg_rating", feeds.batch_ratings(batch_id, [*RATING_KEY, "rating"]), RATING_KEY, ["rating"]),

@@ -10,6 +10,9 @@ folders of the versions they need, so older versions are not even listed.
 No two runs write below the same folder, so loads cannot disturb each other's
 files; of loads that overlap, the one that finishes later is refused.
 
+A run can also replace appended rows: all earlier ones of a table, or the facts from a date on.
+Readers then leave those out, and nothing already published is written again.
+
 A new initial load, or a rebuilt star, starts the warehouse afresh: versions published before it
 no longer count.
 
@@ -235,17 +238,31 @@ class Warehouse:
         ``runs`` restricts the choice to those run ids (for example, the runs
         up to a given batch).
         """
-        schema = TABLES.get(table)
-        published = [
-            r["tables"][table]
-            for r in self.successful_runs()
-            if r["tables"] and table in r["tables"] and (runs is None or r["run_id"] in runs)
-        ]
-        if not published:
-            if schema is None:
+        found = [r for r in self.successful_runs() if r["tables"] and table in r["tables"] and (runs is None or r["run_id"] in runs)]
+        if not found:
+            if table not in TABLES:
                 raise KeyError(f"table {table} has never been published")
-            return self.spark.createDataFrame([], schema)
-        return self._versions(table, published if table in APPEND_TABLES else published[-1:])
+            return self.spark.createDataFrame([], TABLES[table])
+        return self._rows_left(table, [(r["tables"][table], r["row_counts"]) for r in found])
+
+    def replace(self, run: Run, table: str, from_date: int = 0) -> None:
+        """Let the rows that ``run`` wrote to an append table replace earlier ones: all, or those from a ``date_id`` on."""
+        run.row_counts[f"{table}.replaces_from"] = from_date
+
+    def _rows_left(self, table: str, versions: list[tuple[str, dict]]) -> DataFrame:
+        """Rows of ``versions`` (run id, statistics), oldest first, that no later one replaced."""
+        if table not in APPEND_TABLES:
+            return self._versions(table, [versions[-1][0]])
+        until: dict[str, int | None] = {}
+        for run_id, stats in versions:
+            start = (stats or {}).get(f"{table}.replaces_from")
+            if start is not None:
+                until = {r: start if end is None else min(start, end) for r, end in until.items()} if start else {}
+            until[run_id] = None
+        whole = self._versions(table, [r for r, end in until.items() if end is None])
+        for end in sorted({end for end in until.values() if end is not None}):
+            whole = whole.unionByName(self._versions(table, [r for r, e in until.items() if e == end]).where(F.col("date_id") < end))
+        return whole
 
     def version(self, table: str) -> str:
         """The run that wrote the latest published version of ``table``."""
@@ -270,5 +287,5 @@ class Warehouse:
         """The table as ``run`` sees it: its own rows added to (or replacing) the published ones."""
         if table not in run.tables:
             return self.read(table)
-        own = self.read_version(table, run.run_id)
-        return self.read(table).unionByName(own) if table in APPEND_TABLES else own
+        published = [(r["tables"][table], r["row_counts"]) for r in self.successful_runs() if r["tables"] and table in r["tables"]]
+        return self._rows_left(table, [*published, (run.run_id, run.row_counts)])

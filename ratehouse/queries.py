@@ -697,3 +697,17 @@ def reports_after_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reports_after_each_load(
         wh.read("fact_movie"), wh.read("dim_genre"), wh.read("dim_movie"), wh.read("dim_director"), wh.read("dim_user")
     )
+
+
+def withdraw_bad_batch(spark: SparkSession, tables_dir: str, batch: int = 10) -> DataFrame:
+    """Load the whole schedule, take one daily batch out again, and return the staged ratings that this removed or restored."""
+    from ratehouse.plans.pipelines import replay_schedule, warehouse_for
+    from ratehouse.plans.withdraw import withdraw_batch
+
+    feeds = Feeds(spark, tables_dir)
+    wh = warehouse_for(spark, tables_dir, f"without_batch_{batch}")
+    done = [r["run_id"] for r in wh.successful_runs() if r["pipeline"] == "withdraw_batch"]
+    if not done:
+        replay_schedule(wh, feeds)
+        done = [withdraw_batch(wh, feeds, batch).run_id]
+    return wh.read_version("rating_corrections", done[0])
