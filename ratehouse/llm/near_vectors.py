@@ -2,9 +2,10 @@
 
 On the unit sphere a cosine threshold is a distance. Pivots drawn from the vectors of
 a label partition them: a vector's home is the cell of its nearest pivot. It is also
-copied to each other cell that can hold a vector within the distance, which the
-triangle inequality decides. Cells are then joined independently, and a pair counts
-only in the smaller of its two home cells.
+copied to each cell of a lower number that can hold a vector within the distance, which
+the triangle inequality decides. Cells are then joined independently: vectors at home
+there with each other and with the copies, never copies with copies. So each pair is
+compared once, in the lower of its two home cells.
 """
 
 from __future__ import annotations
@@ -112,8 +113,10 @@ def _links(copies: DataFrame, least_cosine: float) -> DataFrame:
     def compare(unit: pa.Table) -> pa.RecordBatch | None:
         home, cell = unit.column("home").to_numpy(), unit.column("cell").to_numpy()
         vectors = _matrix(unit.column("embedding"))
-        linked = comparable(unit.column("block").to_numpy()) & (vectors @ vectors.T >= least_cosine)
-        linked &= np.minimum(home[:, None], home[None, :]) == cell[0]
+        at_home = np.flatnonzero(home == cell)
+        linked = np.zeros((len(vectors), len(vectors)), bool)
+        linked[at_home] = vectors[at_home] @ vectors.T >= least_cosine
+        linked = comparable(unit.column("block").to_numpy()) & (linked | linked.T)
         rows = np.flatnonzero(linked.any(0))
         if not len(rows):
             return None
@@ -134,7 +137,7 @@ def _links(copies: DataFrame, least_cosine: float) -> DataFrame:
 
 
 def _cells(vectors: np.ndarray, pivots: np.ndarray | None, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows (vector, cell, home cell): each vector in its home, and where a vector within ``reach`` may be at home.
+    """Rows (vector, cell, home cell): each vector in its home, and in lower cells where a vector within ``reach`` may be at home.
 
     Such a vector lies beyond the plane between the two pivots, whose distance is
     (far² - near²) / (2 * distance of the pivots).
@@ -146,5 +149,5 @@ def _cells(vectors: np.ndarray, pivots: np.ndarray | None, reach: float) -> tupl
     home = squared.argmin(1)
     apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))[home]
     near = squared - squared[np.arange(len(vectors)), home][:, None] <= 2 * reach * apart + 1e-9
-    row, cell = np.nonzero(near)
+    row, cell = np.nonzero(near & (np.arange(len(pivots)) <= home[:, None]))
     return row, cell, home[row]
