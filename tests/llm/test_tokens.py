@@ -77,6 +77,17 @@ def test_merge_tree_equals_plain_merging(tree, parts):
     assert tree.decode(ids) == text.encode()
 
 
+def test_merge_tree_encodes_new_words_together(tree, monkeypatch):
+    """Made-up words that hardly repeat, and passages without spaces, take a few merging steps for all texts together."""
+    texts = [" ".join(f"zu{i}qo{'xyzé'[j % 4]}w{chr(97 + j % 26)}ki" for j in range(100)) for i in range(40)]
+    texts += ["".join(chr(0x4E00 + (i * 37 + j * 11) % 5000) for j in range(400)) + "\x1c b" for i in range(40)]
+    steps, merge = [], tree._merge_bytes
+    monkeypatch.setattr(tree, "_merge_bytes", lambda *a: steps.append(1) or merge(*a))
+    library = tiktoken.Encoding("own", pat_str=merge_tree.SPLIT, mergeable_ranks=tree.ranks, special_tokens={})
+    assert [np.frombuffer(x, "<u4").tolist() for x in tree.encode_all(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert len(steps) < 100
+
+
 def test_merge_tree_columns(spark, documents, tokenizer_dir):
     ranks = merge_tree.read_ranks(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
     rows = documents([*ODD_TEXTS, None]).select("text", merge_tree.coder(spark, ranks)("text").alias("coded")).collect()
