@@ -265,32 +265,28 @@ def _daily_entries(hist: DataFrame, keys: list[str]) -> DataFrame:
 def rerating_activity(feeds: Feeds) -> DataFrame:
     """Per daily batch: lines re-rating a staged pair, lines adding a pair, new raters, changed scores.
 
-    Lines are first reduced to (pair, batch, score) counts, so a pair rated
-    many times in one batch is one row per distinct score; "changed" is an
-    anti join of a batch's scores against the scores staged for the pair.
+    Lines are dealt by pair once. Just before a batch a pair holds the scores of its last
+    successful batch, so a score has changed unless that batch had it, too.
     """
     lines = rating_merge_input(feeds)
     failed = sorted(failed_rating_batches(feeds))
-    scores = lines.groupBy(*RATING_KEY, "batch_id", "rating").agg(F.count(F.lit(1)).alias("n"))
-    per_batch = scores.groupBy(*RATING_KEY, "batch_id").agg(F.sum("n").alias("n"))
-    entries = _daily_entries(_batch_history(per_batch, RATING_KEY, failed), RATING_KEY)
-    counts = entries.groupBy("batch_id").agg(
-        F.sum(F.when(F.col("staged"), F.col("n")).otherwise(0)).cast("bigint").alias("updated"),
-        F.sum(F.when(F.col("staged"), 0).otherwise(F.col("n"))).cast("bigint").alias("inserted"),
-    )
-    current = scores.alias("c").join(
-        entries.where(F.col("staged")).select(*RATING_KEY, "batch_id", "ref").alias("e"), [*RATING_KEY, "batch_id"]
+    dealt = lines.select(*RATING_KEY, "batch_id", "rating").repartition(*RATING_KEY)
+    scores = dealt.groupBy(*RATING_KEY, "batch_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    loaded = F.when(~F.col("batch_id").isin(failed), F.col("batch_id")) if failed else F.col("batch_id")
+    before = [
+        Window.partitionBy(*keys).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+        for keys in (RATING_KEY, [*RATING_KEY, "rating"])
+    ]
+    entries = scores.select(
+        "batch_id", "n", F.max(loaded).over(before[0]).alias("last"), F.max(loaded).over(before[1]).alias("last_with_score")
     )
-    staged_scores = scores.select(*RATING_KEY, F.col("batch_id").alias("ref"), F.col("rating").alias("staged_rating"))
-    changed = (
-        current.join(
-            staged_scores,
-            [current[k] == staged_scores[k] for k in RATING_KEY]
-            + [current["ref"] == staged_scores["ref"], current["rating"].eqNullSafe(staged_scores["staged_rating"])],
-            "left_anti",
+    staged = F.col("last").isNotNull()
+    changed = staged & ~F.col("last").eqNullSafe(F.col("last_with_score"))
+    counts = entries.where("batch_id > 0").groupBy("batch_id").agg(
+        *(
+            F.sum(F.when(which, F.col("n")).otherwise(0)).cast("bigint").alias(name)
+            for name, which in (("updated", staged), ("inserted", ~staged), ("changed", changed))
         )
-        .groupBy("batch_id")
-        .agg(F.sum("n").cast("bigint").alias("changed"))
     )
     ok = ~F.col("batch_id").isin(failed) if failed else F.lit(True)
     user_batches = lines.select("user_id", "batch_id").distinct().withColumn("ok", ok)
@@ -305,14 +301,7 @@ def rerating_activity(feeds: Feeds) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     return (
         counts.join(new_users, "batch_id", "left")
-        .join(changed, "batch_id", "left")
-        .select(
-            "batch_id",
-            "updated",
-            "inserted",
-            F.coalesce("new_users", zero).alias("new_users"),
-            F.coalesce("changed", zero).alias("changed"),
-        )
+        .select("batch_id", "updated", "inserted", F.coalesce("new_users", zero).alias("new_users"), "changed")
     )
 
 
