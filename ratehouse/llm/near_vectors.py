@@ -6,6 +6,10 @@ copied to each cell of a lower number that can hold a vector within the distance
 the triangle inequality decides. Cells are then joined independently: vectors at home
 there with each other and with the copies, never copies with copies. So each pair is
 compared once, in the lower of its two home cells.
+
+Where vectors have no clusters, most of them are near the border of many cells, and more
+pivots mean more copies. So each label gets the number of pivots that deals out the fewest
+rows, by a trial on drawn vectors; without any, blocks of all its vectors are compared.
 """
 
 from __future__ import annotations
@@ -18,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.components import connected_components
-from ratehouse.llm.pair_blocks import blocks_for, comparable, compare_in_blocks, smallest_linked
+from ratehouse.llm.pair_blocks import compare_in_blocks
 from ratehouse.llm.storage import written
 
-CELL_VECTORS, BLOCK_VECTORS = 512, 1024
+CELL_VECTORS = 512
+#: A cell is dealt into a few blocks so that tasks share it, and into more once these hold so many vectors.
+SMALL_BLOCK, FEW_BLOCKS, LARGE_BLOCK = 1024, 8, 8192
+#: Vectors compared with a block at once, and vectors on which numbers of pivots are tried.
+STEP_VECTORS, TRIAL_VECTORS = 512, 256
 #: At most so many pivots in all, which bounds what each task holds.
 MAX_PIVOTS = 8192
 
@@ -66,14 +74,34 @@ def near_vector_links(vectors: DataFrame, least_cosine: float = 0.98) -> DataFra
     )
 
 
-def _pivots(copies: DataFrame) -> dict[str, np.ndarray]:
-    """Unit vectors drawn by hash, about one for each ``CELL_VECTORS``, by label."""
+def _pivots(copies: DataFrame, reach: float) -> dict[str, np.ndarray]:
+    """Unit vectors drawn by hash, by label: at most about one for each ``CELL_VECTORS``."""
     share = min(1 / CELL_VECTORS, MAX_PIVOTS / 2 / max(1, copies.count()))
     drawn = copies.where(F.pmod("h2", F.lit(1 << 40)) < int(share * (1 << 40))).select("label", "embedding")
     by_label: dict[str, list] = {}
     for row in drawn.orderBy("label", "embedding").limit(MAX_PIVOTS).collect():
         by_label.setdefault(row["label"], []).append(row["embedding"])
-    return {label: _unit(np.array(v, np.float64)) for label, v in by_label.items()}
+    return {label: _fewest_rows(_unit(np.array(v, np.float64)), len(v) / share, reach) for label, v in by_label.items()}
+
+
+def _fewest_rows(drawn: np.ndarray, vectors: float, reach: float) -> np.ndarray:
+    """As many of the ``drawn`` vectors as pivots as deal out the fewest rows for about so many ``vectors``."""
+    drawn = drawn[np.random.default_rng(0).permutation(len(drawn))]
+    # Tried on other vectors than the pivots, which are never near a border.
+    trial, drawn = np.split(drawn, [min(TRIAL_VECTORS, len(drawn) // 2)])
+    best, fewest, n = drawn[:1], _blocks(np.array([vectors]))[0], 2
+    while n <= len(drawn) and len(trial):
+        held = np.bincount(_cells(trial, drawn[:n], reach)[1], minlength=n) / len(trial)
+        rows = held @ _blocks(held * vectors)
+        if rows <= fewest:
+            best, fewest = drawn[:n], rows
+        n *= 2
+    return best
+
+
+def _blocks(vectors: np.ndarray) -> np.ndarray:
+    """Number of blocks for cells of so many vectors."""
+    return np.maximum(np.ceil(vectors / LARGE_BLOCK), np.clip(np.ceil(vectors / SMALL_BLOCK), 1, FEW_BLOCKS))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -89,8 +117,8 @@ def _matrix(column) -> np.ndarray:
 
 def _links(copies: DataFrame, least_cosine: float) -> DataFrame:
     """For each vector and unit of work with links: h1, h2, id, the number of links, the smallest id reached."""
-    pivots = copies.sparkSession.sparkContext.broadcast(_pivots(copies))
     reach = np.sqrt(2 - 2 * least_cosine) + 1e-9
+    pivots = copies.sparkSession.sparkContext.broadcast(_pivots(copies, reach))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,34 +136,60 @@ def _links(copies: DataFrame, least_cosine: float) -> DataFrame:
         assign, "id long, copies long, embedding array<float>, label string, h1 long, h2 long, cell int, home int"
     )
     spread = written(spread.withColumn("group", F.xxhash64("label", "cell")), "vector-cells")
-    blocks = spread.groupBy("group").agg(blocks_for(F.count(F.lit(1)), BLOCK_VECTORS).alias("blocks"))
+    size = F.count(F.lit(1))
+    few = F.least(F.ceil(size / SMALL_BLOCK), F.lit(FEW_BLOCKS))
+    blocks = spread.groupBy("group").agg(F.greatest(F.ceil(size / LARGE_BLOCK), few).cast("bigint").alias("blocks"))
 
     def compare(unit: pa.Table) -> pa.RecordBatch | None:
-        home, cell = unit.column("home").to_numpy(), unit.column("cell").to_numpy()
-        vectors = _matrix(unit.column("embedding"))
-        at_home = np.flatnonzero(home == cell)
-        linked = np.zeros((len(vectors), len(vectors)), bool)
-        linked[at_home] = vectors[at_home] @ vectors.T >= least_cosine
-        linked = comparable(unit.column("block").to_numpy()) & (linked | linked.T)
-        rows = np.flatnonzero(linked.any(0))
+        unit = unit.sort_by("id")
+        at_home = unit.column("home").to_numpy() == unit.column("cell").to_numpy()
+        within = unit.column("first")[0] == unit.column("second")[0]
+        block = unit.column("block").to_numpy()
+        links, root = _links_and_roots(
+            _matrix(unit.column("embedding")), at_home, unit.column("copies").to_numpy(), None if within else block, least_cosine
+        )
+        rows = np.flatnonzero(links)
         if not len(rows):
             return None
-        linked = linked[np.ix_(rows, rows)]
-        ids = unit.column("id").to_numpy()[rows]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(unit.column("h1").to_numpy()[rows]),
-                pa.array(unit.column("h2").to_numpy()[rows]),
-                pa.array(ids),
-                pa.array(linked @ unit.column("copies").to_numpy()[rows]),
-                pa.array(smallest_linked(ids, linked)),
-            ],
-            names=["h1", "h2", "id", "links", "root"],
-        )
+        ids = unit.column("id").to_numpy()
+        columns = [*(unit.column(c).to_numpy()[rows] for c in ("h1", "h2", "id")), links[rows], ids[root[rows]]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["h1", "h2", "id", "links", "root"])
 
     return compare_in_blocks(spread.join(blocks, "group"), compare, "h1 long, h2 long, id long, links long, root long")
 
 
+def _links_and_roots(
+    vectors: np.ndarray, at_home: np.ndarray, copies: np.ndarray, block: np.ndarray | None, least_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, how many others it is linked with, copies included, and the first one that its links reach.
+
+    Each pair is compared once, some rows at a time: all pairs, or those of blocks 0 and 1
+    if ``block`` is given. Of a pair at least one vector has to be at home.
+    """
+    links, root = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    left, right = (root.copy(), root.copy()) if block is None else (np.flatnonzero(block == 0), np.flatnonzero(block == 1))
+    others = vectors[right]
+    for start in range(0, len(left), STEP_VECTORS):
+        rows = left[start : start + STEP_VECTORS]
+        after = start if block is None else 0
+        columns = right[after:]
+        linked = vectors[rows] @ others[after:].T >= least_cosine
+        linked &= at_home[rows][:, None] | at_home[columns]
+        if block is None:
+            linked &= rows[:, None] < columns
+        found = np.flatnonzero(linked.any(1))
+        if not len(found):
+            continue
+        rows, linked = rows[found], linked[found]
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        for row, near in zip(rows, linked):
+            met = np.append(root[columns[near]], root[row])
+            if met.min() != met.max():
+                root[np.isin(root, met)] = met.min()
+    return links, root
+
+
 def _cells(vectors: np.ndarray, pivots: np.ndarray | None, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows (vector, cell, home cell): each vector in its home, and in lower cells where a vector within ``reach`` may be at home.
 

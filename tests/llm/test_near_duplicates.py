@@ -8,7 +8,7 @@ import numpy as np
 
 from ratehouse.llm.components import connected_components
 from ratehouse.llm.near_texts import near_duplicate_classes
-from ratehouse.llm.near_vectors import near_vector_links
+from ratehouse.llm.near_vectors import _cells, _fewest_rows, near_vector_links
 
 
 def _components(nodes, links):
@@ -83,3 +83,14 @@ def test_vectors_equal_brute_force(spark):
     roots = _components([r[0] for r in rows], zip(*map(np.ndarray.tolist, np.nonzero(linked))))
     assert {r["vec_id"]: r["n_links"] for r in got} == {r[0]: int(linked[i].sum()) if i < 2400 else 0 for i, r in enumerate(rows)}
     assert {r["vec_id"]: r["component_id"] for r in got} == roots
+
+
+def test_vectors_without_clusters_are_not_copied_to_many_cells():
+    """Rows dealt out for each vector: with every drawn pivot there would be far more."""
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    spread, drawn = unit(rng.normal(size=(500, 64))), unit(rng.normal(size=(500, 64)))
+    assert len(_cells(spread, _fewest_rows(drawn, 120_000, 0.2), 0.2)[0]) < 2 * len(spread)
+    assert len(_cells(spread, drawn, 0.2)[0]) > 20 * len(spread)
+    clustered = unit(np.repeat(rng.normal(size=(50, 64)), 10, axis=0) + rng.normal(scale=0.01, size=(500, 64)))
+    assert len(_fewest_rows(clustered, 1_000_000, 0.2)) > 16
