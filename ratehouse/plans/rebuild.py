@@ -10,7 +10,7 @@ from ratehouse.functions.draws import DEFAULT_SEED
 from ratehouse.functions.ids import id_as_int
 from ratehouse.operators.checks import longer_than
 from ratehouse.plans import dimensions as dims
-from ratehouse.plans.facts import daily_fact_candidates, fact_rows, number_facts
+from ratehouse.plans.facts import fact_rows, number_facts, rating_title_pairs
 from ratehouse.plans.feed_reports import GENRE_MAX, NAME_MAX
 from ratehouse.plans.pipelines import check_facts, run_load
 from ratehouse.plans.warehouse import Run, Warehouse
@@ -37,9 +37,9 @@ def rebuild_star(wh: Warehouse, directors: DataFrame, as_of, seed: int = DEFAULT
         wh.write(r, "dim_user", dims.build_dim_user(wh.spark, seed=seed).unionByName(dims.user_rows(more, seed)))
         wh.write(r, "dim_date", dims.build_dim_date(wh.spark, max(CALENDAR_END, as_of.date())), max_of=["date_id"])
         n_directors = wh.write(r, "dim_director", dims.build_dim_director(directors))
-        viewers = dims.build_view_count(ratings)
-        wh.write(r, "view_count", viewers)
-        numbered = number_facts(daily_fact_candidates(ratings, titles, viewers))
+        wh.write(r, "view_count", dims.build_view_count(ratings))
+        viewers = wh.read_version("view_count", r.run_id)
+        numbered = number_facts(rating_title_pairs(ratings, titles, viewers))
         facts = fact_rows(numbered, date_key(F.lit(as_of.date())), n_genres, stamp, n_directors=n_directors, seed=seed)
         wh.write(r, "fact_movie", facts, partition_by=["date_id"], max_of=["fact_id"])
         check_facts(wh, r, wh.read_version("fact_movie", r.run_id), {t: wh.read_version(t, r.run_id) for t in r.tables})

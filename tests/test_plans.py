@@ -54,3 +54,13 @@ def test_batch_filter_reaches_below_the_deduplication(spark, data_dir):
     dedupe = next(i for i, line in enumerate(lines) if "Aggregate [" in line)
     batch_filter = [i for i, line in enumerate(lines) if "Filter" in line and "= 0)" in line and "batch_id" in line]
     assert batch_filter and min(batch_filter) > dedupe
+
+
+def test_staged_rows_become_facts_without_reading_a_feed_again(spark, data_dir, monkeypatch):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    whole = InitialStar(feeds)
+    staged = whole.ratings.select("user_id", "anime_id", "rating").localCheckpoint(), whole.titles.select("anime_id", "name", "genre").localCheckpoint()
+    expected = whole.facts.agg({"fact_id": "sum", "*": "count"}).first()
+    monkeypatch.setattr(Feeds, "ratings", None)
+    monkeypatch.setattr(Feeds, "titles", None)
+    assert InitialStar(feeds, staged=staged).facts.agg({"fact_id": "sum", "*": "count"}).first() == expected
