@@ -17,6 +17,7 @@ from ratehouse.plans.inbox import load_inbox
 from ratehouse.plans.staging import Feeds
 from ratehouse.plans.warehouse import Warehouse
 from tests.fixtures import write_batches
+from tests.test_plans import plan_of
 
 TITLE = "anime_id string, name string, genre string, type string, episodes string, rating string, members string"
 
@@ -42,6 +43,13 @@ def test_common_audiences_equal_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_common_raters_of_all_pairs_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([("1", "1", 5), ("1", "2", 5)], "user_id string, anime_id string, rating int")
+    plan = plan_of(audience.common_audiences(ratings, ratings.select("anime_id")))
+    above, counted, _ = plan.partition("FlatMapGroupsInArrow")
+    assert counted and "Aggregate" not in above
+
+
 def _lines(spark):
     rows = [
         (dt.datetime(2024, 12, 1, 2), "1", "1", 7), (dt.datetime(2024, 12, 1, 2), "1", "1", None), (dt.datetime(2024, 12, 2), "1", "2", -1),
