@@ -10,6 +10,7 @@ import pytest
 
 from ratehouse.plans import recommend
 from ratehouse.plans.segments import segment_raters, taste_profiles
+from tests.test_plans import plan_of
 
 RATING, TITLE = "user_id string, anime_id string, rating int", "anime_id string, genre string"
 
@@ -67,6 +68,12 @@ def test_groups_without_common_titles_keep_to_their_own(spark):
     assert all(t[0] == u[0] for u, titles in lists.items() for t in titles)
 
 
+def test_scores_of_all_unwatched_titles_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([("1", "1", 5), ("2", "1", 5), ("2", "2", 5)], RATING)
+    above, scored, _ = plan_of(recommend.recommend_titles(ratings, ratings.select("anime_id"))).partition("FlatMapCoGroupsInArrow")
+    assert scored and "Aggregate" not in above and "Window" not in above
+
+
 def test_hits_are_pairs_not_rated_before(spark):
     pairs = "user_id string, anime_id string"
     recommended = spark.createDataFrame([("1", "1", 1), ("1", "2", 2), ("2", "3", 1)], "user_id string, anime_id string, rank int")
